@@ -1,0 +1,62 @@
+"""Term hashing compatible with ``pyspark.ml.feature.HashingTF``.
+
+``HashingTF`` assigns a term to bucket ``murmur3_x86_32(utf8(term), seed=42) mod n``
+(made non-negative). Spark SQL's ``hash()`` uses an older variant of the hash
+that disagrees for most byte lengths, so the bucket of a term is computed
+here with a small vectorised helper. Callers apply it to *distinct* terms
+and join the result back, so Python work grows with the vocabulary, not
+with the number of term occurrences.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+HASHING_TF_SEED = 42
+_MASK = 0xFFFFFFFF
+
+
+def _rotl(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & _MASK
+
+
+def murmur3_32(data: bytes, seed: int = HASHING_TF_SEED) -> int:
+    """MurmurHash3 x86 32-bit of ``data`` as a signed 32-bit integer."""
+    c1, c2 = 0xCC9E2D51, 0x1B873593
+    h = seed & _MASK
+    n = len(data)
+    body = n - n % 4
+    for i in range(0, body, 4):
+        k = int.from_bytes(data[i : i + 4], "little")
+        k = _rotl((k * c1) & _MASK, 15)
+        h ^= (k * c2) & _MASK
+        h = (_rotl(h, 13) * 5 + 0xE6546B64) & _MASK
+    tail = data[body:]
+    if tail:
+        k = int.from_bytes(tail, "little")
+        k = _rotl((k * c1) & _MASK, 15)
+        h ^= (k * c2) & _MASK
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _MASK
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _MASK
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def term_bucket(term: str, num_buckets: int) -> int:
+    """Bucket of one term, as ``HashingTF(numFeatures=num_buckets)`` assigns it."""
+    return murmur3_32(term.encode("utf-8")) % num_buckets
+
+
+def bucket_of(term: str | Column, num_buckets: int) -> Column:
+    """Column expression: the ``HashingTF`` bucket of each term (Arrow-batched)."""
+
+    @F.pandas_udf("int")
+    def _bucket(terms: pd.Series) -> pd.Series:
+        return terms.map(lambda t: None if t is None else term_bucket(t, num_buckets)).astype("Int32")
+
+    return _bucket(F.col(term) if isinstance(term, str) else term)
