@@ -36,21 +36,31 @@ def shared_dir(spark: SparkSession) -> str:
     folder is created and registered as the checkpoint folder.
     """
     sc = spark.sparkContext
-    base = sc.getConf().get("spark.checkpoint.dir", None)
+    base = sc.getCheckpointDir()
     if not base:
-        try:
-            base = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            base = None
-    if not base:
-        base = sc.getCheckpointDir()
-    if not base:
-        base = tempfile.mkdtemp(prefix="contrail-")
+        base = sc.getConf().get("spark.checkpoint.dir", None)
+        if not base:
+            try:
+                base = spark.conf.get("spark.checkpoint.dir")
+            except Exception:
+                base = None
+        if not base:
+            base = tempfile.mkdtemp(prefix="contrail-")
         sc.setCheckpointDir(base)
         base = sc.getCheckpointDir() or base
     return base.rstrip("/")
 
 
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where a result is read several times and recomputing it would be
+    expensive (e.g. mined itemsets). The files survive the loss of executors.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/contrail-runs/{name}-{uuid.uuid4().hex[:12]}"
