@@ -163,3 +163,33 @@ def mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score", F.explode(F.array_distinct(mentions("text"))).alias("mention")
     )
     return p.groupBy("mention").agg(F.count(F.lit(1)).alias("posts"), F.avg("score").alias("rating"))
+
+
+def approx_distinct_posters(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct posters per airline and UTC creation day (null day when unparsable).
+
+    Each task builds a mergeable HLL sketch per group, so a heavy poster or a
+    busy day adds no shuffle volume; lgK 14 gives about 0.8 % relative error.
+    """
+    t = tweets(spark, tables_dir).filter(F.col("name").isNotNull())
+    t = t.select("airline", utc_date(parse_created("tweet_created")).alias("day"), "name")
+    return t.groupBy("airline", "day").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("name", lg_k)).cast("double").alias("posters")
+    )
+
+
+def approx_post_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of post length (code points) per airline.
+
+    ``percentile_approx`` keeps a bounded summary per group and task; every
+    result is an actual length whose rank is within n / ``accuracy``.
+    """
+    p = R.with_text(tweets(spark, tables_dir)).select("airline", char_length("text").alias("len"))
+    g = p.groupBy("airline").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("len", [0.5, 0.9, 0.99], accuracy).alias("q"),
+    )
+    return g.select(
+        "airline", "n", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"),
+        F.col("q")[2].cast("int").alias("p99"),
+    )
