@@ -105,3 +105,16 @@ def sentiment_logistic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sentiment_tree_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The decision tree's tuned held-out evaluation over the collected posts."""
     return sentiment_tree_report(tweets(spark, tables_dir).select("tweet_id", "airline_sentiment", "text"))
+
+
+def score_exported_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the linear model on all collected posts and predict every good exported record with text."""
+    from contrail.plans.ingest import checked_exports
+    from contrail.sources.tables import tweet_exports
+
+    _, _, pipe = C.logistic_estimator(num_features=1000, reg_param=0.01)
+    tuned = C.fit_single(_labelled(spark, tables_dir), pipe)
+    recs = checked_exports(tweet_exports(spark, tables_dir))
+    recs = recs.filter((F.col("status") == "ok") & F.col("text").isNotNull())
+    recs = C.with_tokens(recs.select("export_id", "record_no", "tweet_id", "text"))
+    return C.predict(tuned, recs, keep=("export_id", "record_no", "tweet_id"), label_col=None, with_probability=True)

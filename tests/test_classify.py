@@ -94,3 +94,21 @@ def test_job_report_laws(spark, sf001, job):
     classes = {r.true_label for r in matrix}
     for m in ("precision", "recall", "fpr", "f1"):
         assert {r.true_label for r in rows if r.metric == m} == classes
+
+
+def test_exported_posts_are_scored(spark, sf001):
+    from contrail.plans.ingest import tweet_csv_ingest
+
+    sf01 = sf001.replace("sf0.01", "sf0.1")
+    pred = P.score_exported_posts(spark, sf01)
+    recs = tweet_csv_ingest(spark, sf01).filter("status = 'ok' AND text IS NOT NULL")
+    assert pred.count() == recs.count()
+    j = pred.join(recs.select("export_id", "record_no", "airline_sentiment"), ["export_id", "record_no"])
+    j = j.filter(F.col("airline_sentiment").isin("negative", "neutral", "positive")).collect()
+    assert len(j) >= 1000
+    shares = {}
+    for r in j:
+        shares[r.airline_sentiment] = shares.get(r.airline_sentiment, 0) + 1
+    agree = sum(r.airline_sentiment == r.predicted_label for r in j) / len(j)
+    assert agree > max(shares.values()) / len(j)
+    assert all(0.0 < r.probability <= 1.0 for r in j)
