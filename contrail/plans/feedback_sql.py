@@ -110,3 +110,13 @@ SELECT mention, count(*) AS posts, avg(score) AS rating FROM (
     FROM tweets WHERE text IS NOT NULL))
 GROUP BY mention
 """
+
+# A hashtag starts the text or follows a character that is not a letter, digit or underscore.
+HASHTAG_COUNTS_SQL = """
+SELECT airline, hashtag, count(*) AS uses, count(DISTINCT rid) AS posts FROM (
+  SELECT rid, airline, lower(h) AS hashtag FROM (
+    SELECT row_number() OVER () AS rid, airline,
+           unnest(regexp_extract_all(text, '(?:^|[^\\p{L}\\p{Nd}_])#([\\p{L}\\p{Nd}_]+)', 1)) AS h
+    FROM tweets WHERE text IS NOT NULL))
+GROUP BY airline, hashtag
+"""

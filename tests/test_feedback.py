@@ -22,6 +22,7 @@ CASES = [
     ("top_posters", S.TOP_POSTERS_SQL),
     ("post_length_stats", S.POST_LENGTH_STATS_SQL),
     ("mention_counts", S.MENTION_COUNTS_SQL),
+    ("hashtag_counts", S.HASHTAG_COUNTS_SQL),
 ]
 
 
