@@ -95,6 +95,11 @@ def _indexer(label_col: str) -> StringIndexer:
     return StringIndexer(inputCol=label_col, outputCol="label", stringOrderType="frequencyDesc")
 
 
+def _parallelism(requested: int | None, grid) -> int:
+    """Concurrent fits: as requested, else one per grid setting up to eight."""
+    return int(requested) if requested else max(1, min(len(grid), 8))
+
+
 def _chosen_index(metrics: list[float]) -> int:
     best = max(metrics)
     return next(i for i, m in enumerate(metrics) if m == best)
@@ -121,12 +126,13 @@ def _index_labels(train: DataFrame, label_col: str):
 
 def tune_logistic(train: DataFrame, key: str, label_col: str = "airline_sentiment",
                   num_features=(10, 100, 1000), reg_params=(0.1, 0.01), num_folds: int = 2,
-                  parallelism: int = 2, max_iter: int = 10) -> TunedModel:
+                  parallelism: int | None = None, max_iter: int = 10) -> TunedModel:
     """Grid-search the linear model by cross-validated margin AUC, then refit the best on all rows.
 
     Grid order is features ascending, regularisation descending, so the
     first best setting is the one with fewer features, then stronger
-    regularisation.
+    regularisation. ``parallelism`` (default: one fit per setting, at most
+    eight) only sets how many fits run at once; it does not change results.
     """
     idx, data = _index_labels(train, label_col)
     data = with_folds(data, key, num_folds).select("tokens", "label", "fold").persist(StorageLevel.MEMORY_AND_DISK)
@@ -134,7 +140,7 @@ def tune_logistic(train: DataFrame, key: str, label_col: str = "airline_sentimen
     grid = ParamGridBuilder().addGrid(htf.numFeatures, list(num_features)).addGrid(
         lr.regParam, sorted(reg_params, reverse=True)).build()
     cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=MarginAUCEvaluator(),
-                        numFolds=num_folds, foldCol="fold", parallelism=parallelism, seed=SEED)
+                        numFolds=num_folds, foldCol="fold", parallelism=_parallelism(parallelism, grid), seed=SEED)
     cvm = cv.fit(data)
     metrics = list(cvm.avgMetrics)
     best = _chosen_index(metrics)
@@ -147,7 +153,7 @@ def tune_logistic(train: DataFrame, key: str, label_col: str = "airline_sentimen
 
 
 def tune_tree(train: DataFrame, key: str, label_col: str = "airline_sentiment", num_features=(10, 100, 1000),
-              num_folds: int = 2, parallelism: int = 2) -> TunedModel:
+              num_folds: int = 2, parallelism: int | None = None) -> TunedModel:
     """Grid-search the tree's feature count by cross-validated weighted F1, then refit the best."""
     idx, data = _index_labels(train, label_col)
     data = with_folds(data, key, num_folds).select("tokens", "label", "fold").persist(StorageLevel.MEMORY_AND_DISK)
@@ -155,7 +161,7 @@ def tune_tree(train: DataFrame, key: str, label_col: str = "airline_sentiment",
     grid = ParamGridBuilder().addGrid(htf.numFeatures, sorted(num_features)).build()
     ev = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="f1")
     cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=ev, numFolds=num_folds,
-                        foldCol="fold", parallelism=parallelism, seed=SEED)
+                        foldCol="fold", parallelism=_parallelism(parallelism, grid), seed=SEED)
     cvm = cv.fit(data)
     metrics = list(cvm.avgMetrics)
     best = _chosen_index(metrics)

@@ -22,8 +22,13 @@ def distinct_headers(purchases: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One line per ``(order_id, add_to_cart_order)`` (repeats are exact copies)."""
-    return lines.dropDuplicates(list(LINE_KEY))
+    """One line per ``(order_id, add_to_cart_order)`` (repeats are exact copies).
+
+    The lines are hash-partitioned by ``order_id`` alone: that placement also
+    satisfies the de-duplication on the full key and every later join or
+    roll-up by order, so the largest table is shuffled once.
+    """
+    return lines.repartition("order_id").dropDuplicates(list(LINE_KEY))
 
 
 def per_order_lines(lines: DataFrame) -> DataFrame:

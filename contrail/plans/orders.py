@@ -48,12 +48,12 @@ def order_lines_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     Checks in order: 'null_product', 'unknown_product' (not in the catalogue),
     'no_header' (no purchases row for the order).
     """
-    lines = order_lines(spark, tables_dir).groupBy("order_id", "add_to_cart_order", "product_id", "reordered").agg(
-        F.count(F.lit(1)).alias("dup_count")
-    )
+    # Partitioned by order once: the collapse of repeats and the header lookup share that placement.
+    lines = order_lines(spark, tables_dir).repartition("order_id").groupBy(
+        "order_id", "add_to_cart_order", "product_id", "reordered").agg(F.count(F.lit(1)).alias("dup_count"))
     known = products(spark, tables_dir).select("product_id").distinct().withColumn("_known", F.lit(True))
     headed = purchases(spark, tables_dir).select("order_id").distinct().withColumn("_headed", F.lit(True))
-    j = lines.join(known, "product_id", "left").join(headed, "order_id", "left")
+    j = lines.join(headed, "order_id", "left").join(known, "product_id", "left")
     reason = (
         F.when(F.col("product_id").isNull(), F.lit("null_product"))
         .when(F.col("_known").isNull(), F.lit("unknown_product"))

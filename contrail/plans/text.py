@@ -99,10 +99,10 @@ def approx_frequent_terms(spark: SparkSession, tables_dir: str, min_share: float
     """Topic terms making up at least ``min_share`` of all term occurrences, with counts.
 
     Counting is exact: a partial aggregation per term ships one record per
-    term and task, which is as cheap as a sketch here and has no error.
-    Only the grand total reaches the driver.
+    term and task, which is as cheap as a sketch here and has no error. The
+    grand total is a scalar subquery of the same plan.
     """
-    counts = corpus_term_counts(spark, tables_dir).select("term", "term_count").persist()
-    total = counts.agg(F.sum("term_count")).first()[0] or 0
-    out = counts.filter(F.col("term_count") >= F.lit(min_share * total))
+    counts = corpus_term_counts(spark, tables_dir).select("term", "term_count")
+    total = counts.agg(F.sum("term_count")).scalar()
+    out = counts.filter(F.col("term_count") >= F.lit(min_share) * total)
     return out.select("term", F.col("term_count").alias("est_count"))
