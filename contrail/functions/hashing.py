@@ -10,7 +10,10 @@ with the number of term occurrences.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,7 +56,12 @@ def term_bucket(term: str, num_buckets: int) -> int:
 
 
 def bucket_of(term: str | Column, num_buckets: int) -> Column:
-    """Column expression: the ``HashingTF`` bucket of each term (Arrow-batched)."""
+    """Column expression: the ``HashingTF`` bucket of each term (Arrow-batched).
+
+    The helper is shipped to the workers by value, so they need no copy of
+    this package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     @F.pandas_udf("int")
     def _bucket(terms: pd.Series) -> pd.Series:

@@ -94,3 +94,17 @@ def test_length_quantiles_within_rank_error(spark, sf001):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks, (r.airline, q, v)
             assert min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_loads_write_tables(spark, odd_dir, tmp_path):
+    heads = P.load_purchases(spark, odd_dir, str(tmp_path / "purchases"))
+    assert heads.count() == heads.select("order_id").distinct().count()
+    assert heads.count() == spark.read.parquet(f"{odd_dir}/purchases.parquet").select("order_id").distinct().count()
+    with pytest.raises(Exception):
+        P.load_purchases(spark, odd_dir, str(tmp_path / "purchases"))
+    checked = P.load_order_lines(spark, odd_dir, str(tmp_path / "clean"), str(tmp_path / "bad"))
+    clean = spark.read.parquet(str(tmp_path / "clean"))
+    bad = spark.read.parquet(str(tmp_path / "bad"))
+    assert clean.count() + bad.count() == checked.count()
+    assert "reason" not in clean.columns and bad.filter("reason IS NULL").count() == 0
+    assert {r.reason for r in bad.select("reason").distinct().collect()} <= {"null_product", "unknown_product", "no_header"}
