@@ -126,12 +126,14 @@ def _index_labels(train: DataFrame, label_col: str):
 
 def tune_logistic(train: DataFrame, key: str, label_col: str = "airline_sentiment",
                   num_features=(10, 100, 1000), reg_params=(0.1, 0.01), num_folds: int = 2,
-                  parallelism: int | None = None, max_iter: int = 10) -> TunedModel:
+                  parallelism: int | None = None, max_iter: int = 10, selection: str = "margin_auc") -> TunedModel:
     """Grid-search the linear model by cross-validated margin AUC, then refit the best on all rows.
 
     Grid order is features ascending, regularisation descending, so the
     first best setting is the one with fewer features, then stronger
-    regularisation. ``parallelism`` (default: one fit per setting, at most
+    regularisation. ``selection`` is 'margin_auc' (area under ROC of the
+    class-1 margin against "not class 0") or 'f1' (weighted F1, which uses
+    every class). ``parallelism`` (default: one fit per setting, at most
     eight) only sets how many fits run at once; it does not change results.
     """
     idx, data = _index_labels(train, label_col)
@@ -139,7 +141,9 @@ def tune_logistic(train: DataFrame, key: str, label_col: str = "airline_sentimen
     htf, lr, pipe = logistic_estimator(max_iter=max_iter)
     grid = ParamGridBuilder().addGrid(htf.numFeatures, list(num_features)).addGrid(
         lr.regParam, sorted(reg_params, reverse=True)).build()
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=MarginAUCEvaluator(),
+    evaluator = MarginAUCEvaluator() if selection == "margin_auc" else MulticlassClassificationEvaluator(
+        labelCol="label", predictionCol="prediction", metricName="f1")
+    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator,
                         numFolds=num_folds, foldCol="fold", parallelism=_parallelism(parallelism, grid), seed=SEED)
     cvm = cv.fit(data)
     metrics = list(cvm.avgMetrics)

@@ -96,3 +96,14 @@ def airline_gold_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
         "top_confusion",
         F.coalesce("confusion_n", F.lit(0)).cast("long").alias("confusion_n"),
     )
+
+
+def negative_reason_gold_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per expert complaint reason: precision, recall, fpr and F1 of the crowd's reason.
+
+    Rows are audited posts where both ``negativereason_gold`` and
+    ``negativereason`` are set, compared exactly as stored.
+    """
+    t = tweets(spark, tables_dir).filter(
+        F.col("negativereason_gold").isNotNull() & F.col("negativereason").isNotNull())
+    return M.class_metrics(M.confusion(t, "negativereason_gold", "negativereason"))

@@ -59,3 +59,9 @@ SELECT a.airline, CAST(a.n AS BIGINT) AS n, a.ok / a.n AS accuracy, c.top_confus
        CAST(coalesce(c.confusion_n, 0) AS BIGINT) AS confusion_n
 FROM a LEFT JOIN (SELECT * FROM c WHERE r = 1) c ON a.airline IS NOT DISTINCT FROM c.airline
 """
+
+NEGATIVE_REASON_GOLD_METRICS_SQL = GOLD_CLASS_METRICS_SQL.replace(
+    _CM,
+    "(SELECT negativereason_gold AS true_label, negativereason AS predicted_label, count(*) AS n FROM tweets "
+    "WHERE negativereason_gold IS NOT NULL AND negativereason IS NOT NULL GROUP BY 1, 2)",
+)

@@ -99,10 +99,16 @@ def check_records(parsed: DataFrame, columns=TWEET_COLUMNS) -> DataFrame:
     return out.select("export_id", "file_name", "record_no", "raw", "status", "reason", *typed)
 
 
-def read_csv_posts(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read comma-separated post exports with a header, no schema inference.
+def read_csv_posts(spark: SparkSession, path: str, multi_line: bool = True, schema=None) -> DataFrame:
+    """Read comma-separated post exports with a header, without a schema-inference pass.
 
     ``multi_line`` keeps quoted line breaks inside a field (such files are
-    not split across tasks); ``escape='"'`` reads doubled quotes.
+    not split across tasks); ``escape='"'`` reads doubled quotes; padding
+    spaces are kept. Columns are strings unless ``schema`` (e.g.
+    ``TWEET_SCHEMA``) declares their types.
     """
-    return spark.read.csv(path, header=True, inferSchema=False, multiLine=multi_line, escape='"')
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.csv(path, header=True, inferSchema=False, multiLine=multi_line, escape='"',
+                      ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

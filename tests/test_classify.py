@@ -112,3 +112,10 @@ def test_exported_posts_are_scored(spark, sf001):
     agree = sum(r.airline_sentiment == r.predicted_label for r in j) / len(j)
     assert agree > max(shares.values()) / len(j)
     assert all(0.0 < r.probability <= 1.0 for r in j)
+
+
+def test_logistic_can_be_selected_by_f1(spark, sf001):
+    train, _ = P._split(spark, sf001, 0.8)
+    s = C.tune_logistic(train, "tweet_id", selection="f1").scores.collect()
+    assert len(s) == 6 and sum(r.chosen for r in s) == 1
+    assert all(0.0 <= r.mean_metric <= 1.0 for r in s)

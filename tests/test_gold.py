@@ -14,6 +14,7 @@ CASES = [
     ("gold_weighted_metrics", S.GOLD_WEIGHTED_METRICS_SQL),
     ("confidence_roc_auc", S.CONFIDENCE_ROC_AUC_SQL),
     ("airline_gold_agreement", S.AIRLINE_GOLD_AGREEMENT_SQL),
+    ("negative_reason_gold_metrics", S.NEGATIVE_REASON_GOLD_METRICS_SQL),
 ]
 
 
