@@ -41,7 +41,9 @@ def fit_group(docs: DataFrame, vocab: DataFrame, key: str, k: int = 10, max_iter
     EM uses document concentration 50 / k + 1 and topic concentration 1.1
     by default. Returns the ``top_n`` heaviest terms of each topic as
     ``(topic, rank, term, weight)`` and the corpus log-likelihood and
-    perplexity. Groups without terms get no model.
+    per-token log perplexity (for EM, the training log-likelihood of the
+    observed tokens, computed without collecting the topic matrix). Groups
+    without terms get no model.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -62,8 +64,15 @@ def fit_group(docs: DataFrame, vocab: DataFrame, key: str, k: int = 10, max_iter
     topics = topics.join(ids, "term_id").select("topic", "rank", "term", "weight")
     counted = docs.agg(F.count(F.lit(1)).alias("documents"), F.sum(F.size("terms")).alias("tokens")).first()
     stats = {"documents": int(counted["documents"]), "tokens": int(counted["tokens"] or 0), "vocabulary": len(terms)}
-    stats["log_likelihood"] = float(model.logLikelihood(corpus))
-    stats["log_perplexity"] = float(model.logPerplexity(corpus))
+    if model.isDistributed():
+        # Computed on the distributed document-term graph; converting the model
+        # to a local one would bring the k x V topic matrix to the driver.
+        ll = float(model.trainingLogLikelihood())
+        stats["log_likelihood"] = ll
+        stats["log_perplexity"] = -ll / stats["tokens"] if stats["tokens"] else float("nan")
+    else:
+        stats["log_likelihood"] = float(model.logLikelihood(corpus))
+        stats["log_perplexity"] = float(model.logPerplexity(corpus))
     topics = topics.persist(StorageLevel.MEMORY_AND_DISK)
     topics.count()
     corpus.unpersist()

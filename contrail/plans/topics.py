@@ -43,8 +43,9 @@ def airline_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_log_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit of each airline's topic model: documents, tokens, vocabulary, log-likelihood and perplexity.
 
-    ``log_perplexity`` is Spark's bound, minus the log-likelihood per token;
-    ``perplexity`` is its exponential.
+    ``log_likelihood`` is the training log-likelihood of the airline's tokens
+    under its fitted model, ``log_perplexity`` minus that per token and
+    ``perplexity`` its exponential.
     """
     results = airline_topic_models(tweets(spark, tables_dir))
     rows = []
