@@ -80,15 +80,18 @@ def fit_group(docs: DataFrame, vocab: DataFrame, key: str, k: int = 10, max_iter
 
 
 def fit_groups(docs: DataFrame, group_col: str, k: int = 10, max_iter: int = 10, top_n: int = 10,
-               parallelism: int = 4, **kw) -> list[GroupTopics]:
+               parallelism: int = 4, min_count: int = 1, max_terms: int | None = None, **kw) -> list[GroupTopics]:
     """Fit one model per value of ``group_col``; ``docs`` has ``group_col`` and ``terms``.
 
     Vocabularies are numbered per group (descending count, ties by term).
-    The list of group values - one row per group - is the only other thing
-    collected.
+    Every term is kept by default; ``min_count`` and ``max_terms`` bound a
+    group's vocabulary (and so the model, which has k x V parameters) for
+    very large corpora. The list of group values - one row per group - is
+    the only other thing collected.
     """
     docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
-    vocab = vocabulary(docs, "terms", group_cols=group_col).persist(StorageLevel.MEMORY_AND_DISK)
+    vocab = vocabulary(docs, "terms", group_cols=group_col, min_count=min_count, max_terms=max_terms).persist(
+        StorageLevel.MEMORY_AND_DISK)
     keys = [r[0] for r in vocab.select(group_col).distinct().orderBy(group_col).collect()]
 
     def one(key):
