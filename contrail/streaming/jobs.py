@@ -15,10 +15,10 @@ from pyspark.sql import types as T
 
 from contrail.functions.sentiment import is_label, sentiment_score
 from contrail.functions.text import topic_terms
-from contrail.functions.timeparse import parse_created
+from contrail.functions.timeparse import parse_created, utc_date
 from contrail.plans.ingest import checked_exports
 from contrail.sources.tables import TWEET_COLUMNS, TWEET_SCHEMA, stream_table
-from contrail.streaming.sinks import latest_per_key, read_batches, run_available, write_batch
+from contrail.streaming.sinks import batch_path, latest_per_key, read_batches, run_available, write_batch
 
 EXPORT_SCHEMA = T.StructType([
     T.StructField("export_id", T.LongType()),
@@ -195,8 +195,9 @@ def order_volume_stream(spark: SparkSession, source_dir: str, out_dir: str, chec
 
     Repeated headers are dropped by order id while the watermark (placement
     time minus ``lateness``) keeps their state. Each batch appends its new
-    headers and recounts only the windows it touched from the headers
-    written so far, logging the new counts.
+    headers, partitioned by UTC day, and recounts only the windows it
+    touched; partition pruning limits that read to the few days the batch
+    touched, so a batch's cost does not grow with the stream's history.
     """
     src = stream_table(spark, source_dir, "purchases", PURCHASE_SCHEMA, max_files_per_trigger)
     secs = window_minutes * 60
@@ -204,16 +205,24 @@ def order_volume_stream(spark: SparkSession, source_dir: str, out_dir: str, chec
         "order_id", "shopper_id",
         F.timestamp_seconds(F.unix_seconds("placed_at") - F.pmod(F.unix_seconds("placed_at"), F.lit(secs))).alias(
             "window_start"),
-    )
+    ).withColumn("day", utc_date("window_start"))
     headers_path, counts_path = _p(out_dir, "headers"), _p(out_dir, "counts")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, headers_path, batch_id)
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        df.write.mode("overwrite").partitionBy("day").parquet(batch_path(headers_path, batch_id))
+        days = [r["day"] for r in df.select("day").distinct().collect()]
         touched = df.select("window_start").distinct()
-        all_heads = spark.read.parquet(headers_path).filter(F.col("batch_id") <= batch_id)
-        counts = all_heads.join(touched, "window_start", "left_semi").groupBy("window_start").agg(
-            F.count_distinct("order_id").alias("orders"), F.count_distinct("shopper_id").alias("shoppers"))
+        if days:
+            all_heads = spark.read.parquet(headers_path).filter(
+                F.col("day").isin(days) & (F.col("batch_id") <= batch_id))
+            counts = all_heads.join(touched, "window_start", "left_semi").groupBy("window_start").agg(
+                F.count_distinct("order_id").alias("orders"), F.count_distinct("shopper_id").alias("shoppers"))
+        else:
+            counts = touched.select("window_start", F.lit(0).cast("long").alias("orders"),
+                                    F.lit(0).cast("long").alias("shoppers")).limit(0)
         write_batch(counts, counts_path, batch_id)
+        df.unpersist()
 
     run_available(heads, checkpoint, batch)
 
