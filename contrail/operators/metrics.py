@@ -81,13 +81,17 @@ def accuracy(cm: DataFrame) -> DataFrame:
     ).withColumn("accuracy", F.when(F.col("n") > 0, F.col("correct") / F.col("n")))
 
 
-def metric_rows(cm: DataFrame) -> DataFrame:
+def metric_rows(cm: DataFrame, zero_on_empty: bool = True) -> DataFrame:
     """All metrics in long form: ``(metric, true_label, predicted_label, value)``.
 
     'matrix' rows carry a label pair; per-class rows carry the class in
     ``true_label``; 'accuracy' and the weighted metrics carry no labels.
+    With ``zero_on_empty`` a false-positive rate with a zero denominator
+    (a single true class) is reported as 0 rather than null.
     """
     classes = class_metrics(cm)
+    if zero_on_empty:
+        classes = classes.withColumn("fpr", F.coalesce("fpr", F.lit(0.0)))
     none = F.lit(None).cast("string")
     matrix = cm.select(F.lit("matrix").alias("metric"), F.col("true_label").cast("string"),
                        F.col("predicted_label").cast("string"), F.col("n").cast("double").alias("value"))

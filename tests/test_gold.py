@@ -74,3 +74,10 @@ def test_auc_example(spark):
     df = spark.createDataFrame(rows, "score double, positive boolean")
     assert abs(M.roc_auc(df, "score", "positive") - 0.625) < 1e-12
     assert M.roc_auc(df.filter("positive"), "score", "positive") is None
+
+
+def test_report_rows_use_zero_for_empty_fpr(spark):
+    df = spark.createDataFrame([("a", "a"), ("a", "b")], "t string, p string")
+    rows = {(r.metric, r.true_label): r.value for r in M.metric_rows(M.confusion(df, "t", "p")).collect()}
+    assert rows[("fpr", "a")] == 0.0 and rows[("weighted_fpr", None)] == 0.0
+    assert rows[("accuracy", None)] == 0.5 and rows[("recall", "a")] == 0.5
