@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Batch jobs serve no web page; stage and task times go to the event log if wanted.
+    "spark.ui.enabled": "false",
 }
 
 
