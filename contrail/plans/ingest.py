@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,31 +23,48 @@ def tweet_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return c.select("export_id", "record_no", "status", "reason", "tweet_id", "airline", "airline_sentiment", "text")
 
 
-def _existing_ids(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path).select("export_id").distinct()
+        return spark.read.parquet(path)
     except Exception:
         return None
 
 
-def ingest_exports(spark: SparkSession, exports: DataFrame, posts_path: str, quarantine_path: str) -> int:
+def manifest_path_for(posts_path: str) -> str:
+    return posts_path.rstrip("/") + "_files"
+
+
+def ingest_exports(spark: SparkSession, exports: DataFrame, posts_path: str, quarantine_path: str,
+                   manifest_path: str | None = None) -> int:
     """Append good records (all fifteen columns) to ``posts_path`` and bad ones to ``quarantine_path``.
 
-    Files already present in either table (by ``export_id``) are skipped, so
-    rerunning a file adds nothing twice. The checked records are
-    checkpointed before writing: writing to a table makes Spark recompute
-    cached plans that read it, which would otherwise see the new files as
-    already loaded. Returns the number of files ingested.
+    Each run writes its rows into its own ``ingest=<id>`` folder of both
+    tables and then, last, records the files it loaded in the manifest
+    (``<posts_path>_files`` by default). Files already in the manifest are
+    skipped, so rerunning a file adds nothing twice. A run that stops before
+    its manifest entry leaves folders that :func:`read_ingested` ignores,
+    and its files are loaded again by the next run. The checked records are
+    checkpointed first, so the writes do not recompute them. Returns the
+    number of files ingested.
     """
-    seen = [d for d in (_existing_ids(spark, posts_path), _existing_ids(spark, quarantine_path)) if d is not None]
-    new = exports
-    for s in seen:
-        new = new.join(s, "export_id", "left_anti")
-    checked = checkpointed(checked_exports(new))
-    n_files = checked.select("export_id").distinct().count()
-    if n_files:
-        checked.filter(F.col("status") == "ok").select("export_id", "record_no", *TWEET_COLUMNS).write.mode(
-            "append").parquet(posts_path)
-        checked.filter(F.col("status") == "bad").select("export_id", "file_name", "record_no", "reason", "raw").write.mode(
-            "append").parquet(quarantine_path)
+    manifest_path = manifest_path or manifest_path_for(posts_path)
+    done = _read_or_none(spark, manifest_path)
+    new = exports if done is None else exports.join(done.select("export_id").distinct(), "export_id", "left_anti")
+    files = checkpointed(new.select("export_id", "file_name"))
+    n_files = files.count()
+    if not n_files:
+        return 0
+    ingest_id = uuid.uuid4().hex
+    checked = checkpointed(checked_exports(new.join(files.select("export_id"), "export_id", "left_semi")))
+    checked.filter(F.col("status") == "ok").select("export_id", "record_no", *TWEET_COLUMNS).write.mode(
+        "errorifexists").parquet(f"{posts_path.rstrip('/')}/ingest={ingest_id}")
+    checked.filter(F.col("status") == "bad").select("export_id", "file_name", "record_no", "reason", "raw").write.mode(
+        "errorifexists").parquet(f"{quarantine_path.rstrip('/')}/ingest={ingest_id}")
+    files.withColumn("ingest", F.lit(ingest_id)).write.mode("append").parquet(manifest_path)
     return n_files
+
+
+def read_ingested(spark: SparkSession, table_path: str, manifest_path: str) -> DataFrame:
+    """The rows of a table written by :func:`ingest_exports` whose run completed."""
+    runs = spark.read.parquet(manifest_path).select("ingest").distinct()
+    return spark.read.parquet(table_path).join(runs, "ingest", "left_semi").drop("ingest")

@@ -73,12 +73,28 @@ def test_hand_made_file(spark):
 def test_ingest_is_idempotent(spark, sf001, tmp_path):
     ex = spark.read.parquet(f"{sf001}/tweet_exports.parquet")
     posts, quarantine = str(tmp_path / "posts"), str(tmp_path / "quarantine")
+    manifest = P.manifest_path_for(posts)
     first = P.ingest_exports(spark, ex.filter("export_id <= 4"), posts, quarantine)
-    n1 = spark.read.parquet(posts).count()
+    n1 = P.read_ingested(spark, posts, manifest).count()
     again = P.ingest_exports(spark, ex.filter("export_id <= 4"), posts, quarantine)
-    assert first == 4 and again == 0 and spark.read.parquet(posts).count() == n1
+    assert first == 4 and again == 0 and P.read_ingested(spark, posts, manifest).count() == n1
     rest = P.ingest_exports(spark, ex, posts, quarantine)
     total = P.tweet_csv_ingest(spark, sf001)
     assert rest == ex.count() - 4
-    assert spark.read.parquet(posts).count() == total.filter("status = 'ok'").count()
-    assert spark.read.parquet(quarantine).count() == total.filter("status = 'bad'").count()
+    assert P.read_ingested(spark, posts, manifest).count() == total.filter("status = 'ok'").count()
+    assert P.read_ingested(spark, quarantine, manifest).count() == total.filter("status = 'bad'").count()
+    got = sorted(P.read_ingested(spark, posts, manifest).select("export_id", "record_no").collect())
+    assert len(got) == len(set(got))
+
+
+def test_ingest_stopped_before_commit_is_redone(spark, sf001, tmp_path):
+    ex = spark.read.parquet(f"{sf001}/tweet_exports.parquet")
+    posts, quarantine = str(tmp_path / "posts"), str(tmp_path / "quarantine")
+    manifest = P.manifest_path_for(posts)
+    # A run that wrote its posts and stopped before writing quarantine rows and its manifest entry.
+    partial = P.checked_exports(ex).filter("status = 'ok'").select("export_id", "record_no", *P.TWEET_COLUMNS)
+    partial.write.parquet(f"{posts}/ingest=stopped")
+    assert P.ingest_exports(spark, ex, posts, quarantine) == ex.count()
+    total = P.tweet_csv_ingest(spark, sf001)
+    assert P.read_ingested(spark, posts, manifest).count() == total.filter("status = 'ok'").count()
+    assert P.read_ingested(spark, quarantine, manifest).count() == total.filter("status = 'bad'").count()
