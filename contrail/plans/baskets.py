@@ -119,3 +119,17 @@ def department_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("rule").alias("section"), F.col("antecedent").alias("items"), "consequent", "freq", "confidence"
     )
     return sets.unionByName(rules)
+
+
+def reorder_rules(spark: SparkSession, tables_dir: str, min_support: float = MIN_SUPPORT,
+                  min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Association rules among re-bought products only, to tell habitual from first-time co-purchases.
+
+    A basket holds the distinct products of an order's lines marked
+    ``reordered``; every order in ``order_lines`` is a basket (empty when
+    nothing was re-bought), so support is relative to all orders.
+    """
+    lines = order_lines(spark, tables_dir).select(
+        "order_id", F.when(F.col("reordered") == 1, F.col("product_id")).alias("product_id"))
+    mined = B.mine_itemsets(B.baskets(lines), min_support)
+    return B.association_rules(mined, min_confidence).select("antecedent", "consequent", "confidence", "lift", "support")

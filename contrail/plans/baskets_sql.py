@@ -128,3 +128,13 @@ SELECT order_id, coalesce(list_sort(list(DISTINCT product_id) FILTER (WHERE prod
        count(*) AS n_lines
 FROM order_lines GROUP BY order_id
 """
+
+
+_REORDERED_ITEMS = (
+    "SELECT DISTINCT order_id, product_id AS item FROM order_lines WHERE product_id IS NOT NULL AND reordered = 1"
+)
+
+
+def reorder_rules_sql(max_len: int = 6) -> str:
+    return (_mining_ctes(_REORDERED_ITEMS, _PRODUCT_N, max_len=max_len) + ",\n" + _RULES
+            + "SELECT antecedent, consequent, confidence, lift, support FROM rules")

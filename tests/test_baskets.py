@@ -21,6 +21,7 @@ CASES = [
     ("basket_report_lines", S.basket_report_lines_sql(MAX_LEN)),
     ("named_top_rules", S.named_top_rules_sql(MAX_LEN)),
     ("department_itemsets", S.department_itemsets_sql(10)),
+    ("reorder_rules", S.reorder_rules_sql(MAX_LEN)),
 ]
 
 
