@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.operators.terms import vocabulary
-from contrail.session import shared_dir
+from contrail.session import checkpointed, shared_dir
 
 SEED = 11
 
@@ -73,8 +73,8 @@ def fit_group(docs: DataFrame, vocab: DataFrame, key: str, k: int = 10, max_iter
     else:
         stats["log_likelihood"] = float(model.logLikelihood(corpus))
         stats["log_perplexity"] = float(model.logPerplexity(corpus))
-    topics = topics.persist(StorageLevel.MEMORY_AND_DISK)
-    topics.count()
+    # Written to the shared folder: the table outlives the fit's cached corpus and graph.
+    topics = checkpointed(topics)
     corpus.unpersist()
     return GroupTopics(key, topics, stats)
 
