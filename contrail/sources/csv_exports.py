@@ -73,14 +73,19 @@ def check_records(parsed: DataFrame, columns=TWEET_COLUMNS) -> DataFrame:
     n = len(columns)
     f = F.col("fields")
     pos = {c: i for i, c in enumerate(columns)}
-    tid = f[pos["tweet_id"]]
+
+    def field(name: str) -> Column:
+        # Null, never an error, when a short record lacks the field.
+        return F.try_element_at(f, F.lit(pos[name] + 1))
+
+    tid = field("tweet_id")
     tid_ok = tid.isNotNull() & _int_text(tid) & tid.try_cast("bigint").isNotNull()
     num_ok = F.lit(True)
     for c in NUMERIC_FIELDS:
-        v = f[pos[c]]
+        v = field(c)
         num_ok = num_ok & (v.isNull() | v.try_cast("double").isNotNull())
     for c in INTEGER_FIELDS:
-        v = f[pos[c]]
+        v = field(c)
         num_ok = num_ok & (v.isNull() | (_int_text(v) & v.try_cast("int").isNotNull()))
     reason = (
         F.when(F.size(f) != F.lit(n), F.lit("field_count"))
@@ -92,8 +97,8 @@ def check_records(parsed: DataFrame, columns=TWEET_COLUMNS) -> DataFrame:
     )
     good = F.col("status") == "ok"
     typed = [
-        F.when(good, f[pos[fld.name]].try_cast(fld.dataType) if fld.dataType.typeName() != "string"
-               else f[pos[fld.name]]).alias(fld.name)
+        F.when(good, field(fld.name).try_cast(fld.dataType) if fld.dataType.typeName() != "string"
+               else field(fld.name)).alias(fld.name)
         for fld in TWEET_SCHEMA.fields
     ]
     return out.select("export_id", "file_name", "record_no", "raw", "status", "reason", *typed)
