@@ -18,7 +18,7 @@ from contrail.functions.text import topic_terms
 from contrail.functions.timeparse import parse_created, utc_date
 from contrail.plans.ingest import checked_exports
 from contrail.sources.tables import TWEET_COLUMNS, TWEET_SCHEMA, stream_table
-from contrail.streaming.sinks import batch_path, latest_per_key, read_batches, run_available, write_batch
+from contrail.streaming.sinks import batch_path, compact_log, read_batches, read_latest, run_available, write_batch
 
 EXPORT_SCHEMA = T.StructType([
     T.StructField("export_id", T.LongType()),
@@ -129,7 +129,7 @@ def airline_ratings_stream(spark: SparkSession, source_dir: str, out_dir: str, c
 
 def read_airline_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = T._parse_datatype_string("airline string, score_sum double, n_scored bigint, n_rows bigint")
-    cur = latest_per_key(read_batches(spark, _p(out_dir, "updates"), schema), "airline")
+    cur = read_latest(spark, _p(out_dir, "updates"), "airline", schema)
     return cur.select("airline", (F.col("score_sum") / F.col("n_scored")).alias("rating"), "n_scored", "n_rows")
 
 
@@ -155,7 +155,7 @@ def hourly_sentiment_stream(spark: SparkSession, source_dir: str, out_dir: str,
 def read_hourly_sentiment(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = T._parse_datatype_string(
         "airline string, window_start timestamp, n bigint, negatives bigint, positives bigint")
-    cur = latest_per_key(read_batches(spark, _p(out_dir, "updates"), schema), ["airline", "window_start"])
+    cur = read_latest(spark, _p(out_dir, "updates"), ["airline", "window_start"], schema)
     return cur.withColumn("negative_share", F.col("negatives") / F.col("n"))
 
 
@@ -171,7 +171,7 @@ def term_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, check
 
 def read_term_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = T._parse_datatype_string("airline string, term string, term_count bigint")
-    return latest_per_key(read_batches(spark, _p(out_dir, "updates"), schema), ["airline", "term"])
+    return read_latest(spark, _p(out_dir, "updates"), ["airline", "term"], schema)
 
 
 # --- order streams ------------------------------------------------------------------------------
@@ -229,7 +229,7 @@ def order_volume_stream(spark: SparkSession, source_dir: str, out_dir: str, chec
 
 def read_order_volume(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = T._parse_datatype_string("window_start timestamp, orders bigint, shoppers bigint")
-    return latest_per_key(read_batches(spark, _p(out_dir, "counts"), schema), "window_start")
+    return read_latest(spark, _p(out_dir, "counts"), "window_start", schema)
 
 
 # --- closing hours after a fixed lateness --------------------------------------------------------
@@ -293,3 +293,19 @@ def read_late_post_hours(spark: SparkSession, out_dir: str, lateness_seconds: in
 def read_dropped_posts(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, _p(out_dir, "dropped"), T._parse_datatype_string(
         "tweet_id bigint, airline string, created_utc timestamp"))
+
+
+# Update logs of the running aggregates, with their keys and row schemas, for compaction.
+UPDATE_LOGS = {
+    "airline_ratings": ("updates", ["airline"], "airline string, score_sum double, n_scored bigint, n_rows bigint"),
+    "hourly_sentiment": ("updates", ["airline", "window_start"],
+                         "airline string, window_start timestamp, n bigint, negatives bigint, positives bigint"),
+    "term_counts": ("updates", ["airline", "term"], "airline string, term string, term_count bigint"),
+    "order_volume": ("counts", ["window_start"], "window_start timestamp, orders bigint, shoppers bigint"),
+}
+
+
+def compact(spark: SparkSession, out_dir: str, job: str) -> int | None:
+    """Fold a running aggregate's update log into a snapshot so later reads start from it."""
+    folder, keys, schema = UPDATE_LOGS[job]
+    return compact_log(spark, _p(out_dir, folder), keys, T._parse_datatype_string(schema))

@@ -59,3 +59,56 @@ def run_available(query_builder, checkpoint: str, batch_fn, output_mode: str = "
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+
+
+def _snapshot_root(path: str) -> str:
+    return path.rstrip("/") + "_compacted"
+
+
+def _latest_snapshot(spark: SparkSession, path: str):
+    try:
+        snaps = spark.read.parquet(_snapshot_root(path))
+    except Exception:
+        return None, None
+    upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, None
+    return snaps.filter(F.col("upto") == upto).drop("upto"), int(upto)
+
+
+def read_latest(spark: SparkSession, path: str, keys, schema: T.StructType) -> DataFrame:
+    """The current row of each key from an update log and its newest compacted snapshot.
+
+    Only batches newer than the snapshot are read (partition pruning on
+    ``batch_id``), so reading stays cheap however long the stream has run.
+    """
+    log = read_batches(spark, path, schema)
+    snap, upto = _latest_snapshot(spark, path)
+    if snap is None:
+        return latest_per_key(log, keys)
+    newer = log.filter(F.col("batch_id") > upto)
+    base = snap.withColumn("batch_id", F.lit(upto).cast("int"))
+    return latest_per_key(base.unionByName(newer.select(*base.columns)), keys)
+
+
+def compact_log(spark: SparkSession, path: str, keys, schema: T.StructType) -> int | None:
+    """Fold the update log up to its newest batch into a snapshot ``<path>_compacted/upto=N``.
+
+    Readers then start from the snapshot. Nothing is deleted; returns N, or
+    None when the log is empty.
+    """
+    log = read_batches(spark, path, schema)
+    newest = log.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return None
+    snap, upto = _latest_snapshot(spark, path)
+    if upto is not None and upto >= newest:
+        return upto
+    log = log.filter(F.col("batch_id") <= newest)
+    if snap is None:
+        folded = latest_per_key(log, keys)
+    else:
+        base = snap.withColumn("batch_id", F.lit(upto).cast("int"))
+        folded = latest_per_key(base.unionByName(log.filter(F.col("batch_id") > upto).select(*base.columns)), keys)
+    folded.write.mode("errorifexists").parquet(f"{_snapshot_root(path)}/upto={int(newest)}")
+    return int(newest)
