@@ -81,7 +81,9 @@ def rows_of_groups(df: DataFrame, picks, group_col: str, exact: bool = False) ->
         cond = (F.col(group_col) == F.lit(name)) if exact else F.col(group_col).contains(F.lit(name))
         parts.append(df.filter(cond).select(F.lit(role).alias("role"), F.lit(name).alias("chosen"), "*"))
     if not parts:
-        return df.limit(0).select(F.lit(None).cast("string").alias("role"), F.lit(None).cast("string").alias("chosen"), "*")
+        # No group was chosen: the same columns, no rows.
+        return df.filter(F.lit(False)).select(
+            F.lit(None).cast("string").alias("role"), F.lit(None).cast("string").alias("chosen"), "*")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -219,8 +219,8 @@ def order_volume_stream(spark: SparkSession, source_dir: str, out_dir: str, chec
             counts = all_heads.join(touched, "window_start", "left_semi").groupBy("window_start").agg(
                 F.count_distinct("order_id").alias("orders"), F.count_distinct("shopper_id").alias("shoppers"))
         else:
-            counts = touched.select("window_start", F.lit(0).cast("long").alias("orders"),
-                                    F.lit(0).cast("long").alias("shoppers")).limit(0)
+            counts = touched.filter(F.lit(False)).select("window_start", F.lit(0).cast("long").alias("orders"),
+                                                         F.lit(0).cast("long").alias("shoppers"))
         write_batch(counts, counts_path, batch_id)
         df.unpersist()
 
