@@ -69,3 +69,10 @@ SELECT role, term, term_count, doc_count,
        CAST(row_number() OVER (PARTITION BY role ORDER BY term_count DESC, term) - 1 AS INTEGER) AS term_id
 FROM c
 """
+
+
+def word_tokens_stopped_sql(stop_words) -> str:
+    """Classifier tokens with the given stop words removed, order and repeats kept."""
+    words = ", ".join("'" + w.replace("'", "''") + "'" for w in stop_words)
+    return (f"SELECT tweet_id, list_filter({WORD_TOKENS}, lambda x: NOT list_contains([{words}], x)) AS tokens "
+            "FROM tweets WHERE text IS NOT NULL")

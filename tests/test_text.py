@@ -88,3 +88,12 @@ def test_hashtags_and_mentions(spark):
     r = df.select(hashtags("text").alias("h"), mentions("text").alias("m")).first()
     assert r.h == ["fail", "ok_1", "straße"]
     assert r.m == ["sky_1", "ab"]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_stopped_tokens_match_reference_sql(spark, request, which):
+    from contrail.functions.text import english_stop_words
+
+    d = request.getfixturevalue(which)
+    sql = S.word_tokens_stopped_sql(english_stop_words())
+    assert_same(P.tweet_word_tokens_stopped(spark, d), duck(d), sql)
