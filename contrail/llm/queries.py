@@ -11,7 +11,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import byte_bpe, exact_copies, line_quality, simhash, source_mix
+from contrail.llm import (
+    byte_bpe,
+    exact_copies,
+    licences,
+    line_quality,
+    personal_data,
+    simhash,
+    source_mix,
+    toxicity,
+    unigram_counts,
+    url_rules,
+)
 from contrail.sources.tables import read_table
 
 
@@ -53,3 +64,49 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = source_mix.mix_plan(read_table(spark, tables_dir, "documents"), weights=(5, 2, 1), budget=1.5, repeats=2)
     return plan.select(F.col("id").alias("doc_id"), "size", "source_size", "target",
                        (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by prefix rules first and then by patterns of unwanted sites."""
+    prefixes = [url_rules.prefix_rule(*r) for r in (
+        ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+        ("com", "/fr/", "allow"), ("com", "/de/", "block"))]
+    judged = url_rules.judge_urls(read_table(spark, tables_dir, "pages"), [*prefixes, *url_rules.UNWANTED])
+    named = F.when(F.col("rule").isin([r.name for r in prefixes]), F.col("rule"))
+    return judged.select("page_id", "host", "path", named.alias("rule"), "verdict", F.col("rule").alias("reason"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document states."""
+    found = licences.find_licences(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "licences", "licence_sentences")
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of tokens that a unigram tokenizer with a 32,000-piece vocabulary makes of each document."""
+    pieces = unigram_counts.read_pieces(tokenizer_file("piece_bpe_32k.model"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return unigram_counts.count_tokens(docs, pieces).select("doc_id", "n_tokens")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected toxicity grade of every document, learned from at most 10,000 labelled ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    sample = toxicity.labelled_sample(docs, read_table(spark, tables_dir, "labels"), "toxic", most=10_000)
+    texts = sample["text"].tolist()
+    model = toxicity.fit(texts, toxicity.severity_grades(texts, sample["label"].to_numpy(bool)))
+    graded = toxicity.grade(docs, model)
+    return graded.select("doc_id", "severity", "grade", (F.col("grade") >= 1).alias("toxic"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document. Counts and the digest cover what the exact rules find, ``spans`` all of it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    sample = docs.filter("text <> ''").orderBy(F.xxhash64("doc_id"), "doc_id").limit(1000).select("text").toPandas()
+    model = personal_data.fit(personal_data.labelled_examples(sample["text"].tolist()))
+    found = personal_data.find_personal_data(docs, model)
+    exact = F.filter("personal_data", lambda s: s["by_rule"])
+    count = lambda kind: F.size(F.filter(exact, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    line = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(line(exact), 256).alias("base_sha256"),
+                        line(F.col("personal_data")).alias("spans"))
