@@ -15,22 +15,14 @@ ASCII_WHITESPACE = "[ \\t\\n\\x0B\\f\\r]"
 # The classifiers' tokenizer splits at every character outside ASCII word characters.
 NON_WORD = "[^A-Za-z0-9_]"
 
-# Stop list of the topic models, as the topic job defines it (its natural order, with its repeats).
-TOPIC_STOP_LIST_TEXT = (
-    "tis 'twas a able about across after ain't all almost also am among an and any are aren't as "
-    "at be because been but by can can't cannot could could've couldn't dear did didn't do does "
-    "doesn't don't either else ever every for from get got had has hasn't have he he'd he'll he's "
-    "her hers him his how how'd how'll how's however i i'd i'll i'm i've if in into is isn't it it's "
-    "its just least let like likely may me might might've mightn't most must must've mustn't my "
-    "neither no nor not of off often on only or other our own rather said say says shan't she "
-    "she'd she'll she's should should've shouldn't since so some than that that'll that's the "
-    "their them then there there's these they they'd they'll they're they've this tis to too twas "
-    "us wants was wasn't we we'd we'll we're were weren't what what'd what's when when when'd "
-    "when'll when's where where'd where'll where's which while who who'd who'll who's whom why "
-    "why'd why'll why's will with won't would would've wouldn't yet you you'd you'll you're "
-    "you've your"
+# Stop list of the topic models: the common English words that are long enough to be terms.
+TOPIC_STOP_WORDS = (
+    "able", "about", "across", "after", "almost", "also", "among", "because", "been", "cannot", "could", "dear", "does",
+    "either", "else", "ever", "every", "from", "have", "hers", "however", "into", "just", "least", "like", "likely",
+    "might", "most", "must", "neither", "often", "only", "other", "rather", "said", "says", "should", "since", "some",
+    "than", "that", "their", "them", "then", "there", "these", "they", "this", "twas", "wants", "were", "what", "when",
+    "where", "which", "while", "whom", "will", "with", "would", "your",
 )
-TOPIC_STOP_WORDS = tuple(sorted(set(TOPIC_STOP_LIST_TEXT.split())))
 
 
 def _col(c: str | Column) -> Column:
@@ -74,15 +66,6 @@ def remove_words(tokens: str | Column, words) -> Column:
     return F.filter(_col(tokens), lambda t: ~t.isin(words))
 
 
-def term_frequencies(terms: str | Column) -> Column:
-    """Per-row term frequencies: an array of ``struct(term, n)`` over the distinct terms."""
-    arr = _col(terms)
-    return F.transform(
-        F.array_distinct(arr),
-        lambda t: F.struct(t.alias("term"), F.size(F.filter(arr, lambda x: x == t)).cast("long").alias("n")),
-    )
-
-
 def hashtags(text: str | Column = "text") -> Column:
     """Hashtags, lower-cased and without ``#``.
 

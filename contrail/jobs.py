@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +32,19 @@ class InputError(ValueError):
     """The input lacks a column the job needs."""
 
 
-def read_input(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
-    if fmt == "parquet":
+class Reading(NamedTuple):
+    """How to read a job's input."""
+
+    format: str = "csv"
+    multi_line: bool = True  # off: one record per line, and a large file is read by many tasks
+    delimiter: str = ","
+    schema: str | None = None  # column names and types; by default the header's names, all text
+
+
+def read_input(spark: SparkSession, path: str, how: Reading = Reading()) -> DataFrame:
+    if how.format == "parquet":
         return spark.read.parquet(path)
-    return read_csv_posts(spark, path)
+    return read_csv_posts(spark, path, how.multi_line, how.schema, how.delimiter)
 
 
 def require(df: DataFrame, *cols: str) -> None:
@@ -44,39 +54,49 @@ def require(df: DataFrame, *cols: str) -> None:
 
 
 def _posts(df: DataFrame) -> DataFrame:
+    """Posts with text. Ids that are no whole number, as damaged records have, give way to a hash of the text."""
     require(df, "text", "airline_sentiment")
-    key = F.col("tweet_id").cast("long") if "tweet_id" in df.columns else F.xxhash64("text")
-    return df.filter(F.col("text").isNotNull()).select(
-        key.alias("tweet_id"), "airline_sentiment", "text", *([c for c in ("airline",) if c in df.columns]))
+    key = F.xxhash64("text")
+    if "tweet_id" in df.columns:
+        key = F.coalesce(F.col("tweet_id").try_cast("long"), key)
+    return df.filter(F.col("text").isNotNull()).select(key.alias("tweet_id"), "airline_sentiment", "text")
 
 
 def sentiment_job(spark: SparkSession, input_path: str, output_dir: str, model: str = "logistic",
-                  fmt: str = "csv") -> DataFrame:
-    """Tune, fit and evaluate a sentiment classifier; write its held-out metrics report."""
-    posts = _posts(read_input(spark, input_path, fmt))
-    metrics = classify.sentiment_logistic_report(posts) if model == "logistic" else classify.sentiment_tree_report(posts)
-    write_lines(reports.metrics_report(metrics), output_dir)
+                  how: Reading = Reading()) -> DataFrame:
+    """Tune, fit and evaluate a sentiment classifier; write its held-out metrics and the settings tried."""
+    metrics, scores = classify.tuned_report(_posts(read_input(spark, input_path, how)), model)
+    write_lines(reports.metrics_report(metrics, scores), output_dir)
     return metrics
 
 
-def topics_job(spark: SparkSession, input_path: str, output_dir: str, fmt: str = "csv") -> DataFrame:
-    """Topics of the best- and worst-rated airline's posts; write the topic report."""
-    df = read_input(spark, input_path, fmt)
+def topics_job(spark: SparkSession, input_path: str, output_dir: str, how: Reading = Reading(),
+               exact: bool = False) -> DataFrame:
+    """Topics of the best- and worst-rated airline's posts; write the topic report.
+
+    ``exact`` leaves out airlines whose names merely contain the chosen one.
+    """
+    df = read_input(spark, input_path, how)
     require(df, "text", "airline_sentiment", "airline")
     posts = df.filter(F.col("text").isNotNull()).select("airline", "airline_sentiment", "text")
     ratings = R.group_ratings(R.scored(posts), "airline")
     picks = [(r["role"], r["airline"]) for r in R.best_and_worst(ratings, "airline").collect()]
-    topics = extreme_airline_topics(posts, picks)
+    topics = extreme_airline_topics(posts, picks, exact=exact)
     write_lines(reports.topics_report(topics), output_dir)
     return topics
 
 
-def baskets_job(spark: SparkSession, input_path: str, output_dir: str, fmt: str = "csv",
+def baskets_job(spark: SparkSession, input_path: str, output_dir: str, how: Reading = Reading(),
                 order_col: str = "order_id", item_col: str = "product_id") -> DataFrame:
-    """Top itemsets and rules of order lines; write the basket report."""
-    df = read_input(spark, input_path, fmt)
+    """Top itemsets and rules of order lines; write the basket report.
+
+    Item ids may be text; if all of them are whole numbers they are ordered as numbers.
+    """
+    df = read_input(spark, input_path, how)
     require(df, order_col, item_col)
-    lines = df.select(F.col(order_col).cast("long").alias("order_id"), F.col(item_col).cast("long").alias("product_id"))
+    lines, number = df.select(F.col(order_col).alias("order_id"), F.col(item_col).alias("product_id")), F.col("product_id").try_cast("long")
+    if lines.filter(F.col("product_id").isNotNull() & number.isNull()).isEmpty():
+        lines = lines.withColumn("product_id", number)
     result = basket_rules(lines)
     sets = result.filter(F.col("section") == "itemset").select("rank", "items", "freq")
     rules = result.filter(F.col("section") == "rule").select("rank", F.col("items").alias("antecedent"), "consequent",
@@ -86,10 +106,10 @@ def baskets_job(spark: SparkSession, input_path: str, output_dir: str, fmt: str
 
 
 JOBS = {
-    "sentiment-logistic": lambda s, a: sentiment_job(s, a.input, a.output, "logistic", a.format),
-    "sentiment-tree": lambda s, a: sentiment_job(s, a.input, a.output, "tree", a.format),
-    "topics": lambda s, a: topics_job(s, a.input, a.output, a.format),
-    "baskets": lambda s, a: baskets_job(s, a.input, a.output, a.format),
+    "sentiment-logistic": lambda s, a, how: sentiment_job(s, a.input, a.output, "logistic", how),
+    "sentiment-tree": lambda s, a, how: sentiment_job(s, a.input, a.output, "tree", how),
+    "topics": lambda s, a, how: topics_job(s, a.input, a.output, how, exact=a.exact),
+    "baskets": lambda s, a, how: baskets_job(s, a.input, a.output, how),
 }
 
 
@@ -100,9 +120,13 @@ def main(argv=None) -> int:
     p.add_argument("input")
     p.add_argument("output")
     p.add_argument("--format", choices=["csv", "parquet"], default="csv")
+    p.add_argument("--single-line", action="store_true", help="no record spans lines; many tasks can read one file")
+    p.add_argument("--delimiter", default=",")
+    p.add_argument("--schema", help="column names and types, such as 'order_id long, product_id string'")
+    p.add_argument("--exact", action="store_true", help="topics: match airline names exactly, not as a part")
     args = p.parse_args(argv)
     spark = build_session(f"contrail-{args.job}")
-    JOBS[args.job](spark, args)
+    JOBS[args.job](spark, args, Reading(args.format, not args.single_line, args.delimiter, args.schema))
     return 0
 
 

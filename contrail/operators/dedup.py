@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.sources.tables import read_if_exists
+
 
 def version_report(df: DataFrame, key: str, columns, gain_col: str | None = None) -> DataFrame:
     """Per key with two or more rows: copies, distinct versions and the columns that differ.
@@ -35,33 +39,33 @@ def latest_versions(df: DataFrame, key: str, order_cols, columns) -> DataFrame:
 
     The extra columns make the order total, so the result does not depend on
     row order or batching, and merging it again with any subset of its input
-    changes nothing. ``max_by`` is partial on the map side, so a key with
+    changes nothing. The maximum is partial on the map side, so a key with
     many versions costs one record per task.
     """
     rest = [c for c in columns if c not in order_cols]
-    rank = F.struct(*[F.col(c) for c in order_cols], *[F.col(c) for c in rest])
-    row = F.struct(*[F.col(c) for c in columns])
-    return df.groupBy(key).agg(F.max_by(row, rank).alias("_row")).select("_row.*")
+    last = df.groupBy(F.col(key).alias("_key")).agg(F.max(F.struct(*order_cols, *rest)).alias("_row"))
+    return last.select("_row.*").select(*columns)
 
 
 def upsert_latest(spark: SparkSession, updates: DataFrame, table_path: str, key: str, order_cols, columns) -> DataFrame:
     """Merge ``updates`` into the table at ``table_path`` keeping the latest version per key.
 
-    The table is a folder of numbered snapshots (``snapshot=N``); a merge
-    reads the newest one, merges and writes the next, so readers never see
-    a half-written table and a failed merge leaves the last snapshot intact.
-    Returns the new snapshot.
+    Each merge writes the whole new table to a folder of its own under
+    ``table_path`` and then, last, adds that folder's name to the manifest
+    ``<table_path>_merges``. Readers take the newest folder listed there, so
+    a merge that was interrupted leaves files that nothing reads and the next
+    merge goes on from the last complete one. Returns the new table. Merges
+    must not run at the same time.
     """
-    current, last = None, 0
-    try:
-        allsnaps = spark.read.parquet(table_path)
-        last = allsnaps.agg(F.max("snapshot")).first()[0] or 0
-        current = allsnaps.filter(F.col("snapshot") == last).drop("snapshot")
-    except Exception:
-        current, last = None, 0
-    merged_in = updates.select(*columns) if current is None else current.select(*columns).unionByName(
-        updates.select(*columns))
-    merged = latest_versions(merged_in, key, order_cols, columns)
-    target = f"{table_path.rstrip('/')}/snapshot={last + 1}"
-    merged.write.mode("errorifexists").parquet(target)
+    manifest = f"{table_path.rstrip('/')}_merges"
+    merges = read_if_exists(spark, manifest)
+    newest = merges.orderBy(F.desc("merge")).first() if merges is not None else None
+    rows = updates.select(*columns)
+    if newest is not None:
+        rows = spark.read.parquet(f"{table_path.rstrip('/')}/{newest['folder']}").select(*columns).unionByName(rows)
+    folder = f"merge-{uuid.uuid4().hex}"
+    target = f"{table_path.rstrip('/')}/{folder}"
+    latest_versions(rows, key, order_cols, columns).write.parquet(target)
+    done = spark.createDataFrame([(newest["merge"] + 1 if newest else 1, folder)], "merge int, folder string")
+    done.coalesce(1).write.mode("append").parquet(manifest)
     return spark.read.parquet(target)

@@ -1,11 +1,11 @@
 """Topic models (latent Dirichlet allocation) fitted per group of documents.
 
-Each group gets its own vocabulary and its own model. A fit is a
-distributed Spark job (expectation-maximisation over the document-term
-graph, checkpointed in the shared folder), so groups are fitted one
-after another, a few at a time from a small thread pool, rather than
-squeezing a whole group into one task. Only a group's vocabulary - the
-term list ``CountVectorizerModel`` needs - reaches the driver.
+Each group gets its own vocabulary and its own model. Term counts become
+sparse vectors by joins and aggregations, written once to the shared folder by
+group, so a fit reads its own group's vectors only and no vocabulary
+reaches the driver. A fit is a distributed Spark job (expectation-maximisation
+over the document-term graph, checkpointed in the shared folder); a small
+thread pool runs a few at a time.
 """
 
 from __future__ import annotations
@@ -15,14 +15,18 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.operators.terms import vocabulary
-from contrail.session import checkpointed, shared_dir
+from contrail.session import checkpointed, run_dir
 
 SEED = 11
+# How Parquet holds a vector column: type 0 is a sparse vector.
+VECTOR_FIELDS = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
+VECTOR_SCHEMA = T.StructType([T.StructField("features", VectorUDT()), T.StructField("group_no", T.IntegerType())])
 
 
 @dataclass
@@ -30,84 +34,94 @@ class GroupTopics:
     """Top terms per topic of one group's model, and its fit statistics."""
 
     key: str
-    topics: DataFrame | None
+    topics: DataFrame
     stats: dict
 
 
-def fit_group(docs: DataFrame, vocab: DataFrame, key: str, k: int = 10, max_iter: int = 10, top_n: int = 10,
-              optimizer: str = "em", seed: int = SEED) -> GroupTopics:
-    """Fit one topic model on ``docs`` (column ``terms``) over ``vocab`` (``term``, ``term_id``).
+def write_vectors(docs: DataFrame, vocab: DataFrame, group_col: str) -> str:
+    """Write each document's term counts as a sparse vector, in a folder per ``group_no`` of ``vocab``.
+
+    ``docs`` has ``doc``, ``group_col`` and ``terms``; documents without terms get no vector.
+    """
+    counts = docs.select("doc", group_col, F.explode("terms").alias("term")).groupBy("doc", group_col, "term").agg(
+        F.count(F.lit(1)).cast("double").alias("n"))
+    rows = counts.join(vocab.select(group_col, "term", "term_id", "group_no", "size"), [group_col, "term"])
+    cells = rows.groupBy("doc", "group_no", "size").agg(F.sort_array(F.collect_list(F.struct("term_id", "n"))).alias("cells"))
+    vectors = cells.select(
+        F.struct(F.lit(0).cast("tinyint"), F.col("size").cast("int"), F.col("cells.term_id"), F.col("cells.n")).cast(
+            VECTOR_FIELDS).alias("features"), "group_no")
+    path = run_dir(docs.sparkSession, "term-vectors")
+    vectors.write.partitionBy("group_no").parquet(path)
+    return path
+
+
+def fit_group(vectors: DataFrame, vocab: DataFrame, key: str, stats: dict, k: int = 10, max_iter: int = 10,
+              top_n: int = 10, optimizer: str = "em", seed: int = SEED) -> GroupTopics:
+    """Fit one topic model on ``vectors`` (column ``features``), numbered by ``vocab`` (``term``, ``term_id``).
 
     EM uses document concentration 50 / k + 1 and topic concentration 1.1
     by default. Returns the ``top_n`` heaviest terms of each topic as
-    ``(topic, rank, term, weight)`` and the corpus log-likelihood and
-    per-token log perplexity (for EM, the training log-likelihood of the
-    observed tokens, computed without collecting the topic matrix). Groups
-    without terms get no model.
+    ``(topic, rank, term, weight)`` and adds the corpus log-likelihood and
+    per-token log perplexity to ``stats`` (for EM, the training log-likelihood
+    of the observed tokens, computed without collecting the topic matrix).
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
-    terms = [r.term for r in vocab.orderBy("term_id").select("term").collect()]
-    if not terms:
-        return GroupTopics(key, None, {"documents": 0, "tokens": 0, "vocabulary": 0})
-    cvm = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features")
-    corpus = cvm.transform(docs.filter(F.size("terms") > 0)).select("features").persist(StorageLevel.MEMORY_AND_DISK)
-    lda = LDA(k=k, maxIter=max_iter, optimizer=optimizer, seed=seed, featuresCol="features")
-    model = lda.fit(corpus)
+    corpus = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    model = LDA(k=k, maxIter=max_iter, optimizer=optimizer, seed=seed, featuresCol="features").fit(corpus)
     described = model.describeTopics(top_n)
-    ids = vocab.select("term_id", "term")
     topics = described.select(
         F.col("topic").cast("int").alias("topic"),
         F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("rank", "tw"),
     ).select("topic", F.col("rank").cast("int").alias("rank"), F.col("tw.termIndices").alias("term_id"),
              F.col("tw.termWeights").alias("weight"))
-    topics = topics.join(ids, "term_id").select("topic", "rank", "term", "weight")
-    counted = docs.agg(F.count(F.lit(1)).alias("documents"), F.sum(F.size("terms")).alias("tokens")).first()
-    stats = {"documents": int(counted["documents"]), "tokens": int(counted["tokens"] or 0), "vocabulary": len(terms)}
+    topics = topics.join(vocab.select("term_id", "term"), "term_id").select("topic", "rank", "term", "weight")
     if model.isDistributed():
         # Computed on the distributed document-term graph; converting the model
         # to a local one would bring the k x V topic matrix to the driver.
         ll = float(model.trainingLogLikelihood())
-        stats["log_likelihood"] = ll
-        stats["log_perplexity"] = -ll / stats["tokens"] if stats["tokens"] else float("nan")
+        fit = {"log_likelihood": ll, "log_perplexity": -ll / stats["tokens"]}
     else:
-        stats["log_likelihood"] = float(model.logLikelihood(corpus))
-        stats["log_perplexity"] = float(model.logPerplexity(corpus))
+        fit = {"log_likelihood": float(model.logLikelihood(corpus)), "log_perplexity": float(model.logPerplexity(corpus))}
     # Written to the shared folder: the table outlives the fit's cached corpus and graph.
     topics = checkpointed(topics)
     corpus.unpersist()
-    return GroupTopics(key, topics, stats)
+    return GroupTopics(key, topics, stats | fit)
 
 
 def fit_groups(docs: DataFrame, group_col: str, k: int = 10, max_iter: int = 10, top_n: int = 10,
-               parallelism: int = 4, min_count: int = 1, max_terms: int | None = None, **kw) -> list[GroupTopics]:
+               parallelism: int = 4, **kw) -> list[GroupTopics]:
     """Fit one model per value of ``group_col``; ``docs`` has ``group_col`` and ``terms``.
 
-    Vocabularies are numbered per group (descending count, ties by term).
-    Every term is kept by default; ``min_count`` and ``max_terms`` bound a
-    group's vocabulary (and so the model, which has k x V parameters) for
-    very large corpora. The list of group values - one row per group - is
-    the only other thing collected.
+    Vocabularies hold every term of a group, numbered by descending count,
+    ties by term. Groups without terms get no model. Only one row per group,
+    with its counts, is collected.
     """
-    docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
-    vocab = vocabulary(docs, "terms", group_cols=group_col, min_count=min_count, max_terms=max_terms).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    keys = [r[0] for r in vocab.select(group_col).distinct().orderBy(group_col).collect()]
-
-    def one(key):
-        return fit_group(docs.filter(F.col(group_col) == key), vocab.filter(F.col(group_col) == key), key,
-                         k=k, max_iter=max_iter, top_n=top_n, **kw)
+    docs = checkpointed(docs.select(F.monotonically_increasing_id().alias("doc"), group_col, "terms"))
+    vocab = vocabulary(docs, "terms", group_cols=group_col)
+    sizes = vocab.groupBy(group_col).agg(F.count(F.lit(1)).alias("size"), F.sum("term_count").alias("tokens"))
+    documents = docs.groupBy(group_col).agg(F.count(F.lit(1)).alias("documents"))
+    groups = sizes.join(documents, group_col).orderBy(group_col).collect()
+    if not groups:
+        return []
+    numbers = docs.sparkSession.createDataFrame(
+        [(g[group_col], i, g["size"]) for i, g in enumerate(groups)],
+        T.StructType([docs.schema[group_col], T.StructField("group_no", T.IntegerType()), T.StructField("size", T.LongType())]))
+    vocab = checkpointed(vocab.join(numbers, group_col))
+    path = write_vectors(docs, vocab, group_col)
+
+    def one(numbered):
+        i, g = numbered
+        mine = F.col("group_no") == i
+        stats = {"documents": g["documents"], "tokens": g["tokens"], "vocabulary": g["size"]}
+        vectors = docs.sparkSession.read.schema(VECTOR_SCHEMA).parquet(path).filter(mine).select("features")
+        return fit_group(vectors, vocab.filter(mine), g[group_col], stats, k=k, max_iter=max_iter, top_n=top_n, **kw)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        out = list(pool.map(one, keys))
-    vocab.unpersist()
-    docs.unpersist()
-    return out
+        return list(pool.map(one, enumerate(groups)))
 
 
 def topics_table(results: list[GroupTopics], group_col: str) -> DataFrame | None:
     """Union of the groups' topic tables with the group value as a column."""
-    parts = [r.topics.select(F.lit(r.key).alias(group_col), "*") for r in results if r.topics is not None]
+    parts = [r.topics.select(F.lit(r.key).alias(group_col), "*") for r in results]
     if not parts:
         return None
     out = parts[0]

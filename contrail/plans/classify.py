@@ -83,28 +83,22 @@ def evaluate(tuned: C.TunedModel, test: DataFrame) -> DataFrame:
     return M.metric_rows(cm)
 
 
-def sentiment_logistic_report(posts: DataFrame, train_fraction: float = LOGISTIC_TRAIN) -> DataFrame:
-    """Tune, refit and evaluate the linear classifier on a table of posts."""
-    data = C.hash_split(labelled_posts(posts), "tweet_id", train_fraction)
-    train, test = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
-    return evaluate(C.tune_logistic(train, "tweet_id"), test)
-
-
-def sentiment_tree_report(posts: DataFrame, train_fraction: float = TREE_TRAIN) -> DataFrame:
-    """Tune, refit and evaluate the decision tree on a table of posts."""
-    data = C.hash_split(labelled_posts(posts), "tweet_id", train_fraction)
-    train, test = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
-    return evaluate(C.tune_tree(train, "tweet_id"), test)
+def tuned_report(posts: DataFrame, model: str = "logistic", train_fraction: float | None = None) -> tuple[DataFrame, DataFrame]:
+    """Tune, refit and evaluate a 'logistic' or 'tree' classifier: its held-out metrics and the score of each setting."""
+    tune, fraction = {"logistic": (C.tune_logistic, LOGISTIC_TRAIN), "tree": (C.tune_tree, TREE_TRAIN)}[model]
+    data = C.hash_split(labelled_posts(posts), "tweet_id", train_fraction or fraction)
+    tuned = tune(data.filter(F.col("split") == "train"), "tweet_id")
+    return evaluate(tuned, data.filter(F.col("split") == "test")), tuned.scores
 
 
 def sentiment_logistic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The linear classifier's tuned held-out evaluation over the collected posts."""
-    return sentiment_logistic_report(tweets(spark, tables_dir).select("tweet_id", "airline_sentiment", "text"))
+    return tuned_report(tweets(spark, tables_dir).select("tweet_id", "airline_sentiment", "text"), "logistic")[0]
 
 
 def sentiment_tree_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The decision tree's tuned held-out evaluation over the collected posts."""
-    return sentiment_tree_report(tweets(spark, tables_dir).select("tweet_id", "airline_sentiment", "text"))
+    return tuned_report(tweets(spark, tables_dir).select("tweet_id", "airline_sentiment", "text"), "tree")[0]
 
 
 def score_exported_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

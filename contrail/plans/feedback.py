@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.sentiment import is_label, sentiment_score
-from contrail.functions.text import char_length, hashtags, mentions, term_frequencies, word_count
+from contrail.functions.text import char_length, hashtags, mentions, word_count
 from contrail.functions.timeparse import parse_created, utc_date
 from contrail.operators import ratings as R
+from contrail.operators import terms as TM
 from contrail.sources.tables import tweets
 
 
@@ -125,7 +126,8 @@ def top_posters(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
     )
     per_name = t.groupBy("name").agg(
         F.count_distinct("tweet_id").alias("posts"),
-        F.count_distinct("airline").alias("airlines"),
+        # A set per poster holds carriers only; a second distinct count would triple every row.
+        F.size(F.collect_set("airline")).cast("long").alias("airlines"),
         F.avg("score").alias("rating"),
     )
     top = per_name.orderBy(F.desc("posts"), F.asc("name")).limit(k)
@@ -149,12 +151,10 @@ def post_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uses and posts per (airline, hashtag), hashtags lower-cased."""
-    p = R.with_text(tweets(spark, tables_dir)).select(
-        "airline", F.explode(term_frequencies(hashtags("text"))).alias("tf")
-    )
-    return p.groupBy("airline", F.col("tf.term").alias("hashtag")).agg(
-        F.sum("tf.n").alias("uses"), F.count(F.lit(1)).alias("posts")
-    )
+    tagged = R.with_text(tweets(spark, tables_dir)).select("airline", hashtags("text").alias("terms"))
+    counts = TM.term_counts(tagged, group_cols="airline")
+    return counts.select("airline", F.col("term").alias("hashtag"), F.col("term_count").alias("uses"),
+                         F.col("doc_count").alias("posts"))
 
 
 def mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

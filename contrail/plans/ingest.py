@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from contrail.session import checkpointed
 from contrail.sources.csv_exports import check_records, parse_exports
-from contrail.sources.tables import TWEET_COLUMNS, tweet_exports
+from contrail.sources.tables import TWEET_COLUMNS, read_if_exists, tweet_exports
 
 
 def checked_exports(exports: DataFrame) -> DataFrame:
@@ -23,13 +23,6 @@ def tweet_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return c.select("export_id", "record_no", "status", "reason", "tweet_id", "airline", "airline_sentiment", "text")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def manifest_path_for(posts_path: str) -> str:
     return posts_path.rstrip("/") + "_files"
 
@@ -48,7 +41,7 @@ def ingest_exports(spark: SparkSession, exports: DataFrame, posts_path: str, qua
     number of files ingested.
     """
     manifest_path = manifest_path or manifest_path_for(posts_path)
-    done = _read_or_none(spark, manifest_path)
+    done = read_if_exists(spark, manifest_path)
     new = exports if done is None else exports.join(done.select("export_id").distinct(), "export_id", "left_anti")
     files = checkpointed(new.select("export_id", "file_name"))
     n_files = files.count()

@@ -65,19 +65,13 @@ def order_lines_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return j.select("order_id", "add_to_cart_order", "product_id", "reordered", "dup_count", "status", "reason")
 
 
-def load_order_lines(spark: SparkSession, tables_dir: str, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write good lines to ``clean_path`` and bad lines with their reason to ``quarantine_path``.
+def load_order_lines(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
+    """Write the checked lines once, good ones to ``status=ok`` and bad ones with their reason to ``status=bad``.
 
-    The validated table is written once to the quarantine folder's sibling
-    and both outputs are read from it, so the checks run once.
+    Fails if ``out_path`` exists. Returns the whole table.
     """
-    checked = order_lines_validate(spark, tables_dir)
-    staged = quarantine_path.rstrip("/") + "_validated"
-    checked.write.mode("errorifexists").parquet(staged)
-    v = spark.read.parquet(staged)
-    v.filter(F.col("status") == "ok").drop("status", "reason").write.mode("errorifexists").parquet(clean_path)
-    v.filter(F.col("status") == "bad").write.mode("errorifexists").parquet(quarantine_path)
-    return v
+    order_lines_validate(spark, tables_dir).write.mode("errorifexists").partitionBy("status").parquet(out_path)
+    return spark.read.parquet(out_path)
 
 
 def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,13 +131,15 @@ def department_daily_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product: distinct lines, orders, shoppers, reorder rate, name and department."""
     lines = O.distinct_lines(order_lines(spark, tables_dir).filter(F.col("product_id").isNotNull()))
+    # One row per product of an order while the lines lie by order; shoppers are then the only distinct count.
+    per_order = lines.groupBy("order_id", "product_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("reordered").alias("again"), F.count("reordered").alias("known"))
     h = O.distinct_headers(purchases(spark, tables_dir)).select("order_id", "shopper_id")
-    j = lines.join(h, "order_id", "left")
-    g = j.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("order_id").alias("orders"),
+    g = per_order.join(h, "order_id", "left").groupBy("product_id").agg(
+        F.sum("lines").alias("lines"),
+        F.count("order_id").alias("orders"),
         F.count_distinct("shopper_id").alias("shoppers"),
-        F.avg("reordered").alias("reorder_rate"),
+        F.try_divide(F.sum("again"), F.sum("known")).alias("reorder_rate"),
     )
     cat = products(spark, tables_dir).select("product_id", "product_name", "department")
     return g.join(cat, "product_id", "left").select(

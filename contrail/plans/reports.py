@@ -19,8 +19,19 @@ def _numbered(df: DataFrame) -> DataFrame:
     return df.select(F.row_number().over(w).cast("int").alias("line_no"), "line")
 
 
-def metrics_report(metrics: DataFrame) -> DataFrame:
-    """Classifier report: confusion counts, accuracy, per-class blocks, then weighted metrics."""
+def _tuning_lines(scores: DataFrame) -> DataFrame:
+    """One line per setting with its cross-validated score, the best first; the chosen one is marked."""
+    names = [c for c in scores.columns if c not in ("mean_metric", "chosen")]
+    setting = F.concat_ws(", ", *[F.concat(F.lit(f"{c} = "), F.col(c).cast("string")) for c in names])
+    rank = F.row_number().over(Window.orderBy(F.desc("chosen"), F.desc("mean_metric"), *names))
+    return scores.select(
+        F.lit(5).alias("part"), F.lit("").alias("k1"), F.lit("").alias("k2"), rank.alias("k3"),
+        F.concat(F.lit("Setting "), setting, F.lit(": "), _number(F.col("mean_metric")),
+                 F.when(F.col("chosen"), F.lit(" (chosen)")).otherwise("")).alias("line"))
+
+
+def metrics_report(metrics: DataFrame, scores: DataFrame | None = None) -> DataFrame:
+    """Classifier report: confusion counts, accuracy, per-class blocks, weighted metrics, then the settings tried."""
     m = metrics
     head = m.sparkSession.createDataFrame(
         [(0, "", "", 0, "Confusion matrix (true label -> predicted label: count)")], "part int, k1 string, k2 string, k3 int, line string")
@@ -40,7 +51,8 @@ def metrics_report(metrics: DataFrame) -> DataFrame:
     weighted = m.filter(F.col("metric").startswith("weighted_")).select(
         F.lit(4).alias("part"), F.lit("").alias("k1"), F.lit("").alias("k2"), worder[F.col("metric")].alias("k3"),
         F.concat(wnames[F.col("metric")], F.lit(" = "), _number(F.col("value"))).alias("line"))
-    return _numbered(head.unionByName(matrix).unionByName(acc).unionByName(per).unionByName(weighted))
+    lines = head.unionByName(matrix).unionByName(acc).unionByName(per).unionByName(weighted)
+    return _numbered(lines if scores is None else lines.unionByName(_tuning_lines(scores)))
 
 
 def topics_report(topics: DataFrame) -> DataFrame:

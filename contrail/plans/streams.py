@@ -40,7 +40,7 @@ def stream_airline_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_hourly_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly sentiment counts per airline by creation time, posts accepted up to five days late."""
+    """Hourly sentiment counts per airline by creation time, however late a post arrives."""
     out, ck = _folders(spark, "hourly-sentiment")
     J.hourly_sentiment_stream(spark, tables_dir, out, ck)
     return J.read_hourly_sentiment(spark, out).select(

@@ -2,7 +2,7 @@
 
 from contrail.functions.text import TOPIC_STOP_WORDS
 
-_STOPS = ", ".join(f"'{w}'" for w in TOPIC_STOP_WORDS if "'" not in w)
+_STOPS = ", ".join(f"'{w}'" for w in TOPIC_STOP_WORDS)
 
 # Topic terms of `text`: lower-cased, split at ASCII whitespace, >3 chars, letters only, stop-listed.
 TOPIC_TERMS = (

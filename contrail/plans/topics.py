@@ -50,8 +50,6 @@ def topic_log_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     results = airline_topic_models(tweets(spark, tables_dir))
     rows = []
     for r in results:
-        if r.topics is None:
-            continue
         s = r.stats
         rows.append((r.key, s["documents"], s["tokens"], s["vocabulary"], s["log_likelihood"], s["log_perplexity"],
                      math.exp(s["log_perplexity"])))
@@ -62,14 +60,16 @@ def topic_log_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def extreme_airline_topics(posts: DataFrame, picks, k: int = K, max_iter: int = MAX_ITER) -> DataFrame:
-    """Topics of the best and worst airline's posts (airline names matched by substring).
+def extreme_airline_topics(posts: DataFrame, picks, k: int = K, max_iter: int = MAX_ITER,
+                           exact: bool = False) -> DataFrame:
+    """Topics of the best and worst airline's posts.
 
-    ``picks`` are the (role, airline) pairs; a role whose documents have no
+    A post belongs to an airline if its own airline's name contains the chosen
+    one or, with ``exact``, equals it. ``picks`` are the (role, airline) pairs; a role whose documents have no
     terms gets no model and no rows.
     """
     spark = posts.sparkSession
-    chosen = R.rows_of_groups(R.with_text(posts).select("airline", "text"), picks, "airline")
+    chosen = R.rows_of_groups(R.with_text(posts).select("airline", "text"), picks, "airline", exact=exact)
     docs = chosen.select("role", topic_terms("text").alias("terms"))
     results = TP.fit_groups(docs, "role", k=k, max_iter=max_iter, top_n=TOP_N)
     out = TP.topics_table(results, "role")

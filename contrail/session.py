@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -17,6 +18,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Batch jobs serve no web page; stage and task times go to the event log if wanted.
     "spark.ui.enabled": "false",
+    # Streams that keep a key for every row ever seen hold them on disk, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -34,19 +38,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder). Only when neither is set, as in a local session, a fresh local
-    folder is created and registered as the checkpoint folder.
+    folder). In a local session that sets neither, a fresh local folder is
+    created and registered; on a cluster that is an error, since executors
+    do not see each other's disks.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir()
     if not base:
         base = sc.getConf().get("spark.checkpoint.dir", None)
         if not base:
-            try:
-                base = spark.conf.get("spark.checkpoint.dir")
-            except Exception:
-                base = None
+            base = spark.conf.get("spark.checkpoint.dir", None)
         if not base:
+            if not re.fullmatch(r"local(\[.*\])?", sc.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             base = tempfile.mkdtemp(prefix="contrail-")
         sc.setCheckpointDir(base)
         base = sc.getCheckpointDir() or base

@@ -17,9 +17,10 @@ from contrail.sources.tables import TWEET_COLUMNS, TWEET_SCHEMA
 # One CSV field: a quoted field ("" is an escaped quote) or an unquoted run without comma or line break.
 # Written as an unrolled loop with possessive quantifiers, so long fields do not recurse in the regex engine.
 _QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = f'(?:{_QUOTED}|[^,\\r\\n]*+)'
+# A carriage return ends a record only together with a line feed; alone it belongs to its field.
+_FIELD = f'(?:{_QUOTED}|[^,\\r\\n]*+(?:\\r(?!\\n)[^,\\r\\n]*+)*+)'
 # One record: fields separated by commas, ending at a line break or the end of the text.
-RECORD_PATTERN = f"{_FIELD}(?:,{_FIELD})*(?=\\r\\n|\\n|\\r|\\z)"
+RECORD_PATTERN = f"{_FIELD}(?:,{_FIELD})*(?=\\r\\n|\\n|\\z)"
 # One field of a record with a comma appended: quoted first, otherwise anything up to the comma.
 FIELD_PATTERN = f'({_QUOTED}|[^,]*+),'
 
@@ -104,8 +105,8 @@ def check_records(parsed: DataFrame, columns=TWEET_COLUMNS) -> DataFrame:
     return out.select("export_id", "file_name", "record_no", "raw", "status", "reason", *typed)
 
 
-def read_csv_posts(spark: SparkSession, path: str, multi_line: bool = True, schema=None) -> DataFrame:
-    """Read comma-separated post exports with a header, without a schema-inference pass.
+def read_csv_posts(spark: SparkSession, path: str, multi_line: bool = True, schema=None, delimiter: str = ",") -> DataFrame:
+    """Read delimited post exports with a header, without a schema-inference pass.
 
     ``multi_line`` keeps quoted line breaks inside a field (such files are
     not split across tasks); ``escape='"'`` reads doubled quotes; padding
@@ -115,5 +116,5 @@ def read_csv_posts(spark: SparkSession, path: str, multi_line: bool = True, sche
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path, header=True, inferSchema=False, multiLine=multi_line, escape='"',
+    return reader.csv(path, header=True, inferSchema=False, multiLine=multi_line, sep=delimiter, escape='"',
                       ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

@@ -134,15 +134,15 @@ def read_airline_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def hourly_sentiment_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                            lateness: str = "5 days", max_files_per_trigger: int | None = None) -> None:
-    """Hourly counts per airline by UTC creation hour, accepting posts up to ``lateness`` late.
+                            max_files_per_trigger: int | None = None) -> None:
+    """Hourly counts per airline by UTC creation hour, however late a post arrives.
 
-    The watermark lets Spark drop the state of hours that can no longer change.
+    There is no watermark, as it would drop late posts; the state is one row per airline and hour.
     """
     src = stream_table(spark, source_dir, "tweets", TWEET_SCHEMA, max_files_per_trigger)
     rows = src.filter(F.col("text").isNotNull()).withColumn("created_utc", parse_created("tweet_created")).filter(
         F.col("created_utc").isNotNull())
-    agg = rows.withWatermark("created_utc", lateness).groupBy(
+    agg = rows.groupBy(
         F.window("created_utc", "1 hour").alias("w"), "airline"
     ).agg(
         F.count(F.lit(1)).alias("n"),
@@ -189,19 +189,17 @@ def read_dedup_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def order_volume_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                        lateness: str = "2 days", window_minutes: int = 15,
-                        max_files_per_trigger: int | None = None) -> None:
+                        window_minutes: int = 15, max_files_per_trigger: int | None = None) -> None:
     """Orders and distinct shoppers per placement window, from headers arriving late or twice.
 
-    Repeated headers are dropped by order id while the watermark (placement
-    time minus ``lateness``) keeps their state. Each batch appends its new
-    headers, partitioned by UTC day, and recounts only the windows it
-    touched; partition pruning limits that read to the few days the batch
-    touched, so a batch's cost does not grow with the stream's history.
+    Each batch appends its headers, partitioned by UTC day, and recounts the
+    windows it touched, with repeats of an order collapsed; partition
+    pruning limits that read to the days of the batch. No header is too
+    late to count, and the stream itself keeps no state.
     """
     src = stream_table(spark, source_dir, "purchases", PURCHASE_SCHEMA, max_files_per_trigger)
     secs = window_minutes * 60
-    heads = src.withWatermark("placed_at", lateness).dropDuplicatesWithinWatermark(["order_id"]).select(
+    heads = src.select(
         "order_id", "shopper_id",
         F.timestamp_seconds(F.unix_seconds("placed_at") - F.pmod(F.unix_seconds("placed_at"), F.lit(secs))).alias(
             "window_start"),
@@ -216,8 +214,10 @@ def order_volume_stream(spark: SparkSession, source_dir: str, out_dir: str, chec
         if days:
             all_heads = spark.read.parquet(headers_path).filter(
                 F.col("day").isin(days) & (F.col("batch_id") <= batch_id))
-            counts = all_heads.join(touched, "window_start", "left_semi").groupBy("window_start").agg(
-                F.count_distinct("order_id").alias("orders"), F.count_distinct("shopper_id").alias("shoppers"))
+            orders = all_heads.join(touched, "window_start", "left_semi").groupBy("window_start", "order_id").agg(
+                F.max("shopper_id").alias("shopper_id"))
+            counts = orders.groupBy("window_start").agg(
+                F.count("order_id").alias("orders"), F.count_distinct("shopper_id").alias("shoppers"))
         else:
             counts = touched.filter(F.lit(False)).select("window_start", F.lit(0).cast("long").alias("orders"),
                                                          F.lit(0).cast("long").alias("shoppers"))
@@ -242,8 +242,8 @@ def late_post_drops_stream(spark: SparkSession, source_dir: str, out_dir: str, c
     batches minus ``lateness_seconds`` (as Spark's own watermark). A post
     older than it is dropped and logged in ``dropped``; other posts are
     counted per UTC hour in ``counts``. ``maxima`` keeps one row per batch
-    with the latest creation time so far, so a restart recovers the
-    watermark from the batches already committed.
+    with the latest creation time so far; the next batch reads only that row,
+    also after a restart.
     """
     src = stream_table(spark, source_dir, "tweets", TWEET_SCHEMA, max_files_per_trigger)
     rows = src.filter(F.col("text").isNotNull()).withColumn("created_utc", parse_created("tweet_created")).filter(
@@ -252,8 +252,7 @@ def late_post_drops_stream(spark: SparkSession, source_dir: str, out_dir: str, c
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        prev = read_batches(spark, maxima_path, T._parse_datatype_string("max_created timestamp"))
-        prev_max = prev.filter(F.col("batch_id") < batch_id).agg(F.max("max_created")).first()[0]
+        prev_max = spark.read.parquet(batch_path(maxima_path, batch_id - 1)).first()["max_created"] if batch_id else None
         if prev_max is None:
             late = F.lit(False)
         else:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.sources.tables import read_if_exists
+
 
 def batch_path(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={int(batch_id)}"
@@ -24,11 +26,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All rows written by :func:`write_batch`, with ``batch_id``; empty when nothing was written."""
-    try:
-        return spark.read.parquet(path)
-    except Exception:
+    found = read_if_exists(spark, path)
+    if found is None:
         full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.IntegerType())])
         return spark.createDataFrame([], full)
+    return found
 
 
 def latest_per_key(log: DataFrame, keys) -> DataFrame:
@@ -66,9 +68,8 @@ def _snapshot_root(path: str) -> str:
 
 
 def _latest_snapshot(spark: SparkSession, path: str):
-    try:
-        snaps = spark.read.parquet(_snapshot_root(path))
-    except Exception:
+    snaps = read_if_exists(spark, _snapshot_root(path))
+    if snaps is None:
         return None, None
     upto = snaps.agg(F.max("upto")).first()[0]
     if upto is None:

@@ -1,9 +1,7 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the same tables."""
+"""Shared fixtures: one local Spark session and the folders of the test tables."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
 
@@ -51,59 +49,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
-
-
-TABLES = ("tweets", "tweet_exports", "purchases", "order_lines", "products")
-
-
-def duck(tables_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    return v
-
-
-def norm_rows(rows):
-    out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=repr)
-
-
-def spark_rows(df):
-    return norm_rows(df.collect())
-
-
-def duck_rows(con, sql):
-    return norm_rows(con.execute(sql).fetchall())
-
-
-def assert_same(df, con, sql):
-    got = spark_rows(df)
-    want = duck_rows(con, sql)
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert g == w, (g, w)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from table_checks import assert_same, duck
 from contrail.operators import baskets as B
 from contrail.plans import baskets as P
 from contrail.plans import baskets_sql as S

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from table_checks import assert_same, duck
 from contrail.operators import classify as C
 from contrail.plans import classify as P
 from contrail.plans import classify_sql as S
@@ -82,6 +82,7 @@ def test_identical_texts_get_identical_predictions(spark, sf001):
 
 @pytest.mark.parametrize("job", ["sentiment_logistic_job", "sentiment_tree_job"])
 def test_job_report_laws(spark, sf001, job):
+    sf001 = sf001.replace("sf0.01", "sf0.1")
     rows = getattr(P, job)(spark, sf001).collect()
     frac = 0.8 if job == "sentiment_logistic_job" else 0.7
     data = C.hash_split(P._labelled(spark, sf001), "tweet_id", frac)
@@ -89,6 +90,8 @@ def test_job_report_laws(spark, sf001, job):
     matrix = [r for r in rows if r.metric == "matrix"]
     assert sum(r.value for r in matrix) == n_test
     acc = [r.value for r in rows if r.metric == "accuracy"][0]
+    largest = data.filter("split = 'test'").groupBy("airline_sentiment").count().agg(F.max("count")).first()[0]
+    assert acc > largest / n_test
     wr = [r.value for r in rows if r.metric == "weighted_recall"][0]
     assert abs(acc - wr) < 1e-12
     classes = {r.true_label for r in matrix}

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck, spark_rows
+from table_checks import assert_same, duck, spark_rows
 from contrail.plans import curation as P
 from contrail.plans import curation_sql as S
 
@@ -26,3 +26,13 @@ def test_merge_is_idempotent_and_order_free(spark, odd_dir, tmp_path):
     b = str(tmp_path / "b")
     P.merge_posts(spark, t.orderBy(F.rand(5)), b)
     assert spark_rows(P.merge_posts(spark, t, b)) == want
+
+
+def test_merge_goes_on_after_an_interrupted_one(spark, odd_dir, tmp_path):
+    posts = spark.read.parquet(f"{odd_dir}/tweets.parquet")
+    want = spark_rows(P.tweets_latest_upsert(spark, odd_dir))
+    table = str(tmp_path / "posts")
+    P.merge_posts(spark, posts.filter("tweet_id % 2 = 0"), table)
+    # What a merge leaves that stopped before it was recorded.
+    posts.limit(3).write.parquet(f"{table}/merge-interrupted")
+    assert spark_rows(P.merge_posts(spark, posts.filter("tweet_id % 2 = 1"), table)) == want

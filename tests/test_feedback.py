@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same, duck
+from table_checks import assert_same, duck
 from contrail.plans import feedback as P
 from contrail.plans import feedback_sql as S
 

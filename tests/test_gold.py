@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same, duck
+from table_checks import assert_same, duck
 from contrail.operators import metrics as M
 from contrail.plans import gold as P
 from contrail.plans import gold_sql as S

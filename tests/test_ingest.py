@@ -3,9 +3,11 @@
 import csv
 import io
 
-from conftest import duck
+import pytest
+
+from table_checks import duck
 from contrail.plans import ingest as P
-from contrail.sources.csv_exports import parse_exports
+from contrail.sources.csv_exports import parse_exports, records
 
 
 def _python_reference(body):
@@ -98,3 +100,18 @@ def test_ingest_stopped_before_commit_is_redone(spark, sf001, tmp_path):
     total = P.tweet_csv_ingest(spark, sf001)
     assert P.read_ingested(spark, posts, manifest).count() == total.filter("status = 'ok'").count()
     assert P.read_ingested(spark, quarantine, manifest).count() == total.filter("status = 'bad'").count()
+
+
+def test_records_end_at_line_feeds_only(spark):
+    """A carriage return by itself is part of its field."""
+    rows = spark.createDataFrame([('h,t\n1,x\ry\r\n2,"a\r\nb"\n\r\n3,\rz',)], "body string").select(records("body").alias("r")).first()
+    assert rows.r == ["h,t", "1,x\ry", '2,"a\r\nb"', "3,\rz"]
+
+
+def test_unreadable_manifest_is_an_error(spark, sf001, tmp_path):
+    exports = spark.read.parquet(f"{sf001}/tweet_exports.parquet")
+    (tmp_path / "posts_files").mkdir()
+    (tmp_path / "posts_files" / "part-0.parquet").write_bytes(b"damaged for the test")
+    with pytest.raises(Exception):
+        P.ingest_exports(spark, exports, str(tmp_path / "posts"), str(tmp_path / "bad"))
+    assert not (tmp_path / "posts").exists()

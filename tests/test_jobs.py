@@ -51,8 +51,10 @@ def test_sentiment_tree_job_writes_report_once(spark, tweets_csv, tmp_path):
     lines = _lines(out)
     assert lines[0].startswith("Confusion matrix")
     assert any(l.startswith("Accuracy = ") for l in lines)
-    assert lines[-1].startswith("Weighted false positive rate")
-    assert len(lines) == metrics.count() + 1
+    settings = [l for l in lines if l.startswith("Setting num_features = ")]
+    assert lines[-3:] == settings and settings[0].endswith("(chosen)")
+    assert lines[-4].startswith("Weighted false positive rate")
+    assert len(lines) == metrics.count() + 1 + 3
     with pytest.raises(Exception):
         jobs.sentiment_job(spark, tweets_csv, out, model="tree")
 
@@ -84,3 +86,24 @@ def test_baskets_job_report(spark, sf001, tmp_path):
     assert len(lines) == 22
     with pytest.raises(Exception):
         jobs.baskets_job(spark, src, out)
+
+
+@pytest.mark.parametrize("model", ["logistic", "tree"])
+def test_sentiment_jobs_finish_on_damaged_exports(spark, tmp_path, model):
+    """Made-up posts, some with ids that are no number and some cut short."""
+    rows = ["tweet_id;airline_sentiment;text"]
+    for i in range(300):
+        word, label = (("late", "negative"), ("fine", "neutral"), ("great", "positive"))[i % 3]
+        rows.append(f"{'n/a' if i % 10 == 0 else i};{label};flight {i} was {word}")
+    rows += ["301;negative", "302"]
+    (tmp_path / "posts.csv").write_text("\n".join(rows) + "\n")
+    how = jobs.Reading(multi_line=False, delimiter=";")
+    metrics = jobs.sentiment_job(spark, str(tmp_path / "posts.csv"), str(tmp_path / "out"), model, how)
+    assert metrics.filter("metric = 'accuracy'").first().value > 0.4
+
+
+def test_baskets_of_text_ids(spark, tmp_path):
+    lines = ["order_id,product_id"] + [f"o{i},{p}" for i in range(20) for p in ("tea", "milk")] + ["o20,tea"]
+    (tmp_path / "lines.csv").write_text("\n".join(lines) + "\n")
+    jobs.baskets_job(spark, str(tmp_path / "lines.csv"), str(tmp_path / "out"))
+    assert any("milk tea" in line for line in _lines(str(tmp_path / "out")))

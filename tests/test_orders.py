@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from table_checks import assert_same, duck
 from contrail.plans import feedback, orders as P
 from contrail.plans import orders_sql as S
 
@@ -33,7 +33,7 @@ def test_sample_share(spark, request):
     d = request.getfixturevalue("sf001").replace("sf0.01", "sf0.1")
     orders = P.sampled_order_lines(spark, d).select("order_id").distinct().count()
     total = spark.read.parquet(f"{d}/order_lines.parquet").select("order_id").distinct().count()
-    assert abs(orders / total - 0.01) < 0.002
+    assert abs(orders / total - 0.01) < 0.001
 
 
 def test_top_products_bounds(spark, sf001):
@@ -102,9 +102,9 @@ def test_loads_write_tables(spark, odd_dir, tmp_path):
     assert heads.count() == spark.read.parquet(f"{odd_dir}/purchases.parquet").select("order_id").distinct().count()
     with pytest.raises(Exception):
         P.load_purchases(spark, odd_dir, str(tmp_path / "purchases"))
-    checked = P.load_order_lines(spark, odd_dir, str(tmp_path / "clean"), str(tmp_path / "bad"))
-    clean = spark.read.parquet(str(tmp_path / "clean"))
-    bad = spark.read.parquet(str(tmp_path / "bad"))
-    assert clean.count() + bad.count() == checked.count()
-    assert "reason" not in clean.columns and bad.filter("reason IS NULL").count() == 0
+    checked = P.load_order_lines(spark, odd_dir, str(tmp_path / "lines"))
+    clean = spark.read.parquet(str(tmp_path / "lines" / "status=ok"))
+    bad = spark.read.parquet(str(tmp_path / "lines" / "status=bad"))
+    assert clean.count() + bad.count() == checked.count() == P.order_lines_validate(spark, odd_dir).count()
+    assert clean.filter("reason IS NOT NULL").count() == 0 and bad.filter("reason IS NULL").count() == 0
     assert {r.reason for r in bad.select("reason").distinct().collect()} <= {"null_product", "unknown_product", "no_header"}

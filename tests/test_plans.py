@@ -11,7 +11,7 @@ def _plan(df):
 
 @pytest.mark.parametrize("fn", [
     feedback.airline_ratings, feedback.daily_best_worst_airline, feedback.top_posters, feedback.hashtag_counts,
-    text.airline_vocabulary, text.doc_term_counts, orders.product_popularity, orders.shopper_reorder_profile,
+    text.airline_vocabulary, text.doc_term_counts, text.hashed_term_counts, orders.product_popularity, orders.shopper_reorder_profile,
     orders.order_lines_validate, gold.gold_class_metrics, baskets.order_baskets,
 ], ids=lambda f: f.__name__)
 def test_no_python_in_plans(spark, sf001, fn):
@@ -19,9 +19,9 @@ def test_no_python_in_plans(spark, sf001, fn):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_hashing_uses_only_the_arrow_helper(spark, sf001):
-    plan = _plan(text.hashed_term_counts(spark, sf001))
-    assert "BatchEvalPython" not in plan
+@pytest.mark.parametrize("fn", [orders.product_popularity, feedback.top_posters], ids=lambda f: f.__name__)
+def test_distinct_counts_do_not_multiply_rows(spark, sf001, fn):
+    assert "Expand" not in _plan(fn(spark, sf001))
 
 
 def test_scan_reads_only_used_columns_and_pushes_filters(spark, sf001):

@@ -6,7 +6,7 @@ import os
 import pandas as pd
 import pytest
 
-from conftest import assert_same, duck
+from table_checks import assert_same, duck
 from contrail.plans import feedback, feedback_sql, orders, orders_sql, text, text_sql
 
 

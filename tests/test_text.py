@@ -1,11 +1,14 @@
 """Tokenizers and term statistics: reference SQL, hand-made rows and Spark ML cross-checks."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from table_checks import assert_same, duck
 from contrail.functions.text import topic_terms, word_tokens
 from contrail.plans import feedback_sql, text as P
+from contrail.operators import terms as TM
 from contrail.plans import text_sql as S
 
 CASES = [
@@ -97,3 +100,22 @@ def test_stopped_tokens_match_reference_sql(spark, request, which):
     d = request.getfixturevalue(which)
     sql = S.word_tokens_stopped_sql(english_stop_words())
     assert_same(P.tweet_word_tokens_stopped(spark, d), duck(d), sql)
+
+
+def test_counting_is_linear_in_the_terms_of_a_row(spark):
+    terms = [f"term{i}" for i in range(40_000)]
+    rows = [("a", terms + terms[:10]), ("a", terms[:5]), ("b", [])]
+    start = time.time()
+    got = {r.term: (r.term_count, r.doc_count) for r in TM.term_counts(
+        spark.createDataFrame(rows, "g string, terms array<string>"), group_cols="g").collect()}
+    assert time.time() - start < 20
+    assert len(got) == 40_000 and got["term3"] == (3, 2) and got["term7"] == (2, 1) and got["term77"] == (1, 1)
+
+
+def test_term_numbers_over_many_ranges(spark):
+    rows = [(g, f"t{i}", (i * 7) % 50) for g in ("hot", None, "b") for i in range(2000 if g == "hot" else 20)]
+    got = TM.number_terms(spark.createDataFrame(rows, "g string, term string, term_count int"), "g").collect()
+    for g in ("hot", None, "b"):
+        want = [t for _, t in sorted((-c, t) for k, t, c in rows if k == g)]
+        assert [r.term for r in sorted((r for r in got if r.g == g), key=lambda r: r.term_id)] == want
+        assert sorted(r.term_id for r in got if r.g == g) == list(range(len(want)))

@@ -48,11 +48,9 @@ def test_full_topics_sum_to_one_and_empty_groups_are_skipped(spark):
         "g string, terms array<string>",
     )
     results = TP.fit_groups(docs, "g", k=3, max_iter=5, top_n=100)
-    keys = {r.key for r in results if r.topics is not None}
-    assert keys == {"a", "b"}
+    assert [r.key for r in results] == ["a", "b"]
+    assert [(r.stats["documents"], r.stats["tokens"], r.stats["vocabulary"]) for r in results] == [(3, 8, 5), (2, 5, 3)]
     for r in results:
-        if r.topics is None:
-            continue
         sums = r.topics.groupBy("topic").agg(F.sum("weight").alias("s")).collect()
         assert all(abs(x.s - 1.0) < 1e-9 for x in sums)
         assert r.stats["log_perplexity"] > 0
