@@ -133,3 +133,22 @@ def reorder_rules(spark: SparkSession, tables_dir: str, min_support: float = MIN
         "order_id", F.when(F.col("reordered") == 1, F.col("product_id")).alias("product_id"))
     mined = B.mine_itemsets(B.baskets(lines), min_support)
     return B.association_rules(mined, min_confidence).select("antecedent", "consequent", "confidence", "lift", "support")
+
+
+def basket_recommendations(spark: SparkSession, tables_dir: str, min_support: float = MIN_SUPPORT,
+                           min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Products that the association rules suggest for each order's basket, with the best confidence.
+
+    A rule meets the baskets that hold the rarest product of its left side, so
+    the most common products join with few rules.
+    """
+    bought = _product_baskets(spark, tables_dir).select("order_id", "items")
+    mined = B.mine_itemsets(bought, min_support)
+    single = mined.itemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")
+    rules = B.association_rules(mined, min_confidence).select("antecedent", "consequent", "confidence")
+    by_item = rules.withColumn("item", F.explode("antecedent")).join(single, "item")
+    rules = by_item.groupBy("antecedent", "consequent", "confidence").agg(F.min_by("item", F.struct("freq", "item")).alias("item"))
+    met = bought.withColumn("item", F.explode("items")).join(rules, "item")
+    fits = (F.size(F.array_except("antecedent", "items")) == 0) & ~F.array_contains("items", F.col("consequent"))
+    return met.filter(fits).groupBy("order_id", F.col("consequent").alias("product_id")).agg(
+        F.max("confidence").alias("confidence"), F.count(F.lit(1)).alias("n_rules"))

@@ -138,3 +138,12 @@ _REORDERED_ITEMS = (
 def reorder_rules_sql(max_len: int = 6) -> str:
     return (_mining_ctes(_REORDERED_ITEMS, _PRODUCT_N, max_len=max_len) + ",\n" + _RULES
             + "SELECT antecedent, consequent, confidence, lift, support FROM rules")
+
+
+def basket_recommendations_sql(max_len: int = 6) -> str:
+    """The rules applied to each basket that holds all of the left side and not the right."""
+    return (_mining_ctes(_PRODUCT_ITEMS, _PRODUCT_N, max_len=max_len) + ",\n" + _RULES + f"""
+, b AS (SELECT order_id, list(item) AS items FROM ({_PRODUCT_ITEMS}) GROUP BY order_id)
+SELECT order_id, consequent AS product_id, max(confidence) AS confidence, count(*) AS n_rules
+FROM b JOIN rules ON list_contains(items, antecedent[1]) AND list_has_all(items, antecedent) AND NOT list_contains(items, consequent)
+GROUP BY order_id, consequent""")

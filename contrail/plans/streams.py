@@ -73,3 +73,10 @@ def stream_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _folders(spark, "term-counts")
     J.term_counts_stream(spark, tables_dir, out, ck)
     return J.read_term_counts(spark, out)
+
+
+def stream_dropped_late_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The posts that a stream accepting two hours of lateness loses."""
+    out, ck = _folders(spark, "dropped-late-posts")
+    J.dropped_posts_stream(spark, tables_dir, out, ck)
+    return J.read_dropped_posts(spark, out)

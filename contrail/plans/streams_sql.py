@@ -30,3 +30,12 @@ SELECT airline, term, count(*) AS term_count FROM (
   SELECT airline, unnest({TOPIC_TERMS}) AS term FROM tweets WHERE text IS NOT NULL AND airline IS NOT NULL)
 GROUP BY airline, term
 """
+
+
+STREAM_DROPPED_LATE_POSTS_SQL = f"""
+WITH p AS (SELECT tweet_id, airline, collected_at, {CREATED_UTC} AS created_utc FROM tweet_arrivals
+           WHERE {CREATED_UTC} IS NOT NULL),
+r AS (SELECT collected_at, max(max(created_utc)) OVER (ORDER BY collected_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+      FROM p GROUP BY collected_at)
+SELECT tweet_id, airline, created_utc FROM p JOIN r USING (collected_at) WHERE created_utc < newest - INTERVAL 2 HOUR
+"""

@@ -7,13 +7,15 @@ classifiers' word tokens (split outside ``[A-Za-z0-9_]``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.text import english_stop_words, remove_words, topic_terms, word_tokens
 from contrail.operators import ratings as R
 from contrail.operators import terms as TM
+from contrail.operators.baskets import min_count
 from contrail.plans.feedback import extreme_picks
+from contrail.session import checkpointed
 from contrail.sources.tables import tweets
 
 
@@ -106,3 +108,53 @@ def approx_frequent_terms(spark: SparkSession, tables_dir: str, min_share: float
     total = counts.agg(F.sum("term_count")).scalar()
     out = counts.filter(F.col("term_count") >= F.lit(min_share) * total)
     return out.select("term", F.col("term_count").alias("est_count"))
+
+
+def airline_distinctive_terms(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` topic terms that set each airline's posts apart from all others', by log-likelihood ratio.
+
+    A term stands out if its share of the airline's terms exceeds its share of all other airlines'.
+    """
+    counts = checkpointed(TM.term_counts(_airline_docs(spark, tables_dir), group_cols="airline"))
+    sums = lambda *by: counts.groupBy(*by).agg(F.sum("term_count").alias("sum"))
+    everything = counts.agg(F.sum("term_count")).scalar()
+    rows = counts.join(sums("term").withColumnRenamed("sum", "everywhere"), "term").join(
+        sums("airline").withColumnRenamed("sum", "own"), "airline").withColumn("others", everything - F.col("own"))
+    a, b = F.col("term_count").cast("double"), (F.col("everywhere") - F.col("term_count")).cast("double")
+    own, others = F.col("own"), F.col("others")
+    expected = lambda size: size * (a + b) / (own + others)
+    part = lambda seen, size: F.when(seen > 0, seen * F.log(seen / expected(size))).otherwise(0.0)
+    rows = rows.filter(a * others > b * own).select(
+        "airline", "term", "term_count", b.cast("long").alias("other_count"), (2 * (part(a, own) + part(b, others))).alias("score"))
+    rank = F.row_number().over(Window.partitionBy("airline").orderBy(F.desc("score"), F.asc("term"))).cast("int")
+    return rows.withColumn("rank", rank).filter(F.col("rank") <= k).select(
+        "airline", "rank", "term", "term_count", "other_count", "score")
+
+
+def sentiment_term_rules(spark: SparkSession, tables_dir: str, min_support: float = 0.005, min_confidence: float = 0.3) -> DataFrame:
+    """Topic terms, alone or in pairs, that signal a sentiment class, with confidence and lift.
+
+    Only terms that reach the support by themselves can do so in a pair.
+    There are at most as many of them as ``1 / min_support`` times the mean number of terms of a post.
+    """
+    posts = _posts(spark, tables_dir).filter(F.col("airline_sentiment").isNotNull())
+    posts = checkpointed(posts.select("airline_sentiment", F.array_sort(F.array_distinct(topic_terms("text"))).alias("terms")))
+    classes = posts.groupBy("airline_sentiment").agg(F.count(F.lit(1)).alias("in_class"))
+    n = posts.count()
+    least = min_count(min_support, n)
+
+    def rules(antecedents: DataFrame) -> DataFrame:
+        counts = antecedents.groupBy("terms", "airline_sentiment").agg(F.count(F.lit(1)).alias("n_class"))
+        counts = counts.withColumn("n_posts", F.sum("n_class").over(Window.partitionBy("terms")))
+        return counts.filter(F.col("n_class") >= least)
+
+    single = checkpointed(rules(posts.select("airline_sentiment", F.explode(F.transform("terms", lambda t: F.array(t))).alias("terms"))))
+    common = [r[0] for r in single.select(F.col("terms")[0]).distinct().collect()]
+    left = posts.withColumn("terms", F.filter("terms", lambda t: t.isin(common)))
+    pairs = F.flatten(F.transform("terms", lambda t, i: F.transform(
+        F.slice("terms", i + 2, F.size("terms")), lambda u: F.array(t, u))))
+    found = single.unionByName(rules(left.select("airline_sentiment", F.explode(pairs).alias("terms"))))
+    confidence = F.col("n_class") / F.col("n_posts")
+    return found.filter(confidence >= min_confidence).join(classes, "airline_sentiment").select(
+        "terms", "airline_sentiment", "n_posts", "n_class", confidence.alias("confidence"),
+        (confidence / (F.col("in_class") / F.lit(n))).alias("lift"))

@@ -76,3 +76,31 @@ def word_tokens_stopped_sql(stop_words) -> str:
     words = ", ".join("'" + w.replace("'", "''") + "'" for w in stop_words)
     return (f"SELECT tweet_id, list_filter({WORD_TOKENS}, lambda x: NOT list_contains([{words}], x)) AS tokens "
             "FROM tweets WHERE text IS NOT NULL")
+
+
+AIRLINE_DISTINCTIVE_TERMS_SQL = f"""
+WITH c AS ({_AIRLINE_COUNTS}),
+x AS (SELECT airline, term, CAST(term_count AS DOUBLE) AS a, sum(term_count) OVER (PARTITION BY term) - term_count AS b,
+             sum(term_count) OVER (PARTITION BY airline) AS n, sum(term_count) OVER () - n AS m FROM c),
+s AS (SELECT *, 2 * (a * ln(a * (n + m) / (n * (a + b))) + CASE WHEN b > 0 THEN b * ln(b * (n + m) / (m * (a + b))) ELSE 0 END) AS score
+      FROM x WHERE a * m > b * n)
+SELECT airline, CAST(row_number() OVER (PARTITION BY airline ORDER BY score DESC, term) AS INTEGER) AS rank, term,
+       CAST(a AS BIGINT) AS term_count, CAST(b AS BIGINT) AS other_count, score
+FROM s QUALIFY rank <= 20
+"""
+
+SENTIMENT_TERM_RULES_SQL = f"""
+WITH p AS (SELECT row_number() OVER () AS rid, airline_sentiment AS s, list_sort(list_distinct({TOPIC_TERMS})) AS terms
+           FROM tweets WHERE text IS NOT NULL AND airline_sentiment IS NOT NULL),
+n AS (SELECT count(*) AS n, CAST(ceil(count(*) * 0.005::DECIMAL(9, 3)) AS BIGINT) AS least FROM p),
+k AS (SELECT s, count(*) AS in_class FROM p GROUP BY s),
+o AS (SELECT rid, s, unnest(terms) AS term FROM p),
+f AS (SELECT DISTINCT term FROM (SELECT term, s FROM o GROUP BY 1, 2 HAVING count(*) >= (SELECT least FROM n))),
+o2 AS (SELECT * FROM o WHERE term IN (FROM f)),
+a AS (SELECT [term] AS terms, s FROM o2 UNION ALL
+      SELECT [x.term, y.term], x.s FROM o2 x JOIN o2 y ON x.rid = y.rid AND x.term < y.term),
+g AS (SELECT terms, s, count(*) AS n_class, sum(count(*)) OVER (PARTITION BY terms) AS n_posts FROM a GROUP BY terms, s)
+SELECT terms, s AS airline_sentiment, CAST(n_posts AS BIGINT) AS n_posts, n_class, n_class / n_posts AS confidence,
+       (n_class / n_posts) / (in_class / n) AS lift
+FROM g JOIN k USING (s), n WHERE n_class >= least AND n_class / n_posts >= 0.3
+"""

@@ -9,7 +9,7 @@ functions return the current result tables.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -290,8 +290,51 @@ def read_late_post_hours(spark: SparkSession, out_dir: str, lateness_seconds: in
 
 
 def read_dropped_posts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, _p(out_dir, "dropped"), T._parse_datatype_string(
-        "tweet_id bigint, airline string, created_utc timestamp"))
+    return read_batches(spark, _p(out_dir, "dropped"), T._parse_datatype_string(DROPPED_SCHEMA)).drop("batch_id")
+
+
+ARRIVAL_SCHEMA = T.StructType([
+    T.StructField("tweet_id", T.LongType()),
+    T.StructField("collected_at", T.TimestampType()),
+    T.StructField("airline", T.StringType()),
+    T.StructField("tweet_created", T.StringType()),
+])
+DROPPED_SCHEMA = "tweet_id bigint, airline string, created_utc timestamp"
+
+
+def dropped_posts_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                         lateness_seconds: int = 2 * 3600, max_files_per_trigger: int | None = None) -> None:
+    """Posts created more than ``lateness_seconds`` before the newest post of an earlier collector run.
+
+    Posts of one run share ``collected_at`` and may be split over batches, so each batch
+    leaves the last run's time, the newest post up to it and the newest post before it
+    to the next batch; the way the stream is cut into batches then does not matter.
+    """
+    src = stream_table(spark, source_dir, "tweet_arrivals", ARRIVAL_SCHEMA, max_files_per_trigger)
+    rows = src.withColumn("created_utc", parse_created("tweet_created")).filter(
+        F.col("created_utc").isNotNull() & F.col("collected_at").isNotNull()).drop("tweet_created")
+    state_path, state_schema = _p(out_dir, "newest"), "collected_at timestamp, newest timestamp"
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        known = spark.read.schema(state_schema).parquet(batch_path(state_path, batch_id - 1)) if batch_id else (
+            spark.createDataFrame([], state_schema))
+        # One row per collector run, with the newest post of all earlier runs.
+        runs = df.groupBy("collected_at").agg(F.max("created_utc").alias("newest")).unionByName(known)
+        runs = runs.groupBy("collected_at").agg(F.max("newest").alias("newest"))
+        earlier = Window.orderBy("collected_at").rowsBetween(Window.unboundedPreceding, -1)
+        runs = runs.withColumn("before", F.max("newest").over(earlier)).persist(StorageLevel.MEMORY_AND_DISK)
+        late = F.unix_micros("created_utc") < F.unix_micros("before") - lateness_seconds * 1_000_000
+        write_batch(df.join(runs, "collected_at").filter(late).select("tweet_id", "airline", "created_utc"),
+                    _p(out_dir, "dropped"), batch_id)
+        last = runs.orderBy(F.desc("collected_at")).limit(1)
+        ends = last.select("collected_at", "newest").unionByName(last.filter("before IS NOT NULL").select(
+            (F.col("collected_at") - F.expr("INTERVAL 1 MICROSECOND")).alias("collected_at"), F.col("before").alias("newest")))
+        write_batch(ends, state_path, batch_id)
+        runs.unpersist()
+        df.unpersist()
+
+    run_available(rows, checkpoint, batch)
 
 
 # Update logs of the running aggregates, with their keys and row schemas, for compaction.

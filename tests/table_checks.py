@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
-TABLES = ("tweets", "tweet_exports", "purchases", "order_lines", "products")
+TABLES = ("tweets", "tweet_arrivals", "tweet_exports", "purchases", "order_lines", "products")
 
 
 def duck(tables_dir: str):
@@ -13,7 +14,7 @@ def duck(tables_dir: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in filter(lambda t: os.path.exists(f"{tables_dir}/{t}.parquet"), TABLES):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con
 

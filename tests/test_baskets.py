@@ -22,6 +22,7 @@ CASES = [
     ("named_top_rules", S.named_top_rules_sql(MAX_LEN)),
     ("department_itemsets", S.department_itemsets_sql(10)),
     ("reorder_rules", S.reorder_rules_sql(MAX_LEN)),
+    ("basket_recommendations", S.basket_recommendations_sql(MAX_LEN)),
 ]
 
 

@@ -18,6 +18,8 @@ CASES = [
     ("airline_vocabulary", S.AIRLINE_VOCABULARY_SQL),
     ("doc_term_counts", S.DOC_TERM_COUNTS_SQL),
     ("top_terms_per_sentiment", S.TOP_TERMS_PER_SENTIMENT_SQL),
+    ("airline_distinctive_terms", S.AIRLINE_DISTINCTIVE_TERMS_SQL),
+    ("sentiment_term_rules", S.SENTIMENT_TERM_RULES_SQL),
     ("best_worst_topic_terms_exact", S.best_worst_topic_terms_sql(feedback_sql.BEST_WORST_AIRLINE_SQL)),
 ]
 
