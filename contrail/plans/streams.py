@@ -80,3 +80,10 @@ def stream_dropped_late_posts(spark: SparkSession, tables_dir: str) -> DataFrame
     out, ck = _folders(spark, "dropped-late-posts")
     J.dropped_posts_stream(spark, tables_dir, out, ck)
     return J.read_dropped_posts(spark, out)
+
+
+def stream_order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bought item with its order's shopper and time and its product's names, joined from two streams."""
+    out, ck = _folders(spark, "order-facts")
+    J.order_facts_stream(spark, tables_dir, out, ck)
+    return J.read_order_facts(spark, out)

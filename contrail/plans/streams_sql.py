@@ -39,3 +39,10 @@ r AS (SELECT collected_at, max(max(created_utc)) OVER (ORDER BY collected_at ROW
       FROM p GROUP BY collected_at)
 SELECT tweet_id, airline, created_utc FROM p JOIN r USING (collected_at) WHERE created_utc < newest - INTERVAL 2 HOUR
 """
+
+
+STREAM_ORDER_FACTS_SQL = """
+SELECT DISTINCT l.order_id, l.add_to_cart_order, h.shopper_id, h.placed_at, l.product_id, l.reordered, p.product_name, p.aisle, p.department
+FROM order_lines l JOIN (SELECT DISTINCT order_id, shopper_id, placed_at FROM purchases) h USING (order_id)
+LEFT JOIN products p ON l.product_id = p.product_id
+"""

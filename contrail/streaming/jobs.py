@@ -17,7 +17,7 @@ from contrail.functions.sentiment import is_label, sentiment_score
 from contrail.functions.text import topic_terms
 from contrail.functions.timeparse import parse_created, utc_date
 from contrail.plans.ingest import checked_exports
-from contrail.sources.tables import TWEET_COLUMNS, TWEET_SCHEMA, stream_table
+from contrail.sources.tables import TWEET_COLUMNS, TWEET_SCHEMA, products, stream_table
 from contrail.streaming.sinks import batch_path, compact_log, read_batches, read_latest, run_available, write_batch
 
 EXPORT_SCHEMA = T.StructType([
@@ -41,6 +41,10 @@ ORDER_LINE_SCHEMA = T.StructType([
     T.StructField("reordered", T.IntegerType()),
 ])
 
+ORDER_FACT_SCHEMA = (
+    "order_id bigint, add_to_cart_order int, shopper_id bigint, placed_at timestamp, product_id bigint, reordered int, "
+    "product_name string, aisle string, department string")
+ORDER_FACT_COLUMNS = tuple(field.split()[0] for field in ORDER_FACT_SCHEMA.split(", "))
 CURATED_SCHEMA = "tweet_id bigint, airline string, airline_sentiment string, text string, created_utc timestamp"
 
 
@@ -232,6 +236,30 @@ def read_order_volume(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_latest(spark, _p(out_dir, "counts"), "window_start", schema)
 
 
+def order_facts_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                       max_files_per_trigger: int | None = None) -> None:
+    """Join order lines and headers, both arriving as streams, and add the catalogue's names.
+
+    Either side may come first and at any delay, so both are kept as the
+    join's state (on disk with the recommended settings). Repeats are dropped
+    by key before they meet.
+    """
+    lines = stream_table(spark, source_dir, "order_lines", ORDER_LINE_SCHEMA, max_files_per_trigger)
+    heads = stream_table(spark, source_dir, "purchases", PURCHASE_SCHEMA, max_files_per_trigger)
+    heads = heads.select("order_id", "shopper_id", "placed_at").dropDuplicates(["order_id"])
+    joined = lines.dropDuplicates(["order_id", "add_to_cart_order"]).join(heads, "order_id")
+    catalogue = products(spark, source_dir).dropDuplicates(["product_id"])
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        write_batch(df.join(catalogue, "product_id", "left").select(*ORDER_FACT_COLUMNS), _p(out_dir, "facts"), batch_id)
+
+    run_available(joined, checkpoint, batch)
+
+
+def read_order_facts(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_batches(spark, _p(out_dir, "facts"), T._parse_datatype_string(ORDER_FACT_SCHEMA)).select(*ORDER_FACT_COLUMNS)
+
+
 # --- closing hours after a fixed lateness --------------------------------------------------------
 
 def late_post_drops_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
