@@ -1,4 +1,4 @@
-"""Toxicity grades by cumulative-link ordinal regression on the words of a text.
+"""Toxicity grades by cumulative-link ordinal regression on the words of a text and their stems.
 
 The chance that a text's grade is j or more is the logistic function of the
 sum of its words' weights less the j-th threshold. All thresholds share the
@@ -17,14 +17,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
+STEM = 5
+# Severity from which a text counts as grade 1; each further grade needs one more.
+CUT = 0.4
+
+
+def features(text: str) -> set[str]:
+    """A text's words in lower case, and the first letters of the longer ones, which inflected forms share."""
+    words = set(WORD.findall(text.lower()))
+    return words | {f"{w[:STEM]}-" for w in words if len(w) > STEM}
 
 
 class OrdinalModel(NamedTuple):
-    weights: dict[str, float]  # only words whose weight is not 0
+    weights: dict[str, float]  # only features whose weight is not 0
     thresholds: list[float]
 
     def severity(self, text: str) -> float:
-        score = sum(self.weights.get(w, 0.0) for w in set(WORD.findall(text.lower())))
+        score = sum(self.weights.get(w, 0.0) for w in features(text))
         return float(_logistic(score - np.array(self.thresholds)).sum())
 
 
@@ -32,9 +41,9 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(x / 2))
 
 
-def fit(texts: list[str], grades: np.ndarray, min_texts: int = 4, penalty: float = 2e-4, rounds: int = 300,
+def fit(texts: list[str], grades: np.ndarray, min_texts: int = 4, penalty: float = 2e-4, rounds: int = 200,
         step: float = 0.3) -> OrdinalModel:
-    """Fits words found in ``min_texts`` texts or more; ``penalty`` on absolute weights leaves most of them at 0.
+    """Fits features found in ``min_texts`` texts or more; ``penalty`` on absolute weights leaves most of them at 0.
 
     Grades count from 0. Without texts, or with one grade only, every text gets the lowest grade seen.
     """
@@ -42,7 +51,7 @@ def fit(texts: list[str], grades: np.ndarray, min_texts: int = 4, penalty: float
     if not len(grades) or grades.min() == top:
         return OrdinalModel({}, [-50.0] * top or [50.0])
     ids: dict[str, int] = {}
-    words = [np.array([ids.setdefault(w, len(ids)) for w in set(WORD.findall(t.lower()))], np.int64) for t in texts]
+    words = [np.array([ids.setdefault(w, len(ids)) for w in features(t)], np.int64) for t in texts]
     cols, rows = np.concatenate(words), np.repeat(np.arange(len(words)), [len(w) for w in words])
     common = np.bincount(cols, minlength=len(ids)) >= min_texts
     at = np.cumsum(common) - 1
@@ -103,7 +112,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, most: in
 
 
 def grade(docs: DataFrame, model: OrdinalModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with severity (expected grade) and grade (severity, rounded) of each whole text.
+    """``docs`` with severity (expected grade) and grade of each whole text.
 
     Null texts count as empty. Columns of ``docs`` with the same names are replaced.
     """
@@ -113,4 +122,4 @@ def grade(docs: DataFrame, model: OrdinalModel, text_col: str = "text") -> DataF
         for texts in batches:
             yield pd.Series([model.severity(text or "") for text in texts], dtype="float64")
 
-    return docs.withColumn("severity", severities(text_col)).withColumn("grade", F.round("severity").cast("int"))
+    return docs.withColumn("severity", severities(text_col)).withColumn("grade", F.floor(F.col("severity") + (1 - CUT)).cast("int"))
