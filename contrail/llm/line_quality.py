@@ -17,7 +17,7 @@ SPACE_RUN = r"[\x20\x09-\x0D]+"
 WORD_CHAR = r"[^\x20\x09-\x0D]"
 SYMBOL = r"[#*$%&|<>]"
 # A separator that stands alone, as between the entries of a menu or a path to a page.
-SEPARATOR = r"(?:^|\s)(?:[|»›•·>/]|::|->)(?=\s|$)"
+SEPARATOR = r"[|»›•·>/](?<!\S.)(?!\S)"
 # Stock phrases of pages in English, German, French and Spanish.
 BOILERPLATE = (
     r"(?i)\b(?:all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados"
@@ -45,8 +45,8 @@ def repeated_words(words: Column, width: int = 5) -> Column:
         step = lambda at, i: F.struct((at["n"] + i + width - F.greatest(at["end"], i)).alias("n"), (i + width).alias("end"))
         return F.aggregate(starts, F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), step, lambda at: at["n"])
 
-    windows = lambda w: F.transform(
-        F.sequence(F.lit(0), F.size(w) - width), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(width)]))
+    windows = lambda w: F.slice(F.transform(
+        w, lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, width)])), F.lit(1), F.size(w) - width + 1)
     count = lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(0)
     return let(words, lambda w: F.when(F.size(w) > width, let(windows(w), count)).otherwise(0))
 
