@@ -3,7 +3,7 @@
 The package is a set of plain functions from DataFrames to DataFrames:
 
 * ``contrail.functions`` - column expressions (sentiment scores, tokenizers,
-  time parsing, hashing) that stay inside Spark's JVM code generation.
+  time parsing) that stay inside Spark's JVM code generation.
 * ``contrail.operators`` - reusable relational and ML building blocks
   (group ratings, vocabularies, baskets and rules, classification metrics,
   tuned classifiers, topic models, de-duplication).
