@@ -23,6 +23,7 @@ from contrail.llm import (
     unigram_counts,
     url_rules,
 )
+from contrail.llm.storage import hashed_sample
 from contrail.sources.tables import read_table
 
 
@@ -102,7 +103,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document. Counts and the digest cover what the exact rules find, ``spans`` all of it."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    sample = docs.filter("text <> ''").orderBy(F.xxhash64("doc_id"), "doc_id").limit(1000).select("text").toPandas()
+    sample = hashed_sample(docs.filter("text <> ''"), "doc_id", most=1000).select("text").toPandas()
     model = personal_data.fit(personal_data.labelled_examples(sample["text"].tolist()))
     found = personal_data.find_personal_data(docs, model)
     exact = F.filter("personal_data", lambda s: s["by_rule"])

@@ -48,3 +48,15 @@ def keep_winners(docs: DataFrame, judged: DataFrame, id_col: str, text_col: str)
     content = f"content of {text_col}"
     once = docs.join(repeated, same(repeated), "left_semi").withColumn(content, content_key(docs[text_col]))
     return docs.join(keys, same(keys), "left_anti").unionByName(once.dropDuplicates([id_col, content]).drop(content))
+
+
+def hashed_sample(rows: DataFrame, id_col: str, most: int) -> DataFrame:
+    """At most ``most`` rows with an id, picked by a hash of it, so reruns agree.
+
+    A cut on the hash comes first, as otherwise every task would offer ``most`` rows.
+    """
+    rows = rows.filter(F.col(id_col).isNotNull())
+    place = F.xxhash64(id_col)
+    share = min(1.0, 1.2 * most / max(1, rows.count()))
+    cut = min(2**63 - 1, int((share - 0.5) * 2**64))
+    return rows.filter(place <= cut).orderBy(place, id_col).limit(most)

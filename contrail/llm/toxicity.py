@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.llm.storage import hashed_sample
+
 WORD = re.compile(r"[^\W\d_]+")
 STEM = 5
 # Severity from which a text counts as grade 1; each further grade needs one more.
@@ -106,7 +108,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, most: in
     """
     rows = labels.filter(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
     rows = rows.groupBy(F.col(id_col).alias("labelled id")).agg(F.max(label_col).alias("label"))
-    rows = F.broadcast(rows.orderBy(F.xxhash64("labelled id"), "labelled id").limit(most))  # bounded by ``most``
+    rows = F.broadcast(hashed_sample(rows, "labelled id", most))
     found = docs.join(rows, F.col(id_col) == F.col("labelled id")).filter(F.col(text_col).isNotNull())
     return found.select(F.col("labelled id").alias("id"), F.col(text_col).alias("text"), "label").toPandas().sort_values("id", ignore_index=True)
 

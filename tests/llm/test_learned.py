@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from contrail.llm import char_tagger, personal_data, toxicity
+from contrail.llm.storage import hashed_sample
 
 PLAIN = ["the", "road", "to", "a", "village", "was", "long", "and", "we", "walked", "until", "evening", "came", "down"]
 RUDE = ["idiot", "scum", "moron", "trash", "loser"]
@@ -53,6 +54,14 @@ def test_sample_is_bounded_and_skips_odd_labels(spark):
     assert len(toxicity.labelled_sample(docs, labels, "toxic", most=10)) <= 10
 
 
+@pytest.mark.parametrize("n", [0, 5, 1000, 20_000])
+def test_hashed_sample_has_its_size(spark, n):
+    rows = spark.range(n).withColumnRenamed("id", "doc_id")
+    got = sorted(r.doc_id for r in hashed_sample(rows, "doc_id", 900).collect())
+    assert min(n, 900) * 0.97 <= len(got) <= 900
+    assert got == sorted(r.doc_id for r in hashed_sample(rows.repartition(5), "doc_id", 900).collect())
+
+
 def _brute(text):
     """The rules as plain patterns, which are slow on long runs of letters."""
     spans = []
