@@ -102,5 +102,7 @@ def judge(docs: DataFrame, text_col: str = "text", min_words: int = 10, max_repe
 def clean(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Texts that pass :func:`judge`, without their failing lines; all columns of ``docs`` and no others."""
     judged = judge(docs, text_col, prefix="quality ")
-    kept = judged.filter(F.col("`quality kept`"))
-    return kept.select(*[F.col("`quality clean_text`").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
+    # A filter would be pushed below the verdict and compute it twice; a rejected text leaves nothing to explode.
+    text = F.struct(F.col("`quality kept`").alias("kept"), F.col("`quality clean_text`").alias("text"))
+    kept = judged.withColumn("quality passed", F.explode(F.filter(F.array(text), lambda t: t["kept"])))
+    return kept.select(*[F.col("`quality passed`")["text"].alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
