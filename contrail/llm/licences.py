@@ -1,20 +1,22 @@
 """Licences of texts, recognised sentence by sentence.
 
-A text's sentences are normalised and looked up among the known sentences of licence
-texts and notices. The identifiers found, in their order, are then matched against
-rules that each name a sequence of sentences. Everything happens in the text's own row.
+The known sentences of licence texts and notices are looked for in the normalised text,
+however they are wrapped over lines or set in comments. The identifiers found, in their
+order, are then matched against rules that each name a sequence of sentences. Everything
+happens in the text's own row.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.storage import let
 
-# Notices often fill a line of their own; the sentences of a licence text run over several. Both readings are tried.
-LINE_SENTENCE_END = r"(?<=[.?])[^\p{L}\p{N}\s]*\s+|\n+"
-PARAGRAPH_SENTENCE_END = r"(?<=[.?:])[^\p{L}\p{N}\s]*\s+|\n\s*\n"
+# A known sentence starts and ends at one of these or at a line's end, and may have any of them within.
+SENTENCE_END = r"[.?!:][^\p{L}\p{N}\s]{0,3}\s"
 # Every known sentence holds one of these, so other texts need no closer look.
 SIGN = r"(?i)licen[cs]e|permi|redistribut|warrant"
 
@@ -32,7 +34,11 @@ SENTENCES = {
                         "Released under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0"),
     "apache-2-grant": ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
                        'compliance with the License.',),
-    "apache-2-copy": ("You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",),
+    # No full stop follows the address, so in rewrapped text the next sentence runs on from it.
+    "apache-2-copy": tuple(f"You may obtain a copy of the License at {scheme}://www.apache.org/licenses/LICENSE-2.0{rest}"
+                           for scheme in ("http", "https") for rest in ("", (
+                               ' Unless required by applicable law or agreed to in writing, software distributed under the License is '
+                               'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.'))),
     "gpl-3-notice": ("This work is licensed under the GNU General Public License, version 3.", "Licensed under the GNU General Public "
                      "License v3.0.", "SPDX-License-Identifier: GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0-or-later"),
     "gpl-grant": ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
@@ -73,9 +79,15 @@ RULES = (
 INCLUDES = {"BSD-3-Clause": "BSD-2-Clause"}
 
 
-def normalised(sentence: Column) -> Column:
+def normalised(sentence: str) -> str:
     """Letters and digits in lower case, with one space for anything between them."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    return re.sub(r"[\W_]+", " ", sentence.lower()).strip()
+
+
+def sentence_lines(text: Column) -> Column:
+    """The text normalised likewise, but with a line break wherever a line or a sentence may end."""
+    ended = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), SENTENCE_END, "\n")
+    return F.regexp_replace(F.regexp_replace(ended, r"[^\p{L}\p{N}\n]+", " "), r" ?\n[ \n]*", "\n")
 
 
 def find_licences(docs: DataFrame, text_col: str = "text", licences_col: str = "licences",
@@ -86,17 +98,14 @@ def find_licences(docs: DataFrame, text_col: str = "text", licences_col: str = "
     Both are empty arrays where there is none, as for null texts. Columns of
     ``docs`` with the same names are replaced.
     """
-    known = docs.sparkSession.range(1).select(*[normalised(F.lit(s)) for v in sentences.values() for s in v]).first()
-    ids = [name for name, texts in sentences.items() for _ in texts]
-    # Only a sentence that passes the hashed set lookup is looked up in the map.
-    pairs = F.create_map(*[F.lit(x) for pair in zip(known, ids) for x in pair])
-
-    def hits(end: str) -> Column:
-        parts = F.transform(F.split(F.col(text_col), end), normalised)
-        return F.transform(F.filter(parts, lambda s: s.isin(list(known))), lambda s: F.element_at(pairs, s))
+    known = {normalised(s): name for name, texts in sentences.items() for s in texts}
+    ids = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+    # The longest come first, as a line may end where a shorter sentence does.
+    any_known = "|".join(s.replace(" ", r"[ \n]") for s in sorted(known, key=len, reverse=True))
+    hits = F.transform(F.regexp_extract_all(sentence_lines(F.col(text_col)), F.lit(rf"(?<=\n)(?:{any_known})(?=\n)"), F.lit(0)),
+                       lambda s: F.element_at(ids, F.translate(s, "\n", " ")))
 
-    def verdict(both: Column) -> Column:
-        found = F.when(F.size(both["run"]) > F.size(both["line"]), both["run"]).otherwise(both["line"])
+    def verdict(found: Column) -> Column:
         line = F.concat(F.lit(" "), F.array_join(found, " "), F.lit(" "))
         names = [F.when(line.rlike(r"(?s) " + r" (?:.* )?".join(sequence) + " "), F.lit(name)) for name, sequence in rules]
         stated = F.array_distinct(F.array_compact(F.array(*names)))
@@ -105,8 +114,7 @@ def find_licences(docs: DataFrame, text_col: str = "text", licences_col: str = "
         return F.struct(found.alias("ids"), stated.alias("names"))
 
     whole = f"licences in {text_col}"
-    both = F.struct(hits(LINE_SENTENCE_END).alias("line"), hits(PARAGRAPH_SENTENCE_END).alias("run"))
     none = F.array().cast("array<string>")
-    scanned = docs.withColumn(whole, F.when(F.col(text_col).rlike(SIGN), let(both, verdict)).otherwise(
+    scanned = docs.withColumn(whole, F.when(F.col(text_col).rlike(SIGN), let(hits, verdict)).otherwise(
         F.struct(none.alias("ids"), none.alias("names"))))
     return scanned.withColumns({licences_col: F.col(f"`{whole}`")["names"], sentences_col: F.col(f"`{whole}`")["ids"]}).drop(whole)

@@ -60,3 +60,39 @@ def test_licences(spark):
     got = licences.find_licences(spark.createDataFrame(rows, "text string, licences string")).collect()
     assert {r.text: sorted(r.licences) for r in got} == texts | {None: []}
     assert licences.find_licences(spark.createDataFrame(rows, "text string, x string").limit(0)).count() == 0
+
+
+APACHE_HEADER = """\
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+"""
+GPL_3_NOTICE = """\
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+"""
+
+
+def _found(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    return [sorted(r.licences) for r in licences.find_licences(rows).orderBy("doc_id").collect()]
+
+
+def test_wrapped_headers_plain_and_in_comments(spark):
+    for header, name in ((APACHE_HEADER, "Apache-2.0"), (GPL_3_NOTICE, "GPL-3.0")):
+        in_comments = [textwrap.indent(header, mark, lambda line: True) for mark in ("# ", " * ", "// ")]
+        texts = [header, *in_comments, f"/*\n{in_comments[1]} */\nint main() {{}}", header.replace("\n", "\r\n"), textwrap.fill(header, 50)]
+        assert _found(spark, texts) == [[name]] * len(texts)
