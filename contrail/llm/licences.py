@@ -75,8 +75,8 @@ RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
 )
-# Licences whose sentences include all of another's.
-INCLUDES = {"BSD-3-Clause": "BSD-2-Clause"}
+# Licences that are another one if this sentence follows before their first sentence comes again.
+UNLESS_FOLLOWED = {"BSD-2-Clause": "bsd-names"}
 
 
 def normalised(sentence: str) -> str:
@@ -90,6 +90,13 @@ def sentence_lines(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(ended, r"[^\p{L}\p{N}\n]+", " "), r" ?\n[ \n]*", "\n")
 
 
+def _holds(line: Column, name: str, sequence: tuple[str, ...]) -> Column:
+    """Whether identifiers, each followed by a space, have the sequence within one copy of the licence."""
+    copies = F.split(line, f"(?<= )(?={sequence[0]} )")
+    other = UNLESS_FOLLOWED.get(name)
+    return F.exists(copies, lambda c: c.rlike("^" + " (?:.* )?".join(sequence) + " ") & (~c.contains(f" {other} ") if other else F.lit(True)))
+
+
 def find_licences(docs: DataFrame, text_col: str = "text", licences_col: str = "licences",
                   sentences_col: str = "licence_sentences", sentences: dict[str, tuple[str, ...]] = SENTENCES,
                   rules: tuple[tuple[str, tuple[str, ...]], ...] = RULES) -> DataFrame:
@@ -107,10 +114,8 @@ def find_licences(docs: DataFrame, text_col: str = "text", licences_col: str = "
 
     def verdict(found: Column) -> Column:
         line = F.concat(F.lit(" "), F.array_join(found, " "), F.lit(" "))
-        names = [F.when(line.rlike(r"(?s) " + r" (?:.* )?".join(sequence) + " "), F.lit(name)) for name, sequence in rules]
-        stated = F.array_distinct(F.array_compact(F.array(*names)))
-        for larger, smaller in INCLUDES.items():
-            stated = let(stated, lambda s: F.when(F.array_contains(s, larger), F.array_remove(s, smaller)).otherwise(s))
+        stated = F.array_distinct(F.array_compact(F.array(*[
+            F.when(_holds(line, name, sequence), F.lit(name)) for name, sequence in rules])))
         return F.struct(found.alias("ids"), stated.alias("names"))
 
     whole = f"licences in {text_col}"

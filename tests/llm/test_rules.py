@@ -96,3 +96,17 @@ def test_wrapped_headers_plain_and_in_comments(spark):
         in_comments = [textwrap.indent(header, mark, lambda line: True) for mark in ("# ", " * ", "// ")]
         texts = [header, *in_comments, f"/*\n{in_comments[1]} */\nint main() {{}}", header.replace("\n", "\r\n"), textwrap.fill(header, 50)]
         assert _found(spark, texts) == [[name]] * len(texts)
+
+
+def test_all_licences_of_a_text_are_found(spark):
+    mit = textwrap.fill(" ".join(licences.SENTENCES["mit-grant"] + licences.SENTENCES["mit-condition"]), 72)
+    bsd = [licences.SENTENCES[k][0] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]
+    two, three = "\n".join(bsd[:3]), "\n".join(bsd)
+    texts = {
+        f"SPDX-License-Identifier: Apache-2.0\n\n{mit}": ["Apache-2.0", "MIT"],
+        f"SPDX-License-Identifier: Apache-2.0\nLicensed under CC BY 4.0.\n\n{mit}": ["Apache-2.0", "CC-BY-4.0", "MIT"],
+        f"{two}\n\n{three}": ["BSD-2-Clause", "BSD-3-Clause"], f"{three}\n\n{two}": ["BSD-2-Clause", "BSD-3-Clause"],
+        f"{three}\n\n{three}": ["BSD-3-Clause"], f"{two}\n\n{mit}\n\n{two}": ["BSD-2-Clause", "MIT"],
+        f"{two}\n" * 3000: ["BSD-2-Clause"],
+    }
+    assert _found(spark, texts) == list(texts.values())
