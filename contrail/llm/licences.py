@@ -8,73 +8,23 @@ happens in the text's own row.
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.llm.licence_texts import RULES, SENTENCES
 from contrail.llm.storage import let
 
 # A known sentence starts and ends at one of these or at a line's end, and may have any of them within.
 SENTENCE_END = r"[.?!:][^\p{L}\p{N}\s]{0,3}\s"
 # Every known sentence holds one of these, so other texts need no closer look.
-SIGN = r"(?i)licen[cs]e|permi|redistribut|warrant"
-
-# Known sentences of public licences and of the notices that refer to them.
-SENTENCES = {
-    "mit-notice": ("Released under the MIT License.", "Licensed under the MIT License.", "This project is licensed under the MIT License.",
-                   "This software is released under the MIT License.", "SPDX-License-Identifier: MIT"),
-    "mit-grant": ('Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated '
-                  'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
-                  'the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and '
-                  'to permit persons to whom the Software is furnished to do so, subject to the following conditions:',),
-    "mit-condition": ("The above copyright notice and this permission notice shall be included in all copies or substantial "
-                      "portions of the Software.",),
-    "apache-2-notice": ("Licensed under the Apache License, Version 2.0.", "This project is licensed under the Apache License 2.0.",
-                        "Released under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0"),
-    "apache-2-grant": ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-                       'compliance with the License.',),
-    # No full stop follows the address, so in rewrapped text the next sentence runs on from it.
-    "apache-2-copy": tuple(f"You may obtain a copy of the License at {scheme}://www.apache.org/licenses/LICENSE-2.0{rest}"
-                           for scheme in ("http", "https") for rest in ("", (
-                               ' Unless required by applicable law or agreed to in writing, software distributed under the License is '
-                               'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.'))),
-    "gpl-3-notice": ("This work is licensed under the GNU General Public License, version 3.", "Licensed under the GNU General Public "
-                     "License v3.0.", "SPDX-License-Identifier: GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0-or-later"),
-    "gpl-grant": ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-                  "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-                  "later version.",),
-    "gpl-warranty": ("This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
-                     "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",),
-    "cc-by-nc-4-notice": ("Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0.", "This work is licensed under a "
-                          "Creative Commons Attribution-NonCommercial 4.0 International License."),
-    "cc-by-4-notice": ("Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0.", "This work is licensed under a Creative "
-                       "Commons Attribution 4.0 International License."),
-    "cc-by-sa-4-notice": ("Licensed under CC BY-SA 4.0.", "This work is licensed under CC BY-SA 4.0.", "This work is licensed under a "
-                          "Creative Commons Attribution-ShareAlike 4.0 International License."),
-    "bsd-grant": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-                  "following conditions are met:",),
-    "bsd-source": ("Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
-                   "disclaimer.",),
-    "bsd-binary": ("Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
-                   "following disclaimer in the documentation and/or other materials provided with the distribution.",),
-    "bsd-names": ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
-                  "products derived from this software without specific prior written permission.",),
-}
-# Licences by the sentences that must follow each other, whatever known sentences stand between them.
-RULES = (
-    ("MIT", ("mit-notice",)),
-    ("MIT", ("mit-grant", "mit-condition")),
-    ("Apache-2.0", ("apache-2-notice",)),
-    ("Apache-2.0", ("apache-2-grant", "apache-2-copy")),
-    ("GPL-3.0", ("gpl-3-notice",)),
-    ("GPL-3.0", ("gpl-grant", "gpl-warranty")),
-    ("CC-BY-NC-4.0", ("cc-by-nc-4-notice",)),
-    ("CC-BY-4.0", ("cc-by-4-notice",)),
-    ("CC-BY-SA-4.0", ("cc-by-sa-4-notice",)),
-    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
-    ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
-)
+SIGN = r"(?i)licen[cs]e|permi|redistribut|warrant|public domain|(?:released|distributed)\W+under"
+# An SPDX line may join several licences; each then counts as a line of its own.
+SPDX = "\nspdx license identifier\n"
+SPDX_JOINT = rf" (?:or|and|with) (?<={SPDX}[a-z0-9 ]{{0,200}})"
+
 # Licences that are another one if this sentence follows before their first sentence comes again.
 UNLESS_FOLLOWED = {"BSD-2-Clause": "bsd-names"}
 
@@ -87,7 +37,8 @@ def normalised(sentence: str) -> str:
 def sentence_lines(text: Column) -> Column:
     """The text normalised likewise, but with a line break wherever a line or a sentence may end."""
     ended = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), SENTENCE_END, "\n")
-    return F.regexp_replace(F.regexp_replace(ended, r"[^\p{L}\p{N}\n]+", " "), r" ?\n[ \n]*", "\n")
+    lines = F.regexp_replace(F.regexp_replace(ended, r"[^\p{L}\p{N}\n]+", " "), r" ?\n[ \n]*", "\n")
+    return F.regexp_replace(lines, SPDX_JOINT, SPDX)
 
 
 def _holds(line: Column, name: str, sequence: tuple[str, ...]) -> Column:
@@ -106,7 +57,7 @@ def find_licences(docs: DataFrame, text_col: str = "text", licences_col: str = "
     ``docs`` with the same names are replaced.
     """
     known = {normalised(s): name for name, texts in sentences.items() for s in texts}
-    ids = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+    ids = F.from_json(F.lit(json.dumps(known)), "map<string, string>")
     # The longest come first, as a line may end where a shorter sentence does.
     any_known = "|".join(s.replace(" ", r"[ \n]") for s in sorted(known, key=len, reverse=True))
     hits = F.transform(F.regexp_extract_all(sentence_lines(F.col(text_col)), F.lit(rf"(?<=\n)(?:{any_known})(?=\n)"), F.lit(0)),
@@ -115,7 +66,7 @@ def find_licences(docs: DataFrame, text_col: str = "text", licences_col: str = "
     def verdict(found: Column) -> Column:
         line = F.concat(F.lit(" "), F.array_join(found, " "), F.lit(" "))
         stated = F.array_distinct(F.array_compact(F.array(*[
-            F.when(_holds(line, name, sequence), F.lit(name)) for name, sequence in rules])))
+            F.when(_holds(line, name, sequence) if sequence[1:] else F.array_contains(found, sequence[0]), F.lit(name)) for name, sequence in rules])))
         return F.struct(found.alias("ids"), stated.alias("names"))
 
     whole = f"licences in {text_col}"

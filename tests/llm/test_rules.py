@@ -110,3 +110,18 @@ def test_all_licences_of_a_text_are_found(spark):
         f"{two}\n" * 3000: ["BSD-2-Clause"],
     }
     assert _found(spark, texts) == list(texts.values())
+
+
+def test_other_common_licences(spark):
+    gpl_2 = GPL_3_NOTICE.replace("software:", "software;").replace("Foundation, either version 3", "Foundation; either version 2")
+    texts = {
+        gpl_2: ["GPL-2.0"], gpl_2.replace("General", "Lesser General", 1).replace("program", "library").replace("version 2", "version 2.1"): ["LGPL-2.1"],
+        GPL_3_NOTICE.replace("General", "Affero General", 1): ["AGPL-3.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed": ["MPL-2.0"],
+        textwrap.fill(licences.SENTENCES["isc-grant"][0], 72): ["ISC"], "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Released under CC0 1.0.": ["CC0-1.0"], "This work is licensed under a Creative Commons Attribution 3.0 Unported License.": ["CC-BY-3.0"],
+        "# SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note": ["GPL-2.0"],
+        "// SPDX-License-Identifier: (MIT OR Apache-2.0) AND LGPL-2.1-or-later": ["Apache-2.0", "LGPL-2.1", "MIT"],
+        "Licensed under the GNU General Public License v2.0 or later.": ["GPL-2.0"],
+    }
+    assert _found(spark, texts) == list(texts.values())
