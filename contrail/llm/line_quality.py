@@ -1,7 +1,7 @@
 """Quality rules for texts, line by line first.
 
-Every line is judged by itself: lines that are mostly marks, menus, or stock
-phrases of web pages are removed. A text that loses too much of itself this way
+Every line is judged by itself: lines of jumbled marks, menus, and stock phrases
+of web pages are removed. Dialogue, lists, tables and source code stay. A text that loses too much of itself this way
 is rejected, as is one that is very short or repeats itself. All of it is
 computed from a text's own row.
 """
@@ -16,8 +16,17 @@ from contrail.llm.storage import let
 SPACE_RUN = r"[\x20\x09-\x0D]+"
 WORD_CHAR = r"[^\x20\x09-\x0D]"
 SYMBOL = r"[#*$%&|<>]"
-# A separator that stands alone, as between the entries of a menu or a path to a page.
-SEPARATOR = r"[|»›•·>/](?<!\S.)(?!\S)"
+# Marks that prose and code seldom mix; brackets and quotes tell code from a jumble of them.
+LOUD_MARKS = "!#$%&*?@^~"
+QUOTE_OR_BRACKET = r"""["'`(){}\[\]]"""
+# A word with marks heaped on its end.
+MARKED_WORD = r"[\p{L}\p{N}][,.;:]?(?:[!?]{2,}|([#$%&*^~@])\1{2,})(?!\S)"
+# A separator between two entries of a menu or of a path to a page.
+SEPARATOR = r"(?<=\S )[|»›•·>/](?= \S)"
+# Code, comments, quotations and table rows use the same signs, and so do shell pipes, which start in lower case but are short.
+NO_MENU = r"""[=(){}\[\]_"`\\;]|^\s*(?:[|>#]|//)"""
+PIPE = r"^\s*\p{Ll}[^»›•·]*$"
+PIPE_SEPARATORS = 4
 # Stock phrases of pages in English, German, French and Spanish.
 BOILERPLATE = (
     r"(?i)\b(?:all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados"
@@ -53,11 +62,14 @@ def repeated_words(words: Column, width: int = 5) -> Column:
 
 def line_fails(line: Column) -> Column:
     """Whether a line breaks the punctuation, the navigation or the boilerplate rule."""
-    marks = F.regexp_count(line, F.lit(r"\p{Punct}"))
-    words = F.regexp_count(line, F.lit(rf"{WORD_CHAR}+"))
-    punctuation = marks > 2 + F.length(line) / 8
-    navigation = F.regexp_count(line, F.lit(SEPARATOR)) * 5 >= F.greatest(words, F.lit(1))
-    return punctuation | navigation | ((words <= BOILERPLATE_WORDS) & line.rlike(BOILERPLATE))
+    count = lambda pattern: F.regexp_count(line, F.lit(pattern))
+    words = count(rf"{WORD_CHAR}+")
+    kinds = sum((F.contains(line, F.lit(mark)).cast("int") for mark in LOUD_MARKS), F.lit(0))
+    jumble = (kinds >= 3) & (2 * count(r"\p{Punct}") > count(WORD_CHAR)) & ~line.rlike(QUOTE_OR_BRACKET)
+    marked = line.rlike(MARKED_WORD) & let(count(MARKED_WORD), lambda n: (n >= 3) & (3 * n >= words))
+    navigation = line.rlike(SEPARATOR) & let(
+        count(SEPARATOR), lambda n: (n >= 2) & (5 * n >= words) & ((n > PIPE_SEPARATORS) | ~line.rlike(PIPE))) & ~line.rlike(NO_MENU)
+    return jumble | marked | navigation | ((words <= BOILERPLATE_WORDS) & line.rlike(BOILERPLATE))
 
 
 def judge(docs: DataFrame, text_col: str = "text", min_words: int = 10, max_repeated_percent: int = 20,

@@ -1,8 +1,10 @@
 """Line-based quality rules and source mixing, on rows made up for the test."""
 
 import collections
+import inspect
 import random
 import re
+import textwrap
 
 import pytest
 
@@ -37,6 +39,9 @@ PROSE = "The ferry left the harbour late, and nobody on board seemed to mind the
     (PROSE, False), ("Yes.", False), ("Chapter 3", False), ("Call +1 (555) 010-0000 before noon.", False), ("", False),
     ("He wrote that the privacy policy of the library had been discussed at length, and that in the end nobody in the room had read it before voting on it.", False),
     ("Home | News | Sports | Contact", True), ("Start » Garden » Tools", True), ("*** !!! ### $$$ !!!", True),
+    ('"Yes," he said.', False), ("'No?!' - 'No!'", False), ("• Fresh bread", False), ("> quoted", False), ("- milk, 2 %", False), ("| Name | Age | City |", False),
+    ("return f(x[i]);", False), ("});", False), ("if a > b:", False), ("return a | b | c", False), ("cat log | sort | uniq -c", False), ("=====", False),
+    ("Buy!! this!! now!! or!! never!!", True), ("The%%% road### to&&& a village$$$", True), ("Start • Garden • Tools", True), ("home | news | sports | garden | tools | contact", True),
     ("All rights reserved.", True), ("Please enable JavaScript to continue.", True), ("We use cookies.", True),
 ])
 def test_lines(spark, line, fails):
@@ -112,3 +117,9 @@ def test_mixed_documents_come_as_often_as_planned(spark):
         want[r.id, texts[r.id, r.size][0]] += r.copies
     assert got == +want
     assert source_mix.mix(docs.limit(0)).count() == 0
+
+
+def test_source_code_stays_whole(spark):
+    code = inspect.getsource(textwrap)
+    kept = line_quality.clean(spark.createDataFrame([(1, code)], "doc_id long, text string")).first()
+    assert kept.text == code
