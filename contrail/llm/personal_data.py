@@ -33,10 +33,10 @@ RULES = {
 
 WINDOW, STRIDE = 128, 64
 WINDOWS_AT_ONCE = 1024
-# Every span that the tagger knows holds a digit, an at sign or a spelled-out dot; windows far from any are skipped.
-SIGN = re.compile(r"[0-9@]|\bdot\b|\bDOT\b")
-SPELLED_EMAIL = re.compile(
-    r"(?i)[\w.%+-]+ ?(?:@|[\[({]at[\])}]| at ) ?[\w-]+(?: ?(?:\.|[\[({]dot[\])}]| dot ) ?[\w-]+)+")
+SPELLED_AT, SPELLED_DOT = r"(?:@|[\[({]at[\])}]| at )", r"(?:\.|[\[({]dot[\])}]| dot )"
+SPELLED_EMAIL = re.compile(rf"(?i)[\w.%+-]+ ?{SPELLED_AT} ?[\w-]+(?: ?{SPELLED_DOT} ?[\w-]+)+")
+# Every span that can pass its kind's check holds a digit or an address's at and dot; windows far from any are skipped.
+SIGN = re.compile(rf"(?i)[0-9@]|{SPELLED_AT}(?= ?[\w-]+ ?{SPELLED_DOT} ?[\w-])")
 
 Span = tuple[str, int, int]
 

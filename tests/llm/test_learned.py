@@ -101,6 +101,21 @@ def test_tagger_finds_unusual_spellings_in_held_out_texts(tagger):
     assert found > 0.7 * wanted and wrong < 0.05 * wanted
 
 
+def test_every_made_up_item_has_a_sign():
+    made = random.Random(6)
+    for kind in personal_data.KINDS * 500:
+        item = personal_data._made_up(kind, made)
+        assert all(personal_data.SIGN.search(x) for x in (item, item.upper(), item.title())), item
+
+
+def test_tagger_reads_spelled_addresses_far_from_digits(tagger):
+    addresses = ["jane(at)example.com", "jane [at] example.com", "jane (at) mail (Dot) com"]
+    texts = [f"{'walked until evening ' * 20}{a} {'and the road was long ' * 20}" for a in addresses]
+    assert all(personal_data._windows(t) for t in texts)
+    found = [[t[a:b] for _, a, b in spans] for t, spans in zip(texts, personal_data.tagged_spans(texts, tagger[1]))]
+    assert found[:2] == [[a] for a in addresses[:2]]
+
+
 def test_personal_data_table(spark, tagger):
     text = "Write to jo.b@mail.example.com or call +1 (555) 010-0199; 10.0.0.7 is down."
     far = "walked " * 20_000 + text
