@@ -100,10 +100,13 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graded.select("doc_id", "severity", "grade", (F.col("grade") >= 1).alias("toxic"))
 
 
-def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Personal data in every document. Counts and the digest cover what the exact rules find, ``spans`` all of it."""
+def document_personal_data(spark: SparkSession, tables_dir: str, training_texts: int = 1000) -> DataFrame:
+    """Personal data in every document. Counts and the digest cover what the exact rules find, ``spans`` all of it.
+
+    The tagger is trained on pieces of at most ``training_texts`` documents; all documents are searched.
+    """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    sample = hashed_sample(docs.filter("text <> ''"), "doc_id", most=1000).select("text").toPandas()
+    sample = hashed_sample(docs.filter("text <> ''"), "doc_id", most=training_texts).select("text").toPandas()
     model = personal_data.fit(personal_data.labelled_examples(sample["text"].tolist()))
     found = personal_data.find_personal_data(docs, model)
     exact = F.filter("personal_data", lambda s: s["by_rule"])
