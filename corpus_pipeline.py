@@ -38,9 +38,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id, lang, source, n_tokens and token_ids (little-endian unsigned 32-bit integers) of the mix, in its order."""
-    coded = byte_bpe.encode(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    return coded.select("doc_id", "lang", "source", byte_bpe.token_count(F.col("token_ids")).alias("n_tokens"), "token_ids")
+    """doc_id, lang, source, n_tokens and token_ids (little-endian unsigned 32-bit integers) of the mix, in its order.
+
+    The ids are decoded again, and the run fails if a text does not come back byte for byte.
+    """
+    coded = byte_bpe.encode(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"), decoded_col="decoded")
+    return checked_ids(coded).select("doc_id", "lang", "source", byte_bpe.token_count(F.col("token_ids")).alias("n_tokens"), "token_ids")
+
+
+def checked_ids(coded: DataFrame) -> DataFrame:
+    """``coded`` as it is; reading ``token_ids`` fails where ``decoded`` differs from the text's bytes."""
+    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    lost = F.raise_error(F.concat(F.lit("token ids do not decode to the text of document "), F.coalesce(F.col("doc_id").cast("string"), F.lit("null"))))
+    return coded.withColumn("token_ids", F.when(same, F.col("token_ids")).otherwise(lost.cast("binary")))
 
 
 STAGES = [

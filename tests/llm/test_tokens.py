@@ -6,8 +6,10 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
+import corpus_pipeline
 from contrail.llm import byte_bpe, unigram_counts
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
@@ -42,6 +44,13 @@ def test_encoded_table(spark):
     assert byte_bpe.encode(docs.limit(0), RANKS.read_bytes()).count() == 0
 
 
+def test_pipeline_fails_where_ids_do_not_decode_to_the_text(spark):
+    coded = spark.createDataFrame([(1, "Water", b"Water", b"1234"), (2, None, b"", b"")], "doc_id long, text string, decoded binary, token_ids binary")
+    assert [bytes(r.token_ids) for r in corpus_pipeline.checked_ids(coded).orderBy("doc_id").collect()] == [b"1234", b""]
+    with pytest.raises(Exception, match="do not decode to the text of document 1"):
+        corpus_pipeline.checked_ids(coded.filter("doc_id = 1").withColumn("decoded", F.lit(b"Wine"))).collect()
+
+
 def test_counts_equal_the_tokenizers_own():
     pieces = unigram_counts.read_pieces(PIECES.read_bytes())
     in_bytes = [(f"<0x{b:02X}>", 0.0) for b in range(256)]
