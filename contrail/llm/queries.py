@@ -16,6 +16,7 @@ from contrail.llm import (
     exact_copies,
     licences,
     line_quality,
+    ngram_join,
     personal_data,
     simhash,
     source_mix,
@@ -45,6 +46,12 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word n-grams are at least 85 % the same."""
+    found = ngram_join.similar_groups(read_table(spark, tables_dir, "documents"), ngram_words=4, percent=85)
+    return found.select("doc_id", F.col("n_ngrams").alias("n_shingles"), "component_id")
+
+
 def line_quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of every document's text and whether the quality rules keep it."""
     judged = line_quality.judge(read_table(spark, tables_dir, "documents"))
