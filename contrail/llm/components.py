@@ -15,7 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours, then its smaller ones, to the smallest node it knows. Each
     step is a minimum per node (partially aggregated) and a join, the table
     never grows beyond the links, and the number of rounds grows with the logarithm of the
-    longest chain. No links give an empty result.
+    longest chain. The minima are written before they are joined, so the join can split a node
+    with very many links. No links give an empty result.
     """
     links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct(), "links")
     before = None
@@ -26,8 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                 links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
         before = state
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        least = stored(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least")
         large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        least = stored(large.groupBy("a").agg(F.min("b").alias("m")), "least")
         small = large.join(least, "a").filter("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = stored(small.unionByName(least.select("a", F.col("m").alias("b"))).distinct(), "links")
