@@ -1,9 +1,9 @@
 """Groups of texts whose word n-gram sets are similar (Jaccard), by a prefix-tree join.
 
 Candidates: hashes order a text's n-grams, and ranges of hashes cut the
-set into segments. Two similar sets differ in so few n-grams that some
-segment is the same in both. Texts that share one of their first segments,
-directly or over others, meet in one join.
+set into segments. Two similar sets differ in so few n-grams that many
+segments are the same in both. Texts of whose segments enough are found in others
+and that share some, directly or over others, meet in one join.
 
 Join: the sets are put into a tree, rarest n-grams first. Going down the tree,
 the overlap with every other set is counted once for all sets below a node, and
@@ -13,13 +13,14 @@ Equal sets are joined once, under the smallest document id.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.components import connected_components
@@ -27,12 +28,14 @@ from contrail.llm.storage import stored
 
 # Segment tables are per size band, as only sets of like size can be similar.
 BAND_GROWTH = 1.6
-SEGMENT_NGRAMS = 3
-# Below this size each n-gram is a segment of its own, which always gives enough of them.
-SMALL_SET = 64
+# (largest set, n-grams in a segment): so few that the segments of a set outnumber the differences it may have.
+SEGMENT_NGRAMS = ((16, 1), (128, 2), (math.inf, 4))
 # Most n-grams and sets that one side of a join holds; larger groups are joined in pairs of parts.
 PART_NGRAMS, PART_SETS = 1 << 22, 1 << 14
 KNOWN_WORDS = 1 << 20
+KNOWN_SETS = 1 << 18
+# 2,048 bitmaps of 4 KB, the size that Spark's bitmap functions use.
+BITMAPS, BITS = 2048, 32768
 
 
 class WordHashes(dict):
@@ -75,29 +78,27 @@ def least_overlap(sizes, percent: int):
     return -(-percent * sizes // (100 + percent))
 
 
-def segments(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of segments, of which any similar but different set has at least one too.
+def segments(grams: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Hashes of a set's segments, and how many of them any similar but different set has at least too.
 
-    A difference changes one segment at most. With the table's segments in one
-    order, the first ones, one more than there may be differences, have a
-    common member. Sets that may have partners in the next size band give
-    segments for that one too.
+    A difference changes one segment at most. Sets that may have partners in
+    the next size band give segments for that one as well.
     """
-    n, found = grams.size, []
+    n, found, shared = grams.size, [], []
     largest = 100 * n // percent
     if largest == n:  # only an equal set is similar
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), 0
     band = lambda size: int(np.log(size) / np.log(BAND_GROWTH))
     for b in {band(n), band(largest)}:
         end = int(BAND_GROWTH ** (b + 1)) + 1
+        table = np.uint64(end // next(ngrams for most, ngrams in SEGMENT_NGRAMS if end <= most))
         cells = _mixed(grams, b + 1)
-        if end > SMALL_SET:
-            table = np.uint64(end // SEGMENT_NGRAMS)
+        if table < end:
             at = ((grams >> np.uint64(32)) * table) >> np.uint64(32)
             cells = _mixed(np.add.reduceat(cells, np.flatnonzero(np.r_[True, at[1:] != at[:-1]])))
-        most = most_differences(n, min(largest, end), percent) + 1
-        found.append(cells if cells.size <= most else np.partition(cells, most - 1)[:most])
-    return np.concatenate(found)
+        found.append(cells)
+        shared.append(max(1, cells.size - most_differences(n, min(largest, end), percent)))
+    return np.concatenate(found), min(shared)
 
 
 class PrefixTreeJoin:
@@ -193,11 +194,25 @@ class PrefixTreeJoin:
 
 
 def _candidate_groups(sets: DataFrame) -> DataFrame:
-    """(node, root) of documents that share segments, directly or over others. ``sets`` has ``id`` and ``segments``."""
-    rows = sets.select("id", F.explode("segments").alias("segment"))
-    firsts = rows.groupBy("segment").agg(F.min("id").alias("b"), F.max("id").alias("other")).filter("b < other")
-    links = rows.join(stored(firsts.drop("other"), "shared-segments"), "segment")
-    return connected_components(links.select(F.col("id").alias("a"), "b"))
+    """(node, root) of documents of whose segments enough are shared, and that share some directly or over others."""
+    rows = sets.select("id", "need", F.explode("segments").alias("segment"))
+    same = Window.partitionBy("segment")
+    rows = rows.select("id", "need", F.min("id").over(same).alias("first"), F.max("id").over(same).alias("last")).filter("first < last")
+    able = rows.groupBy("id", "need").agg(F.count("*").alias("shared"), F.collect_set("first").alias("firsts")).filter("shared >= need")
+    return connected_components(able.select(F.col("id").alias("a"), F.explode("firsts").alias("b")))
+
+
+def _possible(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` without most of those whose id is not in ``ids``, so that few texts are shuffled.
+
+    ``ids`` passes as bitmaps of 8 MB at most. With very many ids they let all rows through.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(BITMAPS * BITS))
+    bitmaps = ids.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / BITS).alias("bitmap")).agg(
+        F.bitmap_construct_agg(F.col("slot") % BITS).alias("bits"))
+    byte = F.conv(F.hex(F.substring(F.col("bits"), (F.floor(slot % BITS / 8) + 1).cast("int"), F.lit(1))), 16, 10)
+    marked = docs.join(F.broadcast(bitmaps), F.floor(slot / BITS) == F.col("bitmap"))
+    return marked.filter(F.getbit(byte.cast("int"), (slot % 8).cast("int")) == 1).select(docs.columns)
 
 
 def _joined(ngram_words: int, percent: int):
@@ -235,33 +250,44 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     kind = docs.schema[id_col].dataType.simpleString()
 
     def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordHashes()
+        words, seen = WordHashes(), set()
         for batch in batches:
-            sets = [ngram_hashes(t.as_py(), ngram_words, words) for t in batch["text"]]
-            cut = [segments(s, percent) for s in sets]
-            names = np.frombuffer(b"".join(xxhash.xxh3_128_digest(s) for s in sets), np.int64).reshape(-1, 2)
-            ends = np.r_[0, np.cumsum([c.size for c in cut])].astype(np.int32)
-            values = pa.array(np.concatenate(cut).view(np.int64)) if cut else pa.array([], pa.int64())
+            sizes, names, needs, cut = [], [], [], []
+            for i, text in zip(batch["id"], batch["text"]):
+                grams = ngram_hashes(text.as_py(), ngram_words, words)
+                sizes.append(grams.size)
+                names.append(xxhash.xxh3_128_digest(grams))
+                new = i.is_valid and names[-1] not in seen  # of equal sets, the first in a task speaks for all
+                found, need = segments(grams if new else grams[:0], percent)
+                cut.append(found)
+                needs.append(need)
+                if len(seen) >= KNOWN_SETS:
+                    seen.clear()
+                seen.add(names[-1])
+            name = np.frombuffer(b"".join(names), np.int64).reshape(-1, 2)
+            ends = pa.array(np.r_[0, np.cumsum([c.size for c in cut])].astype(np.int32))
+            values = pa.array(np.concatenate([*cut, np.empty(0, np.uint64)]).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array([s.size for s in sets], pa.int64()), pa.array(names[:, 0]), pa.array(names[:, 1]),
-                 pa.ListArray.from_arrays(pa.array(ends), values)], ["id", "n_ngrams", "set_a", "set_b", "segments"])
+                [batch["id"], pa.array(sizes, pa.int64()), pa.array(name[:, 0]), pa.array(name[:, 1]), pa.array(needs, pa.int32()),
+                 pa.ListArray.from_arrays(ends, values)], ["id", "n_ngrams", "set_a", "set_b", "need", "segments"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = stored(texts.mapInArrow(summaries, f"id {kind}, n_ngrams long, set_a long, set_b long, segments array<long>"), "ngram-sets")
+    rows = stored(texts.mapInArrow(summaries, f"id {kind}, n_ngrams long, set_a long, set_b long, need int, segments array<long>"), "ngram-sets")
     name = ["set_a", "set_b"]
-    linked = rows.filter("n_ngrams > 0 AND id IS NOT NULL")
-    firsts = stored(linked.groupBy(*name).agg(F.min("id").alias("first_id")), "distinct-sets")
-    copies = linked.select("id", *name).join(firsts, name).filter("id <> first_id").select("id", *name)
-    alone = linked.filter(F.size("segments") > 0).join(stored(copies, "set-copies"), ["id", *name], "left_anti")
-    groups = stored(_candidate_groups(alone).join(alone.select("id", "n_ngrams"), F.col("node") == F.col("id")), "join-groups")
+    firsts = stored(rows.filter("n_ngrams > 0 AND id IS NOT NULL").groupBy(*name).agg(
+        F.min("id").alias("first_id"), F.first("n_ngrams").alias("n_ngrams")), "distinct-sets")
+    groups = _candidate_groups(rows).join(rows.select("id", *name), F.col("node") == F.col("id")).select("root", *name).distinct()
+    groups = stored(groups.join(firsts, name).select(F.col("first_id").alias("id"), "n_ngrams", "root"), "join-groups")
 
-    parts = groups.groupBy("root").agg(F.ceil(F.sum("n_ngrams") / PART_NGRAMS + F.count("*") / PART_SETS).alias("parts"))
+    parts = groups.groupBy("root").agg(F.count("*").alias("sets"), F.sum("n_ngrams").alias("ngrams")).filter("sets > 1").select(
+        "root", F.ceil(F.col("ngrams") / PART_NGRAMS + F.col("sets") / PART_SETS).alias("parts"))
     # Every pair of parts of a group meets in one task.
-    placed = groups.join(stored(parts, "join-parts"), "root").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+    placed = groups.join(stored(parts, "join-parts"), "root")
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
     placed = placed.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    placed = placed.select("root", F.least("part", "with").alias("one"), F.greatest("part", "with").alias("other"), "id")
+    placed = stored(placed.select("root", F.least("part", "with").alias("one"), F.greatest("part", "with").alias("other"), "id"), "join-places")
     met = ["root", "one", "other"]
-    joined = texts.join(placed, "id").select(*met, "id", "text").repartition(*met).sortWithinPartitions(*met)
+    joined = _possible(texts, placed).join(placed, "id").select(*met, "id", "text").repartition(*met).sortWithinPartitions(*met)
     roots = connected_components(joined.mapInPandas(_joined(ngram_words, percent), f"a {kind}, b {kind}"))
     components = stored(firsts.join(roots, F.col("first_id") == F.col("node"), "left").select(
         *name, F.coalesce("root", "first_id").alias("component")), "ngram-components")
