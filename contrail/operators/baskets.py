@@ -164,3 +164,24 @@ def report_lines(top_sets: DataFrame, top_rule_df: DataFrame, k: int = 10) -> Da
     allp = head1.unionByName(sets).unionByName(head2).unionByName(rules)
     w = Window.orderBy("part", "pos")
     return allp.select(F.row_number().over(w).cast("int").alias("line_no"), "line")
+
+
+def next_basket_rules(steps: DataFrame, min_support: float = 0.005, min_confidence: float = 0.3) -> DataFrame:
+    """Rules ``X -> y``: who buys all of X buys y in the next order. ``steps`` has two arrays, ``items`` and ``next_items``.
+
+    Both orders of a step are mined as one basket that tells a product now from the
+    same product next: the first gets an even code, the second an odd one. Output:
+    antecedent (sorted), consequent, ``n_both`` steps with both, confidence and lift.
+    """
+    codes = F.concat(F.transform("items", lambda x: x * 2), F.transform("next_items", lambda x: x * 2 + 1))
+    mined = mine_itemsets(steps.select(codes.alias("items")), min_support)
+    is_next = lambda x: x.bitwiseAND(F.lit(1)) == 1
+    product = lambda x: F.shiftright(x, 1)
+    sets = mined.itemsets.withColumn("later", F.filter("items", is_next)).withColumn("now", F.filter("items", lambda x: ~is_next(x)))
+    rules = sets.filter("size(later) = 1 AND size(now) > 0").select("now", F.col("later")[0].alias("later"), F.col("freq").alias("n_both"))
+    first = sets.filter("size(later) = 0").select("now", F.col("freq").alias("n_first"))
+    second = sets.filter("size(later) = 1 AND size(now) = 0").select(F.col("later")[0].alias("later"), F.col("freq").alias("n_second"))
+    rules = rules.join(first, "now").join(second, "later").withColumn("confidence", F.col("n_both") / F.col("n_first"))
+    return rules.filter(F.col("confidence") >= min_confidence).select(
+        F.transform("now", product).alias("antecedent"), product(F.col("later")).alias("consequent"), "n_both", "confidence",
+        (F.col("confidence") / (F.col("n_second") / F.lit(float(mined.n_baskets)))).alias("lift"))

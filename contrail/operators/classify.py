@@ -182,6 +182,17 @@ def fit_single(train: DataFrame, pipeline: Pipeline, label_col: str = "airline_s
     return TunedModel(model, None, list(idx.labels))
 
 
+def save_model(tuned: TunedModel, path: str) -> None:
+    """Write the fitted model with its class names, for :func:`load_model`."""
+    names = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=tuned.labels)
+    PipelineModel([*tuned.model.stages, names]).save(path)
+
+
+def load_model(path: str) -> TunedModel:
+    *stages, names = PipelineModel.load(path).stages
+    return TunedModel(PipelineModel(stages), None, names.getLabels())
+
+
 def predict(tuned: TunedModel, rows: DataFrame, keep=("tweet_id",), label_col: str | None = "airline_sentiment",
             with_probability: bool = False) -> DataFrame:
     """Score rows: the kept columns, ``true_label`` (if given), ``predicted_label`` and optionally its probability."""

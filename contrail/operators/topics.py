@@ -10,11 +10,15 @@ thread pool runs a few at a time.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, DistributedLDAModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +28,8 @@ from contrail.operators.terms import vocabulary
 from contrail.session import checkpointed, run_dir
 
 SEED = 11
+# What EM adds by default to every count: 50 over a document's topics together, 0.1 to each term of a topic.
+DOCUMENT_SMOOTHING, TOPIC_SMOOTHING = 50.0, 0.1
 # How Parquet holds a vector column: type 0 is a sparse vector.
 VECTOR_FIELDS = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
 VECTOR_SCHEMA = T.StructType([T.StructField("features", VectorUDT()), T.StructField("group_no", T.IntegerType())])
@@ -36,6 +42,7 @@ class GroupTopics:
     key: str
     topics: DataFrame
     stats: dict
+    weights: DataFrame | None = None
 
 
 def write_vectors(docs: DataFrame, vocab: DataFrame, group_col: str) -> str:
@@ -56,7 +63,7 @@ def write_vectors(docs: DataFrame, vocab: DataFrame, group_col: str) -> str:
 
 
 def fit_group(vectors: DataFrame, vocab: DataFrame, key: str, stats: dict, k: int = 10, max_iter: int = 10,
-              top_n: int = 10, optimizer: str = "em", seed: int = SEED) -> GroupTopics:
+              top_n: int = 10, optimizer: str = "em", seed: int = SEED, keep_weights: bool = False) -> GroupTopics:
     """Fit one topic model on ``vectors`` (column ``features``), numbered by ``vocab`` (``term``, ``term_id``).
 
     EM uses document concentration 50 / k + 1 and topic concentration 1.1
@@ -64,6 +71,7 @@ def fit_group(vectors: DataFrame, vocab: DataFrame, key: str, stats: dict, k: in
     ``(topic, rank, term, weight)`` and adds the corpus log-likelihood and
     per-token log perplexity to ``stats`` (for EM, the training log-likelihood
     of the observed tokens, computed without collecting the topic matrix).
+    With ``keep_weights`` (EM only), ``weights`` has every term's weight in each topic.
     """
     corpus = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     model = LDA(k=k, maxIter=max_iter, optimizer=optimizer, seed=seed, featuresCol="features").fit(corpus)
@@ -83,8 +91,61 @@ def fit_group(vectors: DataFrame, vocab: DataFrame, key: str, stats: dict, k: in
         fit = {"log_likelihood": float(model.logLikelihood(corpus)), "log_perplexity": float(model.logPerplexity(corpus))}
     # Written to the shared folder: the table outlives the fit's cached corpus and graph.
     topics = checkpointed(topics)
+    weights = term_weights(model, vocab) if keep_weights else None
     corpus.unpersist()
-    return GroupTopics(key, topics, stats | fit)
+    return GroupTopics(key, topics, stats | fit, weights)
+
+
+def term_weights(model: DistributedLDAModel, vocab: DataFrame) -> DataFrame:
+    """(term, weights): the chance of the term in each topic of an EM model.
+
+    The model is saved and its term table read back, so the topic matrix never
+    reaches the driver. A saved model holds a term's counts per topic under the
+    negative of its number, and the totals per topic apart.
+    """
+    spark = vocab.sparkSession
+    path = run_dir(spark, "topic-model")
+    model.save(path)
+    saved = lambda name: spark.read.parquet(f"{path}/oldModel/data/{name}")
+    totals = saved("globalTopicTotals").first()[0].toArray().tolist()
+    sizes = F.array(*[F.lit(t + TOPIC_SMOOTHING * model.vocabSize()) for t in totals])
+    counts = saved("topicCounts").filter("id < 0").select((-F.col("id") - 1).alias("term_id"), vector_to_array("topicWeights").alias("counts"))
+    weights = F.zip_with("counts", sizes, lambda n, size: (n + TOPIC_SMOOTHING) / size)
+    return counts.join(vocab.select("term_id", "term"), "term_id").select("term", weights.alias("weights"))
+
+
+def infer_shares(docs: DataFrame, weights: DataFrame, group_col: str, k: int, rounds: int = 50) -> DataFrame:
+    """(doc, shares): the share of each topic in every document, given the fixed topics of its group.
+
+    ``docs`` has ``doc``, ``group_col`` and ``terms``; ``weights`` has ``group_col``, ``term`` and ``weights``. Shares
+    follow from the document's term counts alone, by the update that the models are
+    fitted with: terms are divided among topics, and topics gain by the terms they get.
+    Documents without a known term are left out.
+    """
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["found"]
+            sizes = lists.value_lengths().to_numpy()
+            if not sizes.size:
+                continue
+            starts, doc = np.r_[0, sizes.cumsum()[:-1]], np.repeat(np.arange(sizes.size), sizes)
+            found = lists.flatten()
+            n = found.field("n").to_numpy(zero_copy_only=False)[:, None]
+            chance = found.field("weights").flatten().to_numpy(zero_copy_only=False).reshape(-1, k)
+            shares = np.full((sizes.size, k), 1 / k)
+            for _ in range(rounds):
+                parts = chance * shares[doc]
+                gained = np.add.reduceat(n * parts / parts.sum(1, keepdims=True), starts) + DOCUMENT_SMOOTHING / k
+                shares = gained / gained.sum(1, keepdims=True)
+            ends = pa.array(np.arange(0, shares.size + 1, k, dtype=np.int32))
+            yield pa.RecordBatch.from_arrays([batch["doc"], pa.ListArray.from_arrays(ends, pa.array(shares.ravel()))], ["doc", "shares"])
+
+    counts = docs.select("doc", group_col, F.explode("terms").alias("term")).groupBy("doc", group_col, "term").agg(
+        F.count(F.lit(1)).cast("double").alias("n"))
+    known = counts.join(weights, [group_col, "term"])
+    found = known.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("term", "n", "weights"))).alias("found"))
+    return found.mapInArrow(divide, "doc long, shares array<double>")
 
 
 def fit_groups(docs: DataFrame, group_col: str, k: int = 10, max_iter: int = 10, top_n: int = 10,

@@ -7,11 +7,12 @@ support denominator. Support 0.005 and confidence 0.3 are the defaults.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.operators import baskets as B
-from contrail.sources.tables import order_lines, products
+from contrail.operators import orders as O
+from contrail.sources.tables import order_lines, products, purchases
 
 MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.3
@@ -152,3 +153,21 @@ def basket_recommendations(spark: SparkSession, tables_dir: str, min_support: fl
     fits = (F.size(F.array_except("antecedent", "items")) == 0) & ~F.array_contains("items", F.col("consequent"))
     return met.filter(fits).groupBy("order_id", F.col("consequent").alias("product_id")).agg(
         F.max("confidence").alias("confidence"), F.count(F.lit(1)).alias("n_rules"))
+
+
+def order_steps(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per two orders of a shopper in a row: ``items`` of the first and ``next_items`` of the second, maybe none."""
+    place = Window.partitionBy("shopper_id").orderBy("order_number", "order_id")
+    follows = O.distinct_headers(headers).select("order_id", F.lead("order_id").over(place).alias("next_id")).filter("next_id IS NOT NULL")
+    bought = B.baskets(lines).select("order_id", "items")
+    steps = follows.join(bought, "order_id", "left").join(
+        bought.select(F.col("order_id").alias("next_id"), F.col("items").alias("next_items")), "next_id", "left")
+    none = F.array().cast("array<bigint>")
+    return steps.select(F.coalesce("items", none).alias("items"), F.coalesce("next_items", none).alias("next_items"))
+
+
+def next_order_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which product shoppers buy in their next order after buying certain products; buying again counts."""
+    headers = purchases(spark, tables_dir).select("order_id", "shopper_id", "order_number")
+    steps = order_steps(headers, order_lines(spark, tables_dir).select("order_id", "product_id"))
+    return B.next_basket_rules(steps, MIN_SUPPORT, MIN_CONFIDENCE)

@@ -8,15 +8,20 @@ without English stop words.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.operators import classify as C
 from contrail.operators import metrics as M
 from contrail.operators import ratings as R
-from contrail.session import checkpointed
+from contrail.operators.orders import hash_fraction
+from contrail.session import checkpointed, run_dir
 from contrail.sources.tables import tweets
 
+COMPLAINT = "negative"
+CALIBRATION_BINS = 4096
 LOGISTIC_TRAIN = 0.8
 TREE_TRAIN = 0.7
 
@@ -112,3 +117,53 @@ def score_exported_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = recs.filter((F.col("status") == "ok") & F.col("text").isNotNull())
     recs = C.with_tokens(recs.select("export_id", "record_no", "tweet_id", "text"))
     return C.predict(tuned, recs, keep=("export_id", "record_no", "tweet_id"), label_col=None, with_probability=True)
+
+
+def calibrated(rows: DataFrame, held: DataFrame, score: str = "raw", outcome: str = "is_negative") -> DataFrame:
+    """``rows`` with ``calibrated``: the chance of ``outcome`` by score, a non-decreasing function fitted on ``held``.
+
+    The fit sees one weighted point for each of 4,096 ranges of the score, however many
+    rows there are. Without rows to fit on, the score stays as it is.
+    """
+    points = held.groupBy(F.floor(F.col(score) * CALIBRATION_BINS).alias("bin")).agg(
+        F.avg(score).alias(score), F.avg(F.col(outcome).cast("double")).alias("label"), F.count(F.lit(1)).cast("double").alias("weight"))
+    points = checkpointed(points)
+    if points.isEmpty():
+        return rows.withColumn("calibrated", F.col(score))
+    model = IsotonicRegression(featuresCol=score, labelCol="label", weightCol="weight", predictionCol="calibrated").fit(points)
+    return model.transform(rows)
+
+
+def reliability(rows: DataFrame, outcome: str = "is_negative") -> DataFrame:
+    """Per tenth of the scale, before and after calibration: rows, mean probability and share of ``outcome``."""
+    long = rows.select(F.col(outcome).cast("double").alias("outcome"), F.inline(F.array(*[
+        F.struct(F.lit(stage).alias("stage"), F.col(c).alias("p")) for stage, c in (("before", "raw"), ("after", "calibrated"))])))
+    tenth = F.least(F.floor(F.col("p") * 10), F.lit(9)).cast("int").alias("tenth")
+    return long.groupBy("stage", tenth).agg(F.count(F.lit(1)).alias("n"), F.avg("p").alias("mean_probability"), F.avg("outcome").alias("share"))
+
+
+def complaint_probabilities(posts: DataFrame) -> DataFrame:
+    """Chance that a post is a complaint, before and after calibration, for a held-out fifth of the labelled ``posts``.
+
+    Three fifths of the posts train the linear model and one fifth calibrates it.
+    """
+    parts = F.when(hash_fraction("tweet_id", C.SPLIT_SALT) < 0.6, "train").when(hash_fraction("tweet_id", C.SPLIT_SALT) < 0.8, "calibrate")
+    data = labelled_posts(posts).withColumn("part", parts.otherwise("test")).withColumn("is_negative", F.col("airline_sentiment") == COMPLAINT)
+    train = data.filter("part = 'train'")
+    if train.isEmpty():
+        return posts.sparkSession.createDataFrame([], "tweet_id bigint, is_negative boolean, raw double, calibrated double")
+    tuned = C.fit_single(train, C.logistic_estimator(num_features=1000, reg_param=0.01)[2])
+    chance = vector_to_array("probability")[tuned.labels.index(COMPLAINT)] if COMPLAINT in tuned.labels else F.lit(0.0)
+    scored = checkpointed(tuned.model.transform(data.filter("part <> 'train'")).select("tweet_id", "part", "is_negative", chance.alias("raw")))
+    found = calibrated(scored.filter("part = 'test'"), scored.filter("part = 'calibrate'"))
+    return found.select("tweet_id", "is_negative", "raw", "calibrated")
+
+
+def calibrated_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chances of a complaint that hold at face value, for the held-out posts.
+
+    A reliability table is written beside, to a ``complaint-reliability`` folder under the shared folder.
+    """
+    found = checkpointed(complaint_probabilities(tweets(spark, tables_dir).select("tweet_id", "airline_sentiment", "text")))
+    reliability(found).write.parquet(run_dir(spark, "complaint-reliability"))
+    return found

@@ -14,6 +14,7 @@ from contrail.functions.sentiment import is_label, sentiment_score
 from contrail.functions.text import char_length, hashtags, mentions, word_count
 from contrail.functions.timeparse import parse_created, utc_date
 from contrail.operators import ratings as R
+from contrail.operators import running
 from contrail.operators import terms as TM
 from contrail.sources.tables import tweets
 
@@ -193,3 +194,17 @@ def approx_post_length_quantiles(spark: SparkSession, tables_dir: str, accuracy:
         "airline", "n", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"),
         F.col("q")[2].cast("int").alias("p99"),
     )
+
+
+def airline_rating_at_post(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every post, how many scored posts about its airline were created before it, and their mean score.
+
+    Posts created at the same time do not count for each other.
+    """
+    posts = R.scored(R.with_text(tweets(spark, tables_dir)).filter(F.col("airline").isNotNull()).withColumn(
+        "created_utc", parse_created("tweet_created"))).filter(F.col("created_utc").isNotNull())
+    posts = posts.select("tweet_id", "airline", "created_utc", "score").withColumn("scored", F.col("score").isNotNull().cast("long"))
+    before = running.totals_before(posts, ["airline"], "created_utc", {"score_sum": (F.sum, "score"), "n_before": (F.sum, "scored")})
+    return posts.join(before, ["airline", "created_utc"]).select(
+        "tweet_id", "airline", "created_utc", "score", F.coalesce("n_before", F.lit(0)).alias("n_before"),
+        F.try_divide("score_sum", "n_before").alias("rating_before"))

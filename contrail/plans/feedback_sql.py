@@ -120,3 +120,10 @@ SELECT airline, hashtag, count(*) AS uses, count(DISTINCT rid) AS posts FROM (
     FROM tweets WHERE text IS NOT NULL))
 GROUP BY airline, hashtag
 """
+
+AIRLINE_RATING_AT_POST_SQL = f"""
+WITH p AS (SELECT tweet_id, airline, {CREATED_UTC} AS created_utc, {SCORE} AS score FROM tweets
+           WHERE text IS NOT NULL AND airline IS NOT NULL AND {CREATED_UTC} IS NOT NULL)
+SELECT tweet_id, airline, created_utc, score, count(score) OVER earlier AS n_before, avg(score) OVER earlier AS rating_before
+FROM p WINDOW earlier AS (PARTITION BY airline ORDER BY created_utc RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+"""

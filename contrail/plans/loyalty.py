@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -15,12 +13,11 @@ from pyspark.sql import functions as F
 from contrail.functions.sentiment import is_label
 from contrail.functions.timeparse import parse_created, utc_date
 from contrail.operators import orders as O
-from contrail.session import checkpointed
+from contrail.session import checkpointed, run_dir
 from contrail.sources.tables import order_lines, purchases, tweets
 
 REORDER_FEATURES = ("orders_before", "log_orders", "share_of_orders", "orders_since", "log_basket", "product_again", "log_product")
 SPLIT_SALT = "reorder:"
-log = logging.getLogger(__name__)
 
 
 def shopper_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,8 +94,11 @@ def reorder_predictions(headers: DataFrame, lines: DataFrame) -> tuple[DataFrame
 
 
 def reorder_prediction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which products bought before are in each shopper's latest order, as predicted from the earlier ones."""
+    """Which products bought before are in each shopper's latest order, as predicted from the earlier ones.
+
+    The area under ROC on the test rows is written to a ``reorder-report`` folder under the shared folder.
+    """
     headers = O.distinct_headers(purchases(spark, tables_dir)).filter("shopper_id IS NOT NULL")
     predictions, area = reorder_predictions(headers, order_lines(spark, tables_dir))
-    log.info("area under ROC on the test rows: %s", area)
+    spark.createDataFrame([("area_under_roc", area)], "metric string, value double").coalesce(1).write.parquet(run_dir(spark, "reorder-report"))
     return predictions

@@ -9,7 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.session import run_dir
+from contrail.operators import classify as C
+from contrail.plans.classify import labelled_posts
+from contrail.plans.ingest import checked_exports
+from contrail.session import checkpointed, run_dir
+from contrail.sources.tables import tweet_exports
 from contrail.streaming import jobs as J
 
 
@@ -79,7 +83,7 @@ def stream_dropped_late_posts(spark: SparkSession, tables_dir: str) -> DataFrame
     """The posts that a stream accepting two hours of lateness loses."""
     out, ck = _folders(spark, "dropped-late-posts")
     J.dropped_posts_stream(spark, tables_dir, out, ck)
-    return J.read_dropped_posts(spark, out)
+    return J.read_lost_posts(spark, out)
 
 
 def stream_order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,3 +91,17 @@ def stream_order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _folders(spark, "order-facts")
     J.order_facts_stream(spark, tables_dir, out, ck)
     return J.read_order_facts(spark, out)
+
+
+def stream_sentiment_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sentiment of every post as it arrives, by a model fitted once on the exported posts and saved.
+
+    Without exported posts that have a class there is no model and no result.
+    """
+    out, ck = _folders(spark, "sentiment-scoring")
+    records = checked_exports(tweet_exports(spark, tables_dir)).filter("status = 'ok'")
+    known = checkpointed(labelled_posts(records.select("airline_sentiment", "text")))
+    if not known.isEmpty():
+        C.save_model(C.fit_single(known, C.logistic_estimator(num_features=1000, reg_param=0.01)[2]), f"{out}/model")
+        J.sentiment_scoring_stream(spark, tables_dir, f"{out}/model", out, ck)
+    return J.read_scored_posts(spark, out)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from contrail.functions.text import topic_terms
 from contrail.operators import ratings as R
 from contrail.operators import topics as TP
 from contrail.plans.feedback import extreme_picks
+from contrail.session import checkpointed, run_dir
 from contrail.sources.tables import tweets
 
 K = 10
@@ -18,6 +20,7 @@ MAX_ITER = 10
 TOP_N = 10
 
 _EMPTY_TOPICS = "airline string, topic int, rank int, term string, weight double"
+POST_TOPICS = "tweet_id bigint, airline string, topic int, shares array<double>"
 
 
 def _airline_docs(posts: DataFrame) -> DataFrame:
@@ -82,3 +85,31 @@ def extreme_airline_topics(posts: DataFrame, picks, k: int = K, max_iter: int =
 def extreme_airline_topics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten topics each for the best- and worst-rated airline, ten terms per topic."""
     return extreme_airline_topics(tweets(spark, tables_dir), extreme_picks(spark, tables_dir))
+
+
+def post_topics(posts: DataFrame, k: int = K, max_iter: int = MAX_ITER) -> tuple[DataFrame, DataFrame]:
+    """The topics of every post with an airline and a topic term, and the heaviest terms of these topics.
+
+    Each airline has its own model. A post's shares follow from its terms and the
+    model's topics, so posts with the same terms get the same shares.
+    """
+    docs = R.with_text(posts).filter(F.col("airline").isNotNull()).select("tweet_id", "airline", topic_terms("text").alias("terms"))
+    docs = checkpointed(docs.filter(F.size("terms") > 0).withColumn("doc", F.monotonically_increasing_id()))
+    results = TP.fit_groups(docs, "airline", k=k, max_iter=max_iter, top_n=TOP_N, keep_weights=True)
+    if not results:
+        spark = posts.sparkSession
+        return spark.createDataFrame([], POST_TOPICS), spark.createDataFrame([], _EMPTY_TOPICS)
+    weights = reduce(DataFrame.unionByName, [r.weights.withColumn("airline", F.lit(r.key)) for r in results])
+    shares = TP.infer_shares(docs, weights, "airline", k)
+    topic = (F.array_position("shares", F.array_max("shares")) - 1).cast("int").alias("topic")
+    return docs.join(shares, "doc").select("tweet_id", "airline", topic, "shares"), TP.topics_table(results, "airline")
+
+
+def airline_post_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which of its airline's ten topics each post is about, and the share of each.
+
+    The topics' heaviest terms are written beside, to a ``post-topics`` folder under the shared folder.
+    """
+    posts, terms = post_topics(tweets(spark, tables_dir))
+    terms.write.parquet(run_dir(spark, "post-topics"))
+    return posts

@@ -9,13 +9,15 @@ functions return the current result tables.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.functions.sentiment import is_label, sentiment_score
 from contrail.functions.text import topic_terms
 from contrail.functions.timeparse import parse_created, utc_date
+from contrail.operators.classify import load_model, predict, with_tokens
+from contrail.operators.running import totals_before
 from contrail.plans.ingest import checked_exports
 from contrail.sources.tables import TWEET_COLUMNS, TWEET_SCHEMA, products, stream_table
 from contrail.streaming.sinks import batch_path, compact_log, read_batches, read_latest, run_available, write_batch
@@ -331,38 +333,42 @@ DROPPED_SCHEMA = "tweet_id bigint, airline string, created_utc timestamp"
 
 
 def dropped_posts_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                         lateness_seconds: int = 2 * 3600, max_files_per_trigger: int | None = None) -> None:
-    """Posts created more than ``lateness_seconds`` before the newest post of an earlier collector run.
-
-    Posts of one run share ``collected_at`` and may be split over batches, so each batch
-    leaves the last run's time, the newest post up to it and the newest post before it
-    to the next batch; the way the stream is cut into batches then does not matter.
-    """
+                         max_files_per_trigger: int | None = None) -> None:
+    """Keep when each post was created and collected, for :func:`read_lost_posts`."""
     src = stream_table(spark, source_dir, "tweet_arrivals", ARRIVAL_SCHEMA, max_files_per_trigger)
     rows = src.withColumn("created_utc", parse_created("tweet_created")).filter(
         F.col("created_utc").isNotNull() & F.col("collected_at").isNotNull()).drop("tweet_created")
-    state_path, state_schema = _p(out_dir, "newest"), "collected_at timestamp, newest timestamp"
+    run_available(rows, checkpoint, lambda df, batch_id: write_batch(df, _p(out_dir, "arrivals"), batch_id))
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        known = spark.read.schema(state_schema).parquet(batch_path(state_path, batch_id - 1)) if batch_id else (
-            spark.createDataFrame([], state_schema))
-        # One row per collector run, with the newest post of all earlier runs.
-        runs = df.groupBy("collected_at").agg(F.max("created_utc").alias("newest")).unionByName(known)
-        runs = runs.groupBy("collected_at").agg(F.max("newest").alias("newest"))
-        earlier = Window.orderBy("collected_at").rowsBetween(Window.unboundedPreceding, -1)
-        runs = runs.withColumn("before", F.max("newest").over(earlier)).persist(StorageLevel.MEMORY_AND_DISK)
-        late = F.unix_micros("created_utc") < F.unix_micros("before") - lateness_seconds * 1_000_000
-        write_batch(df.join(runs, "collected_at").filter(late).select("tweet_id", "airline", "created_utc"),
-                    _p(out_dir, "dropped"), batch_id)
-        last = runs.orderBy(F.desc("collected_at")).limit(1)
-        ends = last.select("collected_at", "newest").unionByName(last.filter("before IS NOT NULL").select(
-            (F.col("collected_at") - F.expr("INTERVAL 1 MICROSECOND")).alias("collected_at"), F.col("before").alias("newest")))
-        write_batch(ends, state_path, batch_id)
-        runs.unpersist()
-        df.unpersist()
 
-    run_available(rows, checkpoint, batch)
+def read_lost_posts(spark: SparkSession, out_dir: str, lateness_seconds: int = 2 * 3600) -> DataFrame:
+    """Posts created more than ``lateness_seconds`` before the newest post of an earlier collector run.
+
+    A run that arrives late can make posts of later runs late too, so lateness is
+    judged over all arrivals. How they were cut into files or batches, and in which order
+    these came, makes no difference.
+    """
+    posts = read_batches(spark, _p(out_dir, "arrivals"), T._parse_datatype_string(f"{DROPPED_SCHEMA}, collected_at timestamp"))
+    newest = totals_before(posts, [], "collected_at", {"newest": (F.max, "created_utc")})
+    late = F.unix_micros("created_utc") < F.unix_micros("newest") - lateness_seconds * 1_000_000
+    return posts.join(newest, "collected_at").filter(late).select("tweet_id", "airline", "created_utc")
+
+
+SCORED_SCHEMA = "tweet_id bigint, airline string, predicted_label string, probability double"
+
+
+def sentiment_scoring_stream(spark: SparkSession, source_dir: str, model_path: str, out_dir: str, checkpoint: str,
+                             max_files_per_trigger: int | None = None) -> None:
+    """Predict the sentiment of arriving posts with text by the model saved at ``model_path``."""
+    tuned = load_model(model_path)
+    posts = stream_table(spark, source_dir, "tweets", TWEET_SCHEMA, max_files_per_trigger).filter(F.col("text").isNotNull())
+    scored = predict(tuned, with_tokens(posts.select("tweet_id", "airline", "text")), keep=("tweet_id", "airline"), label_col=None,
+                     with_probability=True)
+    run_available(scored, checkpoint, lambda df, batch_id: write_batch(df, _p(out_dir, "scored"), batch_id))
+
+
+def read_scored_posts(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_batches(spark, _p(out_dir, "scored"), T._parse_datatype_string(SCORED_SCHEMA)).drop("batch_id")
 
 
 # Update logs of the running aggregates, with their keys and row schemas, for compaction.
