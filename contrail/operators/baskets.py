@@ -1,17 +1,20 @@
-"""Baskets, frequent itemsets (FP-Growth) and single-consequent association rules."""
+"""Baskets, frequent itemsets and single-consequent association rules."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark import StorageLevel
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.session import checkpointed
 
+# Frequent sets of one level that are sent to all tasks; more are joined by shuffle.
+BROADCAST_SETS = 100_000
+
 
 def baskets(lines: DataFrame, order_col: str = "order_id", item_col: str = "product_id") -> DataFrame:
     """One row per order: its distinct non-null items sorted ascending, and its line count.
@@ -44,29 +47,42 @@ class MinedItemsets:
 
 
 def mine_itemsets(basket_df: DataFrame, min_support: float = 0.005, items_col: str = "items",
-                  num_partitions: int | None = None) -> MinedItemsets:
-    """All itemsets contained in at least ``ceil(min_support x N)`` baskets, by FP-Growth.
+                  ends: Callable[[Column], Column] | None = None) -> MinedItemsets:
+    """All itemsets contained in at least ``ceil(min_support x N)`` baskets.
+
+    With ``ends``, items for which it holds may only end a set; baskets must have them last,
+    and items of a set keep the order of the baskets.
 
-    Spark's parallel FP-Growth sends each basket's conditional suffixes to
-    the tasks owning its frequent items, so a hot item is one partition's
-    work, not a pair explosion. The itemsets are checkpointed because FP-Growth
-    would otherwise rerun on every use.
+    Sets grow by one larger item at a time, and a basket follows only the frequent sets
+    it contains. Per such set it keeps the items that may still be added, so no basket is
+    ever sent to another task: each level shuffles partial counts only, and a hot item costs
+    one record per task.
     """
-    b = basket_df.select(F.col(items_col).alias("items")).persist(StorageLevel.MEMORY_AND_DISK)
+    items = F.array_distinct(items_col)
+    b = basket_df.select((F.array_sort(items) if ends is None else items).alias("rest")).persist(StorageLevel.MEMORY_AND_DISK)
     n = b.count()
     threshold = min_count(min_support, n)
-    if n == 0:
-        b.unpersist()
-        empty = basket_df.sparkSession.createDataFrame([], basket_df.select(F.col(items_col).alias("items")).schema)
-        return MinedItemsets(empty.withColumn("freq", F.lit(0).cast("long")), 0, threshold)
-    # A support strictly between (threshold - 1) / n and threshold / n makes
-    # FP-Growth's own ceil() land exactly on the threshold.
-    fp = FPGrowth(itemsCol="items", minSupport=(threshold - 0.5) / n, minConfidence=1.0)
-    if num_partitions:
-        fp = fp.setNumPartitions(int(num_partitions))
-    model = fp.fit(b)
-    sets = checkpointed(model.freqItemsets.select(F.array_sort("items").alias("items"), "freq"))
-    b.unpersist()
+    found = basket_df.sparkSession.createDataFrame([], basket_df.select(F.col(items_col).alias("items")).schema).withColumn(
+        "freq", F.lit(0).cast("long"))
+    held, levels = b.filter("size(rest) > 0").select(F.slice("rest", 1, 0).alias("items"), "rest"), [b]
+    after = lambda x, i: F.slice("rest", i + 2, F.size("rest"))
+    rest = after if ends is None else lambda x, i: F.when(ends(x), F.slice("rest", 1, 0)).otherwise(after(x, i))
+    while n:
+        counts = held.select("items", F.explode("rest").alias("item")).groupBy("items", "item").agg(F.count(F.lit(1)).alias("freq"))
+        frequent = checkpointed(counts.filter(F.col("freq") >= threshold))
+        size = frequent.count()
+        if not size:
+            break
+        found = found.unionByName(frequent.select(F.concat("items", F.array("item")).alias("items"), "freq"))
+        more = frequent.groupBy("items").agg(F.collect_set("item").alias("more"))
+        more = F.broadcast(more) if size <= BROADCAST_SETS else more
+        kept = held.join(more, "items").select("items", F.array_intersect("rest", "more").alias("rest"))
+        grown = F.transform("rest", lambda x, i: F.struct(F.concat("items", F.array(x)).alias("items"), rest(x, i).alias("rest")))
+        held = kept.select(F.inline(grown)).filter("size(rest) > 0").persist(StorageLevel.MEMORY_AND_DISK)
+        levels.append(held)
+    sets = checkpointed(found)
+    for level in levels:
+        level.unpersist()
     return MinedItemsets(sets, n, threshold)
 
 
@@ -174,8 +190,8 @@ def next_basket_rules(steps: DataFrame, min_support: float = 0.005, min_confiden
     antecedent (sorted), consequent, ``n_both`` steps with both, confidence and lift.
     """
     codes = F.concat(F.transform("items", lambda x: x * 2), F.transform("next_items", lambda x: x * 2 + 1))
-    mined = mine_itemsets(steps.select(codes.alias("items")), min_support)
     is_next = lambda x: x.bitwiseAND(F.lit(1)) == 1
+    mined = mine_itemsets(steps.select(codes.alias("items")), min_support, ends=is_next)
     product = lambda x: F.shiftright(x, 1)
     sets = mined.itemsets.withColumn("later", F.filter("items", is_next)).withColumn("now", F.filter("items", lambda x: ~is_next(x)))
     rules = sets.filter("size(later) = 1 AND size(now) > 0").select("now", F.col("later")[0].alias("later"), F.col("freq").alias("n_both"))

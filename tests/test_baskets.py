@@ -1,5 +1,8 @@
 """Basket mining against level-wise reference SQL and hand-made baskets."""
 
+import itertools
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,3 +70,36 @@ def test_min_count_is_exact():
     assert B.min_count(0.005, 20000) == 100
     assert B.min_count(0.005, 14743) == 74
     assert B.min_count(0.1, 30) == 3
+
+
+def test_rules_across_orders_equal_brute_force(spark):
+    rng = random.Random(4)
+    heads, lines = [], []
+    for shopper in range(60):
+        for number in range(1, rng.randrange(2, 8)):
+            order = len(heads) + 1
+            heads += [(order, shopper, number)]
+            lines += [(order, p) for p in rng.choices([1, 2, 3, 4, 5, None], k=rng.randrange(5))]
+    steps = P.order_steps(spark.createDataFrame(heads + heads[:9], "order_id long, shopper_id long, order_number int"),
+                          spark.createDataFrame(lines + lines[:9], "order_id long, product_id long"))
+    got = {(tuple(r.antecedent), r.consequent): (r.n_both, round(r.confidence, 9), round(r.lift, 9))
+           for r in B.next_basket_rules(steps, 0.05, 0.3).collect()}
+    bought = {h[0]: {p for o, p in lines if o == h[0] and p} for h in heads}
+    pairs = [(bought[a[0]], bought[b[0]]) for a, b in zip(heads, heads[1:]) if a[1] == b[1]]
+    want, n = {}, len(pairs)
+    for size in range(1, 6):
+        for x in itertools.combinations(range(1, 6), size):
+            first = [b for a, b in pairs if a >= set(x)]
+            for y in range(1, 6):
+                both = sum(y in b for b in first)
+                if both >= B.min_count(0.05, n) and both / len(first) >= 0.3:
+                    share = sum(y in b for _, b in pairs) / n
+                    want[x, y] = (both, round(both / len(first), 9), round(both / len(first) / share, 9))
+    assert got == want and any(y in x for x, y in want)
+
+
+def test_itemsets_of_text_items_long_baskets_and_none(spark):
+    rows = [([f"item{i:03d}" for i in range(90)],)] * 2 + [(["b", "a", "b"],)] * 98 + [([],)]
+    mined = B.mine_itemsets(spark.createDataFrame(rows, "items array<string>"), 0.5)
+    assert sorted((r["items"], r.freq) for r in mined.itemsets.collect()) == [(["a"], 98), (["a", "b"], 98), (["b"], 98)]
+    assert mined.n_baskets == 101 and B.mine_itemsets(spark.createDataFrame([], "items array<string>")).itemsets.count() == 0

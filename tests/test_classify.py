@@ -122,3 +122,22 @@ def test_logistic_can_be_selected_by_f1(spark, sf001):
     s = C.tune_logistic(train, "tweet_id", selection="f1").scores.collect()
     assert len(s) == 6 and sum(r.chosen for r in s) == 1
     assert all(0.0 <= r.mean_metric <= 1.0 for r in s)
+
+
+def test_calibration_mends_a_score_that_is_too_sure(spark):
+    # Outcomes come half as often as the score says.
+    rows = spark.range(20000).select(F.col("id").alias("tweet_id"), F.rand(1).alias("raw"), F.rand(2).alias("luck")).withColumn(
+        "is_negative", F.col("luck") < F.col("raw") / 2)
+    found = P.calibrated(rows.filter("tweet_id % 2 = 0"), rows.filter("tweet_id % 2 = 1")).cache()
+    table = {(r.stage, r.tenth): r for r in P.reliability(found).collect()}
+    error = lambda stage: sum(r.n * abs(r.mean_probability - r.share) for (s, _), r in table.items() if s == stage) / 10000
+    assert error("before") > 0.2 and error("after") < 0.03
+    points = [(r.raw, r.calibrated) for r in found.orderBy("raw").collect()]
+    assert all(a[1] <= b[1] for a, b in zip(points, points[1:]))
+    assert P.calibrated(rows, rows.limit(0)).filter("calibrated <> raw").count() == 0
+
+
+def test_complaint_probabilities_rank_complaints_first(spark, sf001):
+    found = P.complaint_probabilities(spark.read.parquet(f"{sf001}/tweets.parquet"))
+    mean = {r.is_negative: r.c for r in found.groupBy("is_negative").agg(F.avg("calibrated").alias("c")).collect()}
+    assert mean[True] > mean[False] + 0.1

@@ -1,8 +1,10 @@
 """Post analyses against their reference SQL, on the sf0.01 and odd tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import assert_same, duck
+from contrail.operators import running
 from contrail.plans import feedback as P
 from contrail.plans import feedback_sql as S
 
@@ -23,6 +25,7 @@ CASES = [
     ("post_length_stats", S.POST_LENGTH_STATS_SQL),
     ("mention_counts", S.MENTION_COUNTS_SQL),
     ("hashtag_counts", S.HASHTAG_COUNTS_SQL),
+    ("airline_rating_at_post", S.AIRLINE_RATING_AT_POST_SQL),
 ]
 
 
@@ -54,3 +57,11 @@ def test_substring_pick_selects_longer_names(spark):
     assert got == [1, 2, 5]
     exact = sorted(r.tweet_id for r in rows_of_groups(df, [("best", "Skyline Air")], "airline", exact=True).collect())
     assert exact == [1]
+
+
+def test_totals_before_in_one_busy_group(spark):
+    rows = [("busy", i // 3, i) for i in range(6000)] + [(None, 5, 1), (None, 7, 2), ("new", 1, None)]
+    df = spark.createDataFrame(rows, "g string, at int, v long")
+    got = {(r.g, r.at): (r.total, r.most) for r in running.totals_before(df, ["g"], "at", {"total": (F.sum, "v"), "most": (F.max, "v")}).collect()}
+    assert got[("busy", 0)] == (None, None) and got[(None, 7)] == (1, 1) and got[("new", 1)] == (None, None)
+    assert all(got[("busy", t)] == (sum(range(3 * t)), 3 * t - 1) for t in range(1, 2000))

@@ -63,3 +63,30 @@ def test_log_likelihood_table(spark, sf001):
     vocab = TM.vocabulary(
         TX._airline_docs(spark, sf001), group_cols="airline").groupBy("airline").count().collect()
     assert counts == {r.airline: r["count"] for r in vocab}
+
+
+def test_post_topics_follow_from_the_terms(spark):
+    # Made-up posts: two themes per airline, and one post without a term.
+    bags, crew = "lost bags again luggage missing", "friendly crew great service smiling"
+    rows = [(i, a, t.upper() if i % 2 else t) for a in ("Sky", "Blue") for i, t in enumerate([bags, crew] * 15)]
+    rows += [(90, "Sky", " ".join(reversed(bags.split()))), (91, "Sky", "no"), (92, None, bags), (93, "Sky", None)]
+    posts = spark.createDataFrame(rows, "tweet_id long, airline string, text string")
+    found, terms = P.post_topics(posts, k=3)
+    rows = found.collect()
+    assert len(rows) == 61 and {r.tweet_id for r in rows} == {*range(30), 90}
+    shares = {}
+    for r in rows:
+        assert len(r.shares) == 3 and min(r.shares) > 0 and abs(sum(r.shares) - 1) < 1e-9
+        assert r.topic == r.shares.index(max(r.shares))
+        shares.setdefault((r.airline, r.tweet_id % 2), []).append(r.shares)
+    for same in shares.values():
+        assert all(abs(a - b) < 1e-6 for s in same for a, b in zip(s, same[0]))
+    assert {r.airline for r in terms.collect()} == {"Sky", "Blue"}
+    assert P.post_topics(posts.filter("tweet_id > 90"), k=3)[0].count() == 0
+
+
+def test_inferred_shares_find_the_topic_of_a_clear_post(spark):
+    weights = spark.createDataFrame([("g", "bags", [0.9, 0.1]), ("g", "crew", [0.1, 0.9])], "g string, term string, weights array<double>")
+    docs = spark.createDataFrame([(1, "g", ["bags"] * 200), (2, "g", ["crew"] * 200 + ["new"]), (3, "g", ["new"])], "doc long, g string, terms array<string>")
+    got = {r.doc: r.shares for r in TP.infer_shares(docs, weights, "g", 2).collect()}
+    assert got.keys() == {1, 2} and got[1][0] > 0.8 and got[2][1] > 0.8
