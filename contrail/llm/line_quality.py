@@ -23,20 +23,21 @@ QUOTE_OR_BRACKET = r"""["'`(){}\[\]]"""
 MARKED_WORD = r"[\p{L}\p{N}][,.;:]?(?:[!?]{2,}|([#$%&*^~@])\1{2,})(?!\S)"
 # A separator between two entries of a menu or of a path to a page.
 SEPARATOR = r"(?<=\S )[|»›•·>/](?= \S)"
-# Code, comments, quotations and table rows use the same signs, and so do shell pipes, which start in lower case but are short.
+# Code, comments, quotations and table rows use the same signs. So do shell pipes, which start in lower case, and lists with
+# slashes, but these are short.
 NO_MENU = r"""[=(){}\[\]_"`\\;]|^\s*(?:[|>#]|//)"""
-PIPE = r"^\s*\p{Ll}[^»›•·]*$"
+PIPE = r"^\s*\p{Ll}[^»›•·]*$|^[^|»›•·>]*$"
 PIPE_SEPARATORS = 4
 # Stock phrases of pages in English, German, French and Spanish.
 BOILERPLATE = (
-    r"(?i)\b(?:all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados"
+    r"(?i)(?:(?:\bcopyright\b|©|\(c\)).{0,80})?\b(?:all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados"
     r"|(?:accept|use|uses|manage|allow) (?:all |our )?cookies|cookies? (?:policy|settings|preferences)"
     r"|privacy (?:policy|settings)|datenschutzerklärung|politique de confidentialité|política de privacidad"
-    r"|terms (?:of (?:use|service)|and conditions)|(?:enable|requires?|disabled) javascript|javascript is (?:disabled|required)"
+    r"|terms (?:of (?:use|service)|and conditions)|(?:please )?(?:enable|requires?|disabled) javascript(?: to (?:continue|view|use))?|javascript is (?:disabled|required)"
     r"|(?:log|sign) (?:in|up|out) (?:to|for|with|now|here)|subscribe to (?:our|the) newsletter|skip to (?:main )?content"
     r"|(?:share|follow us) on (?:facebook|twitter|instagram|linkedin)|read more|click here|lorem ipsum)\b"
 )
-BOILERPLATE_WORDS = 25
+MARKED_WORDS = 4
 
 
 def words_of(text: Column) -> Column:
@@ -66,10 +67,12 @@ def line_fails(line: Column) -> Column:
     words = count(rf"{WORD_CHAR}+")
     kinds = sum((F.contains(line, F.lit(mark)).cast("int") for mark in LOUD_MARKS), F.lit(0))
     jumble = (kinds >= 3) & (2 * count(r"\p{Punct}") > count(WORD_CHAR)) & ~line.rlike(QUOTE_OR_BRACKET)
-    marked = line.rlike(MARKED_WORD) & let(count(MARKED_WORD), lambda n: (n >= 3) & (3 * n >= words))
+    marked = line.rlike(MARKED_WORD) & let(count(MARKED_WORD), lambda n: (n >= MARKED_WORDS) & (3 * n >= words))
     navigation = line.rlike(SEPARATOR) & let(
         count(SEPARATOR), lambda n: (n >= 2) & (5 * n >= words) & ((n > PIPE_SEPARATORS) | ~line.rlike(PIPE))) & ~line.rlike(NO_MENU)
-    return jumble | marked | navigation | ((words <= BOILERPLATE_WORDS) & line.rlike(BOILERPLATE))
+    # A sentence may well hold a stock phrase; what fails is a line that is little else.
+    stock = line.rlike(BOILERPLATE) & (2 * F.length(F.regexp_replace(line, BOILERPLATE, "")) <= F.length(line))
+    return jumble | marked | navigation | stock
 
 
 def judge(docs: DataFrame, text_col: str = "text", min_words: int = 10, max_repeated_percent: int = 20,

@@ -42,7 +42,9 @@ PROSE = "The ferry left the harbour late, and nobody on board seemed to mind the
     ('"Yes," he said.', False), ("'No?!' - 'No!'", False), ("• Fresh bread", False), ("> quoted", False), ("- milk, 2 %", False), ("| Name | Age | City |", False),
     ("return f(x[i]);", False), ("});", False), ("if a > b:", False), ("return a | b | c", False), ("cat log | sort | uniq -c", False), ("=====", False),
     ("Buy!! this!! now!! or!! never!!", True), ("The%%% road### to&&& a village$$$", True), ("Start • Garden • Tools", True), ("home | news | sports | garden | tools | contact", True),
-    ("All rights reserved.", True), ("Please enable JavaScript to continue.", True), ("We use cookies.", True),
+    ("I want to read more about whales.", False), ("Both sides agreed on the terms and conditions.", False),
+    ("Wait!! What?? No!!", False), ("London / Paris / Rome", False), ("© 2021 The Example Company. All rights reserved.", True), ("Read more", True),
+    ("Privacy policy | Terms of use", True), ("All rights reserved.", True), ("Please enable JavaScript to continue.", True), ("We use cookies.", True),
 ])
 def test_lines(spark, line, fails):
     from pyspark.sql import functions as F
