@@ -14,7 +14,7 @@ from contrail.functions.sentiment import is_label, sentiment_score
 from contrail.functions.text import char_length, hashtags, mentions, word_count
 from contrail.functions.timeparse import parse_created, utc_date
 from contrail.operators import ratings as R
-from contrail.operators import running
+from contrail.operators import running, shifts
 from contrail.operators import terms as TM
 from contrail.sources.tables import tweets
 
@@ -208,3 +208,9 @@ def airline_rating_at_post(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts.join(before, ["airline", "created_utc"]).select(
         "tweet_id", "airline", "created_utc", "score", F.coalesce("n_before", F.lit(0)).alias("n_before"),
         F.try_divide("score_sum", "n_before").alias("rating_before"))
+
+
+def sentiment_shift_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods between shifts of each airline's sentiment, by UTC creation day, with their mean scores."""
+    posts = _dated_posts(spark, tables_dir).filter(F.col("airline").isNotNull())
+    return shifts.level_periods(posts, "airline", "day", "score")
