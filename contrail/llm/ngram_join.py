@@ -246,6 +246,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     without an id have a null ``component_id`` and link nothing. Ids should be
     unique; of rows that repeat one, each is linked by its own text. An empty table gives an
     empty result. N-grams count as equal if their 64-bit hashes are.
+    A similar pair is missed only if hashing puts nearly all of its n-grams into very few segments.
     """
     kind = docs.schema[id_col].dataType.simpleString()
 
