@@ -33,8 +33,10 @@ for _code, _terms in (("BY-NC", "Attribution-NonCommercial"), ("BY", "Attributio
     for _v, _scope in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic")):
         NAMES[f"CC-{_code}-{_v}"] = ((f"CC {_code} {_v}", f"CC-{_code}-{_v}", *(f"{a} Creative Commons {_terms} {_v} {x}License"
                                       for a in ("a", "the") for x in ("", f"{_scope} "))), (f"CC-{_code}-{_v}",))
-NOTICES = ("Licensed under {}.", "Released under {}.", "Distributed under {}.", "This work is licensed under {}.", "This project is licensed under {}.",
-           "This software is licensed under {}.", "This software is released under {}.")
+# Sentences that end in this may go on, as in "... the MIT License - see the LICENSE file for details".
+GOES_ON = "…"
+NOTICES = ("Licensed under {}…", "Released under {}…", "Distributed under {}…", "This work is licensed under {}…", "This project is licensed under {}…",
+           "This software is licensed under {}…", "This software is released under {}…")
 
 
 def _notice_id(name: str) -> str:
@@ -95,7 +97,8 @@ SENTENCES = {
 } | {
     "gpl-grant" if name == "GPL-3.0" else _notice_id(name).replace("notice", "grant"): _gnu_grants(*GNU[name]) for name in GNU
 } | {
-    _notice_id(name): (*(n.format(c) for c in called for n in NOTICES), *(f"SPDX-License-Identifier: {x}" for x in spdx))
+    _notice_id(name): (*(n.format(c) for c in called for n in NOTICES), *(f"SPDX-License-Identifier: {x}" for x in spdx),
+                       *(f"License: {x}" for x in (*spdx, *(c.removeprefix("the ") for c in called))))
     for name, (called, spdx) in NAMES.items()
 }
 # Licences by the sentences that must follow each other, whatever known sentences stand between them.

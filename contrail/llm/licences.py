@@ -14,7 +14,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.licence_texts import RULES, SENTENCES
+from contrail.llm.licence_texts import GOES_ON, RULES, SENTENCES
 from contrail.llm.storage import let
 
 # A known sentence starts and ends at one of these or at a line's end, and may have any of them within.
@@ -24,6 +24,9 @@ SIGN = r"(?i)licen[cs]e|permi|redistribut|warrant|public domain|(?:released|dist
 # An SPDX line may join several licences; each then counts as a line of its own.
 SPDX = "\nspdx license identifier\n"
 SPDX_JOINT = rf" (?:or|and|with) (?<={SPDX}[a-z0-9 ]{{0,200}})"
+# The no-endorsement sentence names whoever holds the copyright, such as "Example Inc." or "the University".
+ANY_HOLDER = "\nneither the names? of (?:[^ \n]+ ){1,16}?nor (?:the )?names of (?:(?:its|their|any|other) )?contributors".replace(" ", r"[ \n]")
+HOLDER = "\nneither the name of the copyright holder nor the names of its contributors"
 
 # Licences that are another one if this sentence follows before their first sentence comes again.
 UNLESS_FOLLOWED = {"BSD-2-Clause": "bsd-names"}
@@ -35,10 +38,10 @@ def normalised(sentence: str) -> str:
 
 
 def sentence_lines(text: Column) -> Column:
-    """The text normalised likewise, but with a line break wherever a line or a sentence may end."""
+    """The text normalised likewise, but with a line break wherever a line or a sentence may end, and one name for all holders."""
     ended = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), SENTENCE_END, "\n")
     lines = F.regexp_replace(F.regexp_replace(ended, r"[^\p{L}\p{N}\n]+", " "), r" ?\n[ \n]*", "\n")
-    return F.regexp_replace(lines, SPDX_JOINT, SPDX)
+    return F.regexp_replace(F.regexp_replace(lines, SPDX_JOINT, SPDX), ANY_HOLDER, HOLDER)
 
 
 def _holds(line: Column, name: str, sequence: tuple[str, ...]) -> Column:
@@ -59,8 +62,9 @@ def find_licences(docs: DataFrame, text_col: str = "text", licences_col: str = "
     known = {normalised(s): name for name, texts in sentences.items() for s in texts}
     ids = F.from_json(F.lit(json.dumps(known)), "map<string, string>")
     # The longest come first, as a line may end where a shorter sentence does.
-    any_known = "|".join(s.replace(" ", r"[ \n]") for s in sorted(known, key=len, reverse=True))
-    hits = F.transform(F.regexp_extract_all(sentence_lines(F.col(text_col)), F.lit(rf"(?<=\n)(?:{any_known})(?=\n)"), F.lit(0)),
+    goes_on = {normalised(s) for texts in sentences.values() for s in texts if s.endswith(GOES_ON)}
+    any_known = "|".join(s.replace(" ", r"[ \n]") + (r"(?=[ \n])" if s in goes_on else r"(?=\n)") for s in sorted(known, key=len, reverse=True))
+    hits = F.transform(F.regexp_extract_all(sentence_lines(F.col(text_col)), F.lit(rf"(?<=\n)(?:{any_known})"), F.lit(0)),
                        lambda s: F.element_at(ids, F.translate(s, "\n", " ")))
 
     def verdict(found: Column) -> Column:

@@ -125,3 +125,15 @@ def test_other_common_licences(spark):
         "Licensed under the GNU General Public License v2.0 or later.": ["GPL-2.0"],
     }
     assert _found(spark, texts) == list(texts.values())
+
+
+def test_bsd_licence_of_any_holder_and_notices_that_go_on(spark):
+    bsd = "\n".join(licences.SENTENCES[k][0] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"))
+    # Company and project names are made up for the test.
+    holders = ["Example Inc.", "the University", "Example, Ltd. and Sons", "the copyright holders"]
+    named = [textwrap.fill(bsd.replace("the copyright holder nor", f"{h} nor"), width) for h in holders for width in (60, 75)]
+    assert _found(spark, named) == [["BSD-3-Clause"]] * len(named)
+    assert _found(spark, [
+        "This project is licensed under the MIT License - see the LICENSE file for details.", "License: MIT", "## License\n\nApache-2.0\n",
+        "Licensed under the GPL v2 or later, see COPYING", "License: MITRE", "Driving license: Apache-2.0 helicopters",
+        "SPDX-License-Identifier: MIT-0"]) == [["MIT"], ["MIT"], ["Apache-2.0"], ["GPL-2.0"], [], [], []]
