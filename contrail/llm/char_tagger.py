@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -26,16 +27,43 @@ class Tagger(NamedTuple):
     moves: np.ndarray
 
     def tags(self, windows: np.ndarray) -> np.ndarray:
-        """Best tag sequence (Viterbi) of each window of character ids, [window, position]."""
-        scores = self._scores(windows)[0]
-        best, back = scores[0], []
+        """Best tag sequence of each window of character ids, [window, position], each window by itself."""
+        return self.best_path(self.scores(windows), np.ones(len(windows), bool))
+
+    def scores(self, windows: np.ndarray) -> np.ndarray:
+        """Tag scores [window, position, tag]."""
+        return self._scores(windows)[0].swapaxes(0, 1)
+
+    def best_path(self, blocks: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Best tags (Viterbi) of whole sequences whose scores [block, position, tag] are cut into equal blocks.
+
+        ``starts`` marks the first block of each sequence; tag 0 stands before it. All blocks are
+        worked on at once: first the best way through each from every tag to every tag, then the
+        tags at the borders along each sequence, then the tags within the blocks.
+        """
+        n, length, kinds = blocks.shape
+        moves = self.moves[..., None]
+        scores = np.ascontiguousarray(blocks.transpose(1, 2, 0))  # blocks last, so that each step runs along them
+        through = moves + scores[0]
         for now in scores[1:]:
-            paths = best[:, :, None] + self.moves
-            back.append(paths.argmax(1))
-            best = paths.max(1) + now
-        path = [best.argmax(1)]
-        for step in reversed(back):
-            path.append(np.take_along_axis(step, path[-1][:, None], 1)[:, 0])
+            through = reduce(np.maximum, (through[:, k, None] + moves[k] for k in range(kinds))) + now
+        through = through.transpose(2, 0, 1)
+        best, before = np.zeros(kinds), np.zeros((n, kinds), np.int64)
+        ends, last = np.append(starts[1:], True), np.zeros(n, np.int64)
+        for b in range(n):
+            ways = through[b, :1] if starts[b] else best[:, None] + through[b]
+            before[b], best = ways.argmax(0), ways.max(0).astype(float)
+            last[b], best = best.argmax(), best - best.max()
+        for b in range(n - 2, -1, -1):
+            if not ends[b]:
+                last[b] = before[b + 1, last[b + 1]]
+        best, ways_in = self.moves[before[np.arange(n), last]].T + scores[0], []
+        for now in scores[1:]:
+            ways_in.append(best)
+            best = reduce(np.maximum, (best[k] + moves[k] for k in range(kinds))) + now
+        path = [last]
+        for best in reversed(ways_in):
+            path.append((best + self.moves[:, path[-1]]).argmax(0))
         return np.stack(path[::-1], 1)
 
     def _scores(self, windows: np.ndarray) -> tuple[np.ndarray, list]:

@@ -2,15 +2,16 @@
 
 Exact rules find the usual spellings. A character-level tagger, trained on labelled spans, adds
 spellings that they miss, such as ``jo (at) mail (dot) com`` or a phone number without
-its ``+``. It reads overlapping windows; each character takes the tag from the window in whose
-middle it lies, so that one sequence of tags for the whole text decides on its spans.
+its ``+``. It reads overlapping windows. Where two overlap, their scores are blended, the nearer
+middle counting more, and the best sequence of tags is then found once over all windows in a row.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import islice
+from itertools import accumulate, islice
 from random import Random
 from string import ascii_letters, ascii_lowercase, digits
 
@@ -138,20 +139,45 @@ def _windows(text: str) -> list[int]:
 def tagged_spans(texts: list[str], model: char_tagger.Tagger) -> list[list[Span]]:
     """Spans that the tagger finds in each whole text and that pass their kind's check."""
     places = [(i, k) for i, text in enumerate(texts) for k in _windows(text)]
-    tags: dict[int, np.ndarray] = {}
-    quarter = WINDOW // 4
+    found: list[list[Span]] = [[] for _ in texts]
+    first = 0
+    while first < len(places):
+        end = min(first + WINDOWS_AT_ONCE, len(places))
+        while end < len(places) and places[end][0] == places[end - 1][0]:
+            end += 1
+        tags: dict[int, np.ndarray] = {}
+        for (i, k), block in _tagged_blocks(texts, places[first:end], model):
+            if i not in tags:
+                tags[i] = np.zeros(len(texts[i]) + 3 * STRIDE, np.int8)
+            tags[i][(k + 1) * STRIDE:(k + 2) * STRIDE] = block  # the text starts one block into its tags
+        for i, found_tags in tags.items():
+            found[i] = _spans(texts[i], found_tags[STRIDE:STRIDE + len(texts[i])])
+        first = end
+    return found
+
+
+def _tagged_blocks(texts: list[str], places: list[tuple[int, int]], model: char_tagger.Tagger) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+    """Tags of each block of ``STRIDE`` characters under the windows at ``places`` (text, block), decoded row by row of windows."""
+    halves = np.empty((len(places), 2, STRIDE, len(model.bias)), np.float32)
     for first in range(0, len(places), WINDOWS_AT_ONCE):
         some = places[first:first + WINDOWS_AT_ONCE]
         windows = np.full((len(some), WINDOW), char_tagger.PADDING)
         for row, (i, k) in zip(windows, some):
             part = texts[i][max(0, k * STRIDE):k * STRIDE + WINDOW]
             row[max(0, -k * STRIDE):][: len(part)] = char_tagger.char_ids(part)
-        for (i, k), found in zip(some, model.tags(windows)):
-            if i not in tags:
-                tags[i] = np.zeros(len(texts[i]) + 2 * WINDOW, np.int8)
-            middle = k * STRIDE + WINDOW + quarter  # the text starts one window into its tags
-            tags[i][middle:middle + 2 * quarter] = found[quarter:3 * quarter]
-    return [_spans(text, tags[i][WINDOW:WINDOW + len(text)]) if i in tags else [] for i, text in enumerate(texts)]
+        halves[first:first + len(some)] = model.scores(windows).reshape(len(some), 2, STRIDE, -1)
+    opens = np.array([n == 0 or places[n - 1] != (i, k - 1) for n, (i, k) in enumerate(places)])
+    at = np.arange(len(places)) + np.cumsum(opens) - 1  # each row of windows has one block more than windows
+    blocks = np.empty((at[-1] + 2, *halves.shape[2:]), np.float32)
+    blocks[at + 1] = halves[:, 1]
+    nearer = (np.arange(STRIDE, dtype=np.float32)[:, None] + 0.5) / STRIDE
+    blocks[at] = np.where(opens[:, None, None], halves[:, 0], nearer * halves[:, 0] + (1 - nearer) * np.roll(halves[:, 1], 1, 0))
+    starts = np.zeros(len(blocks), bool)
+    starts[at[opens]] = True
+    covered: list[tuple[int, int]] = [(0, 0)] * len(blocks)
+    for b, (i, k) in zip(at.tolist(), places):
+        covered[b:b + 2] = (i, k), (i, k + 1)
+    yield from zip(covered, model.best_path(blocks, starts))
 
 
 def _spans(text: str, tags: np.ndarray) -> list[Span]:
@@ -169,6 +195,13 @@ def _spans(text: str, tags: np.ndarray) -> list[Span]:
     return spans
 
 
+def apart(spans: list[Span], others: list[Span]) -> list[Span]:
+    """The ``spans`` that overlap none of the ``others``."""
+    others = sorted(others, key=lambda s: s[1])
+    starts, reach = [s[1] for s in others], list(accumulate((s[2] for s in others), max, initial=0))
+    return [s for s in spans if reach[bisect_left(starts, s[2])] <= s[1]]
+
+
 def find_personal_data(docs: DataFrame, model: char_tagger.Tagger, text_col: str = "text", spans_col: str = "personal_data") -> DataFrame:
     """``docs`` with the personal data of each whole text: an array of (kind, start, end, by_rule).
 
@@ -185,7 +218,7 @@ def find_personal_data(docs: DataFrame, model: char_tagger.Tagger, text_col: str
             rows = []
             for exact, tagged in zip(map(rule_spans, texts), tagged_spans(texts, model)):
                 spans = [(*s, True) for s in exact]
-                spans += [(*s, False) for s in tagged if not any(s[1] < end and start < s[2] for _, start, end in exact)]
+                spans += [(*s, False) for s in apart(tagged, exact)]
                 rows.append([dict(zip(("kind", "start", "end", "by_rule"), s))
                              for s in sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))])
             yield pd.Series(rows, dtype=object)

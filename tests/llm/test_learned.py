@@ -2,6 +2,8 @@
 
 import random
 import re
+import time
+from itertools import product
 
 import numpy as np
 import pytest
@@ -129,6 +131,42 @@ def test_personal_data_table(spark, tagger):
     assert personal_data.find_personal_data(docs.limit(0), tagger[1]).count() == 0
 
 
+def test_span_rich_text_takes_seconds(tagger):
+    text = " ".join(f"10.{k % 256}.{k // 256 % 256}.7 up," for k in range(100_000))
+    start = time.monotonic()
+    exact = personal_data.rule_spans(text)
+    assert len(exact) == 100_000 and personal_data.apart(exact, exact) == []
+    assert personal_data.apart([("ip", e, e + 1) for _, _, e in exact], exact) == [("ip", e, e + 1) for _, _, e in exact]
+    assert time.monotonic() - start < 10
+
+
+def test_overlap_equals_brute_force():
+    random.seed(3)
+    some = lambda: [("ip", a, a + random.randrange(1, 9)) for a in random.choices(range(60), k=random.randrange(6))]
+    for _ in range(2000):
+        spans, others = some(), some()
+        assert personal_data.apart(spans, others) == [s for s in spans if not any(s[1] < b and a < s[2] for _, a, b in others)]
+
+
+def test_best_path_over_blocks_equals_all_paths():
+    rng = np.random.default_rng(5)
+    weights = [np.zeros(1)] * 6
+    for _ in range(20):
+        model = char_tagger.Tagger(*weights, rng.normal(size=(3, 3)))
+        blocks, starts = rng.normal(size=(4, 2, 3)), np.array([True, False, False, True])
+        got = model.best_path(blocks, starts)
+        for part in (slice(0, 3), slice(3, 4)):
+            scores = blocks[part].reshape(-1, 3)
+            value = lambda tags: sum(model.moves[a, b] + s[b] for a, b, s in zip((0, *tags), tags, scores))
+            assert tuple(got[part].ravel()) == max(product(range(3), repeat=len(scores)), key=value)
+
+
+def test_items_on_the_borders_of_windows_are_found_whole(tagger):
+    texts = [f"{('walked until evening ' * 30)[k:]}jane(at)example.com{' and the road was long' * 20}" for k in range(128)]
+    found = [[t[a:b] for _, a, b in spans] for t, spans in zip(texts, personal_data.tagged_spans(texts, tagger[1]))]
+    assert found == [["jane(at)example.com"]] * len(texts)
+
+
 def test_gradient_of_the_tagger_lowers_its_loss():
     x = np.random.default_rng(1).integers(97, 123, (300, 20))
     tags = (x == 101).astype(np.int64) | np.roll(x == 101, 1, 1)  # an e and the character after it
