@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from contrail.functions.timeparse import utc_date
 from contrail.operators import baskets as B
 from contrail.operators import orders as O
+from contrail.operators.itemset_updates import add_month, monthly_itemsets
+from contrail.session import checkpointed, run_dir
 from contrail.sources.tables import order_lines, products, purchases
 
 MIN_SUPPORT = 0.005
@@ -171,3 +174,22 @@ def next_order_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     headers = purchases(spark, tables_dir).select("order_id", "shopper_id", "order_number")
     steps = order_steps(headers, order_lines(spark, tables_dir).select("order_id", "product_id"))
     return B.next_basket_rules(steps, MIN_SUPPORT, MIN_CONFIDENCE)
+
+
+def monthly_baskets(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Baskets of the orders with a header, with the first day of the UTC month they were placed in."""
+    month = F.trunc(utc_date(F.min("placed_at")), "month")
+    return B.baskets(lines).join(headers.groupBy("order_id").agg(month.alias("month")), "order_id").select("month", "items").filter("month IS NOT NULL")
+
+
+def itemset_updates_job(spark: SparkSession, tables_dir: str, store: str | None = None, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """The frequent product sets of each month and all before it, and whether they are new, kept or dropped.
+
+    The sets live in a table under ``store`` (by default a new one under the shared folder), to
+    which each month's orders are added in turn. Months that it holds already are left as they are.
+    """
+    store = store or run_dir(spark, "itemsets")
+    found = checkpointed(monthly_baskets(purchases(spark, tables_dir), order_lines(spark, tables_dir)))
+    for row in found.select("month").distinct().orderBy("month").collect():
+        add_month(found.filter(F.col("month") == row["month"]), row["month"], store, min_support)
+    return monthly_itemsets(spark, store)
