@@ -47,8 +47,8 @@ class MinedItemsets:
 
 
 def mine_itemsets(basket_df: DataFrame, min_support: float = 0.005, items_col: str = "items",
-                  ends: Callable[[Column], Column] | None = None) -> MinedItemsets:
-    """All itemsets contained in at least ``ceil(min_support x N)`` baskets.
+                  ends: Callable[[Column], Column] | None = None, longest: int | None = None) -> MinedItemsets:
+    """All itemsets, of at most ``longest`` items if given, contained in at least ``ceil(min_support x N)`` baskets.
 
     With ``ends``, items for which it holds may only end a set; baskets must have them last,
     and items of a set keep the order of the baskets.
@@ -67,7 +67,7 @@ def mine_itemsets(basket_df: DataFrame, min_support: float = 0.005, items_col: s
     held, levels = b.filter("size(rest) > 0").select(F.slice("rest", 1, 0).alias("items"), "rest"), [b]
     after = lambda x, i: F.slice("rest", i + 2, F.size("rest"))
     rest = after if ends is None else lambda x, i: F.when(ends(x), F.slice("rest", 1, 0)).otherwise(after(x, i))
-    while n:
+    while n and (longest is None or len(levels) <= longest):
         counts = held.select("items", F.explode("rest").alias("item")).groupBy("items", "item").agg(F.count(F.lit(1)).alias("freq"))
         frequent = checkpointed(counts.filter(F.col("freq") >= threshold))
         size = frequent.count()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.text import english_stop_words, remove_words, topic_terms, word_tokens
 from contrail.operators import ratings as R
+from contrail.operators import term_groups as TG
 from contrail.operators import terms as TM
 from contrail.operators.baskets import min_count
 from contrail.plans.feedback import extreme_picks
@@ -158,3 +159,8 @@ def sentiment_term_rules(spark: SparkSession, tables_dir: str, min_support: floa
     return found.filter(confidence >= min_confidence).join(classes, "airline_sentiment").select(
         "terms", "airline_sentiment", "n_posts", "n_class", confidence.alias("confidence"),
         (confidence / (F.col("in_class") / F.lit(n))).alias("lift"))
+
+
+def term_groups(spark: SparkSession, tables_dir: str, min_support: float = 0.005) -> DataFrame:
+    """Topic terms grouped by how often posts use them together, to see the themes of the feedback without a topic model."""
+    return TG.term_groups(_posts(spark, tables_dir), topic_terms("text"), min_support)
