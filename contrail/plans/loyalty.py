@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from contrail.functions.sentiment import is_label
 from contrail.functions.timeparse import parse_created, utc_date
 from contrail.operators import orders as O
+from contrail.operators.recommend import recommended
 from contrail.session import checkpointed, run_dir
-from contrail.sources.tables import order_lines, purchases, tweets
+from contrail.sources.tables import order_lines, products, purchases, tweets
 
 REORDER_FEATURES = ("orders_before", "log_orders", "share_of_orders", "orders_since", "log_basket", "product_again", "log_product")
 SPLIT_SALT = "reorder:"
@@ -102,3 +103,36 @@ def reorder_prediction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     predictions, area = reorder_predictions(headers, order_lines(spark, tables_dir))
     spark.createDataFrame([("area_under_roc", area)], "metric string, value double").coalesce(1).write.parquet(run_dir(spark, "reorder-report"))
     return predictions
+
+
+def shopper_recommendations(headers: DataFrame, lines: DataFrame, catalogue: DataFrame, k: int = 10) -> tuple[DataFrame, DataFrame]:
+    """``k`` products new to each shopper, from all earlier orders, tested on the latest; and how often they were bought then.
+
+    The second table compares the share of recommended products in the latest orders with that of
+    the most bought products new to each shopper.
+    """
+    latest = headers.groupBy("shopper_id").agg(F.max(F.struct("order_number", "order_id"))["order_id"].alias("latest_id"))
+    placed = lines.select("order_id", "product_id").distinct().join(catalogue.select("product_id").distinct(), "product_id", "left_semi").join(
+        headers.select("order_id", "shopper_id"), "order_id").join(latest, "shopper_id")
+    is_latest = F.col("order_id") == F.col("latest_id")
+    pairs = checkpointed(placed.groupBy("shopper_id", "product_id").agg(
+        F.count(F.when(~is_latest, 1)).alias("n_orders"), F.max(is_latest).alias("in_latest")))
+    bought_next = pairs.filter("in_latest").groupBy("shopper_id").agg(F.collect_set("product_id").alias("next"))
+    found = checkpointed(recommended(pairs.filter("n_orders > 0"), k).join(bought_next, "shopper_id", "left").withColumn(
+        "next", F.coalesce("next", F.array().cast("array<long>"))))
+    share = lambda products: F.sum(F.size(F.array_intersect(products, "next"))) / F.sum(F.size(products))
+    report = found.agg(share(F.col("best.product_id")).alias("recommended"), share(F.col("popular")).alias("most_bought"))
+    rows = found.select("shopper_id", "next", F.posexplode("best").alias("place", "product"))
+    return rows.select("shopper_id", (F.col("place") + 1).alias("rank"), "product.product_id", "product.score",
+                       F.array_contains("next", F.col("product.product_id")).alias("bought_next")), report
+
+
+def shopper_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for every shopper that they never bought, and whether their latest order has them.
+
+    The shares bought are written to a ``recommendations-report`` folder under the shared folder.
+    """
+    headers = O.distinct_headers(purchases(spark, tables_dir)).filter("shopper_id IS NOT NULL")
+    found, report = shopper_recommendations(headers, order_lines(spark, tables_dir), products(spark, tables_dir))
+    report.write.parquet(run_dir(spark, "recommendations-report"))
+    return found

@@ -49,3 +49,35 @@ def test_predictions_without_returning_shoppers(spark, sf001):
     heads = spark.read.parquet(f"{sf001}/purchases.parquet").limit(0)
     predictions, area = P.reorder_predictions(heads, spark.read.parquet(f"{sf001}/order_lines.parquet"))
     assert predictions.count() == 0 and area is None
+
+
+def test_recommendations_are_new_to_the_shopper_and_beat_chance(spark, sf001):
+    read = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet")
+    found, report = P.shopper_recommendations(P.O.distinct_headers(read("purchases")), read("order_lines"), read("products"))
+    earlier, latest = {}, {}
+    for shopper, product, last in duck(sf001).execute("""
+        WITH h AS (SELECT DISTINCT order_id, shopper_id, order_number FROM purchases),
+        r AS (SELECT *, row_number() OVER (PARTITION BY shopper_id ORDER BY order_number DESC, order_id DESC) = 1 AS last FROM h)
+        SELECT DISTINCT shopper_id, product_id, last FROM r JOIN order_lines USING (order_id) SEMI JOIN products USING (product_id)""").fetchall():
+        (latest if last else earlier).setdefault(shopper, set()).add(product)
+    candidates = set().union(*earlier.values())
+    rows = {}
+    for r in found.orderBy("shopper_id", "rank").collect():
+        rows.setdefault(r.shopper_id, []).append(r)
+    assert set(rows) == {s for s in earlier if candidates - earlier[s]}
+    for shopper, got in rows.items():
+        new = candidates - earlier[shopper]
+        assert [r.rank for r in got] == list(range(1, min(10, len(new)) + 1)) and len({r.product_id for r in got}) == len(got)
+        assert {r.product_id for r in got} <= new and all(a.score >= b.score for a, b in zip(got, got[1:]))
+        assert all(r.bought_next == (r.product_id in latest.get(shopper, ())) for r in got)
+    every = [r.bought_next for got in rows.values() for r in got]
+    chance = [p in latest.get(s, ()) for s in rows for p in candidates - earlier[s]]
+    shares = report.first()
+    assert shares.recommended == pytest.approx(sum(every) / len(every)) and shares.recommended > sum(chance) / len(chance)
+    print("recommended, most bought, chance:", shares, sum(chance) / len(chance))
+
+
+def test_recommendations_without_earlier_orders(spark, sf001):
+    read = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet")
+    found, report = P.shopper_recommendations(read("purchases").limit(0), read("order_lines"), read("products"))
+    assert found.count() == 0 and report.first().recommended is None
