@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def recommended(bought: DataFrame, k: int = 10, rank: int = 16, seed: int = 42) -> DataFrame:
+def recommended(bought: DataFrame, k: int = 10, rank: int = 4, seed: int = 42) -> DataFrame:
     """Per shopper, the ``k`` products never bought that a factor model scores highest, and the ``k`` most popular ones.
 
     ``bought`` has one row per ``shopper_id`` and ``product_id`` with ``n_orders``; ids must fit
@@ -24,7 +24,7 @@ def recommended(bought: DataFrame, k: int = 10, rank: int = 16, seed: int = 42)
     result = spark.createDataFrame([], "shopper_id long, best array<struct<product_id: long, score: double>>, popular array<long>")
     if not sizes:
         return result
-    model = ALS(rank=rank, maxIter=8, regParam=0.05, implicitPrefs=True, alpha=10.0, seed=seed, userCol="shopper_id", itemCol="product_id",
+    model = ALS(rank=rank, maxIter=8, regParam=0.05, implicitPrefs=True, alpha=1.0, seed=seed, userCol="shopper_id", itemCol="product_id",
                 ratingCol="n_orders").fit(bought.select("shopper_id", "product_id", F.col("n_orders").cast("float")))
     by_buyers = bought.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").limit(k + 2 ** sizes[-1])
     most_bought = [r["product_id"] for r in by_buyers.collect()]  # no more than the heaviest shopper knows twice over
