@@ -14,6 +14,8 @@ from contrail.functions.sentiment import is_label
 from contrail.functions.timeparse import parse_created, utc_date
 from contrail.operators import orders as O
 from contrail.operators.recommend import recommended
+from contrail.operators.segments import with_segment
+from contrail.plans.orders import shopper_reorder_profile
 from contrail.session import checkpointed, run_dir
 from contrail.sources.tables import order_lines, products, purchases, tweets
 
@@ -136,3 +138,19 @@ def shopper_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFra
     found, report = shopper_recommendations(headers, order_lines(spark, tables_dir), products(spark, tables_dir))
     report.write.parquet(run_dir(spark, "recommendations-report"))
     return found
+
+
+def shopper_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five segments of shoppers by how often, how much and how recently they order.
+
+    Each segment's size and mean figures are written to a ``segments-report`` folder under the shared folder.
+    """
+    latest = purchases(spark, tables_dir).groupBy("shopper_id").agg(F.max("placed_at").alias("latest"))
+    idle = F.unix_micros(latest.agg(F.max("latest")).scalar()) - F.unix_micros("latest")
+    profile = shopper_reorder_profile(spark, tables_dir).select("shopper_id", "orders", "mean_basket")
+    shoppers = profile.join(latest, "shopper_id").select("shopper_id", "orders", "mean_basket", (idle / 86_400e6).alias("days_idle"))
+    found = with_segment(shoppers, {"often": F.log("orders"), "much": F.col("mean_basket"), "recently": F.col("days_idle")})
+    found.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("shoppers"), F.avg("orders").alias("orders"), F.avg("mean_basket").alias("mean_basket"),
+        F.avg("days_idle").alias("days_idle")).write.parquet(run_dir(spark, "segments-report"))
+    return found

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.timeparse import utc_date, utc_hour, utc_iso_weekday
 from contrail.operators import orders as O
+from contrail.operators.forecast import daily_forecast
+from contrail.session import checkpointed, run_dir
 from contrail.sources.tables import order_lines, products, purchases
 
 SAMPLE_SALT = "sample:"
@@ -51,9 +55,11 @@ def order_lines_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Partitioned by order once: the collapse of repeats and the header lookup share that placement.
     lines = order_lines(spark, tables_dir).repartition("order_id").groupBy(
         "order_id", "add_to_cart_order", "product_id", "reordered").agg(F.count(F.lit(1)).alias("dup_count"))
-    known = products(spark, tables_dir).select("product_id").distinct().withColumn("_known", F.lit(True))
+    # Written first, so that lines of a hot product can be split; lines without a product are spread by order and match nothing.
+    known = checkpointed(products(spark, tables_dir).select(F.col("product_id").alias("_key")).dropna().distinct()).withColumn("_known", F.lit(True))
     headed = purchases(spark, tables_dir).select("order_id").distinct().withColumn("_headed", F.lit(True))
-    j = lines.join(headed, "order_id", "left").join(known, "product_id", "left")
+    same = (F.coalesce("product_id", "order_id") == F.col("_key")) & (F.col("product_id").isNotNull() == F.col("_known"))
+    j = lines.join(headed, "order_id", "left").join(known, same, "left")
     reason = (
         F.when(F.col("product_id").isNull(), F.lit("null_product"))
         .when(F.col("_known").isNull(), F.lit("unknown_product"))
@@ -197,3 +203,29 @@ def approx_distinct_shoppers_per_product(spark: SparkSession, tables_dir: str) -
     return j.groupBy("product_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("shopper_id", HLL_LG_K)).cast("double").alias("shoppers")
     )
+
+
+def department_demand_forecast(daily: DataFrame, first: dt.date, last: dt.date, days: int = 14) -> tuple[DataFrame, DataFrame]:
+    """Forecasts of each department's lines: of the latest ``days`` days beside their actual lines, and of the days after them.
+
+    ``daily`` has ``department``, ``day`` and ``n``, the lines. The first table is made without the days it forecasts.
+    """
+    actual = daily.select("department", "day", F.col("n").alias("actual"))
+    tested = daily_forecast(daily, "department", first, last - dt.timedelta(days), days).join(actual, ["department", "day"], "left")
+    return tested.withColumn("actual", F.coalesce("actual", F.lit(0))), daily_forecast(daily, "department", first, last, days)
+
+
+def department_demand_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected and actual lines of each department on the latest 14 days, forecast from the days before them.
+
+    The next 14 days' forecast is written to a ``demand-forecast`` folder under the shared folder, and the mean
+    absolute error of each department on the latest ones to ``demand-forecast-errors``.
+    """
+    span = purchases(spark, tables_dir).agg(utc_date(F.min("placed_at")).alias("first"), utc_date(F.max("placed_at")).alias("last")).first()
+    daily = checkpointed(department_daily_lines(spark, tables_dir).select("department", "day", F.col("lines").alias("n")))
+    today = dt.date(1970, 1, 1)  # without orders there is nothing to forecast, from any day
+    tested, ahead = department_demand_forecast(daily, span.first or today, span.last or today)
+    ahead.write.parquet(run_dir(spark, "demand-forecast"))
+    tested.groupBy("department").agg(F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mean_absolute_error")).write.parquet(
+        run_dir(spark, "demand-forecast-errors"))
+    return tested.select("department", "day", "forecast", "actual")

@@ -86,6 +86,13 @@ def stream_dropped_late_posts(spark: SparkSession, tables_dir: str) -> DataFrame
     return J.read_lost_posts(spark, out)
 
 
+def stream_complaint_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each poster's complaints about an airline as episodes, so that customer care handles one case instead of many posts."""
+    out, ck = _folders(spark, "complaint-episodes")
+    J.complaint_episodes_stream(spark, tables_dir, out, ck)
+    return J.read_complaint_episodes(spark, out)
+
+
 def stream_order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bought item with its order's shopper and time and its product's names, joined from two streams."""
     out, ck = _folders(spark, "order-facts")

@@ -46,3 +46,13 @@ SELECT DISTINCT l.order_id, l.add_to_cart_order, h.shopper_id, h.placed_at, l.pr
 FROM order_lines l JOIN (SELECT DISTINCT order_id, shopper_id, placed_at FROM purchases) h USING (order_id)
 LEFT JOIN products p ON l.product_id = p.product_id
 """
+
+STREAM_COMPLAINT_EPISODES_SQL = f"""
+WITH c AS (SELECT name, airline, tweet_id, negativereason AS reason, {CREATED_UTC} AS made FROM tweets
+           WHERE airline IS NOT NULL AND trim(airline_sentiment, ' ') = 'negative' AND {CREATED_UTC} IS NOT NULL),
+g AS (SELECT *, coalesce(made - lag(made) OVER (PARTITION BY name, airline ORDER BY made) >= INTERVAL 24 HOUR, true) AS opens FROM c),
+e AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY name, airline ORDER BY made) AS episode FROM g)
+SELECT name, airline, min(made) AS started_at, max(made) AS ended_at, count(DISTINCT tweet_id) AS posts,
+       coalesce(list_sort(list(DISTINCT reason) FILTER (WHERE reason IS NOT NULL)), []) AS reasons
+FROM e GROUP BY name, airline, episode
+"""

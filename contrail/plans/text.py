@@ -152,9 +152,10 @@ def sentiment_term_rules(spark: SparkSession, tables_dir: str, min_support: floa
     single = checkpointed(rules(posts.select("airline_sentiment", F.explode(F.transform("terms", lambda t: F.array(t))).alias("terms"))))
     common = [r[0] for r in single.select(F.col("terms")[0]).distinct().collect()]
     left = posts.withColumn("terms", F.filter("terms", lambda t: t.isin(common)))
-    pairs = F.flatten(F.transform("terms", lambda t, i: F.transform(
-        F.slice("terms", i + 2, F.size("terms")), lambda u: F.array(t, u))))
-    found = single.unionByName(rules(left.select("airline_sentiment", F.explode(pairs).alias("terms"))))
+    # One term at a time, so that a long post's pairs are never held at once.
+    firsts = left.select("airline_sentiment", "terms", F.posexplode("terms").alias("place", "term"))
+    pairs = F.transform(F.slice("terms", F.col("place") + 2, F.size("terms")), lambda u: F.array("term", u))
+    found = single.unionByName(rules(firsts.select("airline_sentiment", F.explode(pairs).alias("terms"))))
     confidence = F.col("n_class") / F.col("n_posts")
     return found.filter(confidence >= min_confidence).join(classes, "airline_sentiment").select(
         "terms", "airline_sentiment", "n_posts", "n_class", confidence.alias("confidence"),

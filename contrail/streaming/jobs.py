@@ -17,6 +17,7 @@ from contrail.functions.sentiment import is_label, sentiment_score
 from contrail.functions.text import topic_terms
 from contrail.functions.timeparse import parse_created, utc_date
 from contrail.operators.classify import load_model, predict, with_tokens
+from contrail.operators.episodes import with_episode
 from contrail.operators.running import totals_before
 from contrail.plans.ingest import checked_exports
 from contrail.sources.tables import TWEET_COLUMNS, TWEET_SCHEMA, products, stream_table
@@ -354,6 +355,35 @@ def read_lost_posts(spark: SparkSession, out_dir: str, lateness_seconds: int = 2
     return posts.join(newest, "collected_at").filter(late).select("tweet_id", "airline", "created_utc")
 
 
+COMPLAINT_KEY = ["name", "airline", "tweet_id", "reason", "day"]
+COMPLAINT_SCHEMA = "name string, airline string, tweet_id bigint, reason string, day date, first_at timestamp, last_at timestamp"
+
+
+def complaint_episodes_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                              max_files_per_trigger: int | None = None) -> None:
+    """Keep when each complaint was made, for :func:`read_complaint_episodes`.
+
+    The state has one small row per complaint, so a busy poster's complaints are spread over all tasks.
+    """
+    src = stream_table(spark, source_dir, "tweets", TWEET_SCHEMA, max_files_per_trigger)
+    at = parse_created("tweet_created")
+    rows = src.filter(F.col("airline").isNotNull() & is_label("airline_sentiment", "negative")).select(
+        "name", "airline", "tweet_id", F.col("negativereason").alias("reason"), at.alias("at")).filter("at IS NOT NULL")
+    made = rows.withColumn("day", utc_date("at")).groupBy(*COMPLAINT_KEY).agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
+    _update_log(spark, made, out_dir, checkpoint)
+
+
+def read_complaint_episodes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Episodes of complaints by one poster about one airline, each less than 24 hours after the one before.
+
+    A late post that closes the gap between two episodes joins them.
+    """
+    made = read_latest(spark, _p(out_dir, "updates"), COMPLAINT_KEY, T._parse_datatype_string(COMPLAINT_SCHEMA))
+    return with_episode(made, ["name", "airline"]).groupBy("name", "airline", "started_at").agg(
+        F.max("last_at").alias("ended_at"), F.count_distinct("tweet_id").alias("posts"),
+        F.sort_array(F.collect_set("reason")).alias("reasons"))
+
+
 SCORED_SCHEMA = "tweet_id bigint, airline string, predicted_label string, probability double"
 
 
@@ -377,6 +407,7 @@ UPDATE_LOGS = {
     "hourly_sentiment": ("updates", ["airline", "window_start"],
                          "airline string, window_start timestamp, n bigint, negatives bigint, positives bigint"),
     "term_counts": ("updates", ["airline", "term"], "airline string, term string, term_count bigint"),
+    "complaint_episodes": ("updates", COMPLAINT_KEY, COMPLAINT_SCHEMA),
     "order_volume": ("counts", ["window_start"], "window_start timestamp, orders bigint, shoppers bigint"),
 }
 

@@ -1,8 +1,13 @@
 """Who comes back: reference SQL, and the laws of the reorder predictions."""
 
+import math
+
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import assert_same, duck
+from contrail.operators.segments import with_segment
 from contrail.plans import loyalty as P
 from contrail.plans import loyalty_sql as S
 
@@ -81,3 +86,31 @@ def test_recommendations_without_earlier_orders(spark, sf001):
     read = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet")
     found, report = P.shopper_recommendations(read("purchases").limit(0), read("order_lines"), read("products"))
     assert found.count() == 0 and report.first().recommended is None
+
+
+def test_shopper_segments(spark, sf001):
+    rows = P.shopper_segments_job(spark, sf001).collect()
+    want = duck(sf001).execute("""
+        WITH h AS (SELECT DISTINCT order_id, shopper_id, placed_at FROM purchases),
+        l AS (SELECT order_id, count(DISTINCT add_to_cart_order) AS n FROM order_lines GROUP BY 1)
+        SELECT shopper_id, count(*), coalesce(sum(n), 0) / count(*),
+               date_diff('second', max(placed_at), (SELECT max(placed_at) FROM h)) / 86400 FROM h LEFT JOIN l USING (order_id) GROUP BY 1""").fetchall()
+    found = sorted((r.shopper_id, r.orders, r.mean_basket, r.days_idle) for r in rows)
+    assert len(found) == len(want) and all(a == pytest.approx(b) for a, b in zip(found, sorted(want)))
+    x = np.array([(math.log(r.orders), r.mean_basket, r.days_idle) for r in rows])
+    x = (x - x.mean(0)) / x.std(0)
+    segment = np.array([r.segment for r in rows])
+    sizes = np.bincount(segment)
+    assert len(sizes) == 5 and all(sizes > 0) and list(sizes) == sorted(sizes, reverse=True)
+    centres = np.array([x[segment == s].mean(0) for s in range(5)])
+    away = np.linalg.norm(x[:, None] - centres, axis=2)
+    assert np.mean(away[np.arange(len(x)), segment] <= away.min(1) + 1e-9) >= 0.95
+
+
+def test_segments_of_few_or_equal_rows(spark):
+    rows = spark.range(12).select("id", (F.col("id") % 2).alias("kind"), F.lit(0.1).alias("same"))
+    features = {"a": F.col("kind"), "b": F.col("same")}
+    found = {(r.kind, r.segment) for r in with_segment(rows, features).collect()}
+    assert len(found) == 2 and {s for _, s in found} == {0, 1}
+    assert {r.segment for r in with_segment(rows.filter("kind = 0"), features).collect()} == {0}
+    assert with_segment(rows.limit(0), features).count() == 0

@@ -1,5 +1,7 @@
 """Order analyses against reference SQL, and the approximate ones against exact counts."""
 
+import datetime as dt
+
 import math
 
 import pytest
@@ -108,3 +110,55 @@ def test_loads_write_tables(spark, odd_dir, tmp_path):
     assert clean.count() + bad.count() == checked.count() == P.order_lines_validate(spark, odd_dir).count()
     assert clean.filter("reason IS NOT NULL").count() == 0 and bad.filter("reason IS NULL").count() == 0
     assert {r.reason for r in bad.select("reason").distinct().collect()} <= {"null_product", "unknown_product", "no_header"}
+
+
+def _daily(spark, lines, first=dt.date(2026, 1, 5)):
+    """Made-up daily lines by department: lists of counts from ``first`` on; days that count 0 have no row."""
+    rows = [(d, first + dt.timedelta(i), n) for d, counts in lines.items() for i, n in enumerate(counts) if n]
+    return spark.createDataFrame(rows, "department string, day date, n long"), first, first + dt.timedelta(len(next(iter(lines.values()))) - 1)
+
+
+def test_demand_forecast_continues_levels_and_weeks(spark):
+    week = [10, 0, 30, 40, 50, 60, 90]
+    tested, ahead = P.department_demand_forecast(*_daily(spark, {
+        "flat": [8] * 45, "weekly": (week * 7)[:45], "new": [0] * 31 + [5] * 14, "gone": [3, 4] + [0] * 43}))
+    found = {}
+    for r in tested.orderBy("day").collect():
+        found.setdefault(r.department, []).append((r.forecast, r.actual))
+    assert set(found) == {"flat", "weekly", "gone"} and all(len(rows) == 14 for rows in found.values())
+    assert all(f == pytest.approx(a) for d in ("flat", "weekly") for f, a in found[d])
+    assert all(0 <= f < 1 and a == 0 for f, a in found["gone"])
+    weekly = [r.forecast for r in ahead.filter("department = 'weekly'").orderBy("day").collect()]
+    assert weekly == pytest.approx((week * 9)[45:59])
+
+
+def test_demand_forecast_of_short_histories(spark):
+    for n_days in (3, 14, 17):
+        tested, ahead = P.department_demand_forecast(*_daily(spark, {"flat": [6] * n_days}))
+        assert [r.forecast for r in tested.collect()] == pytest.approx([6] * (14 if n_days > 14 else 0))
+        assert [r.forecast for r in ahead.collect()] == pytest.approx([6] * 14)
+
+
+def test_demand_forecast_is_better_than_last_week_again(spark, sf001):
+    rows = P.department_demand_forecast_job(spark, sf001).collect()
+    n = {(r.department, r.day): r.lines for r in P.department_daily_lines(spark, sf001).collect()}
+    last = duck(sf001).execute("SELECT CAST(max(placed_at) AS DATE) FROM purchases").fetchone()[0]
+    assert {r.day for r in rows} == {last - dt.timedelta(i) for i in range(14)}
+    assert all(r.forecast >= 0 and r.actual == n.get((r.department, r.day), 0) for r in rows)
+    again = lambda r: n.get((r.department, r.day - dt.timedelta(14)), 0)
+    errors = sum(abs(r.forecast - r.actual) for r in rows), sum(abs(again(r) - r.actual) for r in rows)
+    print("absolute errors, forecast and last weeks again:", errors)
+    assert errors[0] < errors[1]
+
+
+def test_lines_without_a_product_match_nothing(spark, tmp_path):
+    # Made-up orders whose ids are product ids too.
+    write = lambda name, rows, schema: spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    write("order_lines", [(7, None, 1, 0), (7, 7, 2, 0), (7, 8, 3, 0), (9, 7, 1, 0)],
+          "order_id long, product_id long, add_to_cart_order int, reordered int")
+    write("products", [(7, "tea", "a", "d"), (7, "tea", "a", "d"), (None, "x", "a", "d")],
+          "product_id long, product_name string, aisle string, department string")
+    write("purchases", [(7, 1, 1, dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 1), None)],
+          "order_id long, shopper_id long, order_number int, placed_at timestamp, logged_at timestamp, days_since_prior double")
+    found = {(r.order_id, r.product_id): r.reason for r in P.order_lines_validate(spark, str(tmp_path)).collect()}
+    assert found == {(7, None): "null_product", (7, 7): None, (7, 8): "unknown_product", (9, 7): "no_header"}
