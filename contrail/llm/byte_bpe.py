@@ -2,7 +2,7 @@
 
 Encodings of neighbouring pieces form a monoid: two are joined by encoding only
 a window around their boundary again. The window grows until both of its ends
-lie where a word character is followed by white space. No token crosses such a
+lie where a word character is followed by white space or a stop. No token crosses such a
 place and what stands behind it has no say in how the text before it is split, so the
 tokens outside the window are those of the whole text. Decoding concatenates the
 tokens' bytes up the same tree.
@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 # How the rank files' tokenizers split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_CHARS = 1 << 14
+LEAF_CHARS = 1 << 10
+# Marks that end a word in the split pattern; scripts without spaces have these.
+STOPS = " \n\t\r,.;:!?。、，！？；："
 WINDOW_CHARS = 32
 
 
@@ -73,7 +75,7 @@ class TreeBpe:
 
 
 def _settled(text: str, i: int) -> bool:
-    return text[i] in " \n\t\r" and text[i - 1].isalnum()
+    return text[i] in STOPS and text[i - 1].isalnum()
 
 
 def encode(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col: str = "token_ids",

@@ -16,7 +16,7 @@ FOLDER = Path(os.environ["TOKENIZER_DIR"])
 RANKS = FOLDER / "byte_bpe_multi_50k.tiktoken"
 PIECES = FOLDER / "piece_bpe_32k.model"
 
-PARTS = ["the ", "water", "'s", "  ", "\n\n", "\t", " 12", "345", "...", "!?", "é", "Straße ", "東京", "🙂", "\u3000", "\x1c", "a", "I'll ", "\xa0", " <|endoftext|>"]
+PARTS = ["the ", "water", "'s", "  ", "\n\n", "\t", " 12", "345", "...", "!?", "é", "Straße ", "東京", "🙂", "\u3000", "\x1c", "a", "I'll ", "\xa0", " <|endoftext|>", "。", ", ", ".", "'", "٣", "²"]
 
 
 def _texts():
