@@ -3,7 +3,7 @@
 Candidates: hashes order a text's n-grams, and ranges of hashes cut the
 set into segments. Two similar sets differ in so few n-grams that many
 segments are the same in both. Texts of whose segments enough are found in others
-and that share some, directly or over others, meet in one join.
+and that share one of their rarer ones, directly or over others, meet in one join.
 
 Join: the sets are put into a tree, rarest n-grams first. Going down the tree,
 the overlap with every other set is counted once for all sets below a node, and
@@ -194,12 +194,21 @@ class PrefixTreeJoin:
 
 
 def _candidate_groups(sets: DataFrame) -> DataFrame:
-    """(node, root) of documents of whose segments enough are shared, and that share some directly or over others."""
+    """(node, root) of documents of whose segments enough are shared, and that share a rare one directly or over others.
+
+    Two similar sets share at least ``need`` segments. If a set's shared segments are put in one order for all sets, the
+    first that it has in common with a similar one has at most all but ``need`` of them before it. Rarest first, a
+    passage that many texts quote joins none that are otherwise different.
+    """
     rows = sets.select("id", "need", F.explode("segments").alias("segment"))
     same = Window.partitionBy("segment")
-    rows = rows.select("id", "need", F.min("id").over(same).alias("first"), F.max("id").over(same).alias("last")).filter("first < last")
-    able = rows.groupBy("id", "need").agg(F.count("*").alias("shared"), F.collect_set("first").alias("firsts")).filter("shared >= need")
-    return connected_components(able.select(F.col("id").alias("a"), F.explode("firsts").alias("b")))
+    rows = rows.select("id", "need", F.min("id").over(same).alias("first"), F.max("id").over(same).alias("last"),
+                       F.count("*").over(same).alias("holders")).filter("first < last")
+    alike = rows.groupBy("id", "need", "holders", "first").agg(F.count("*").alias("shared"))  # equal in the order
+    one = Window.partitionBy("id", "need")
+    before = F.sum("shared").over(one.orderBy("holders", "first")) - F.col("shared")
+    able = alike.select("id", "first", before.alias("before"), (F.sum("shared").over(one) - F.col("need")).alias("spare"))
+    return connected_components(able.filter("before <= spare").select(F.col("id").alias("a"), F.col("first").alias("b")))
 
 
 def _possible(docs: DataFrame, ids: DataFrame) -> DataFrame:

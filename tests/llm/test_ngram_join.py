@@ -75,3 +75,11 @@ def test_similar_sets_share_as_many_segments_as_promised(size):
         if 100 * (size - drop) >= 85 * (size + add) and drop + add:
             (x, least_x), (y, least_y) = ngram_join.segments(a, 85), ngram_join.segments(b, 85)
             assert np.intersect1d(x, y).size >= max(1, min(least_x, least_y))
+
+
+def test_passages_quoted_everywhere_do_not_bring_different_texts_together(spark):
+    quoted = list(range(10))
+    rows = [(i, 12, quoted + [100 + 10 * (i // 2) + k for k in range(10)]) for i in range(40)]
+    sets = spark.createDataFrame(rows, "id long, need int, segments array<long>")
+    found = {r["node"]: r["root"] for r in ngram_join._candidate_groups(sets).collect()}
+    assert found == {i: i - i % 2 for i in range(40)}
