@@ -18,9 +18,10 @@ from contrail.functions.text import topic_terms
 from contrail.functions.timeparse import parse_created, utc_date
 from contrail.operators.classify import load_model, predict, with_tokens
 from contrail.operators.episodes import with_episode
+from contrail.operators.orders import LINE_KEY, by_order, row_parts
 from contrail.operators.running import totals_before
 from contrail.plans.ingest import checked_exports
-from contrail.sources.tables import TWEET_COLUMNS, TWEET_SCHEMA, products, stream_table
+from contrail.sources.tables import TWEET_COLUMNS, TWEET_SCHEMA, products, read_if_exists, stream_table
 from contrail.streaming.sinks import batch_path, compact_log, read_batches, read_latest, run_available, write_batch
 
 EXPORT_SCHEMA = T.StructType([
@@ -185,10 +186,29 @@ def read_term_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def order_lines_dedup_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                              max_files_per_trigger: int | None = None) -> None:
-    """Forward each distinct order line once; lines sent twice are dropped by the key's state."""
+    """Forward each distinct order line once; a batch drops what it repeats and what earlier batches wrote.
+
+    The written lines are the memory, so the stream itself keeps no state.
+    """
     src = stream_table(spark, source_dir, "order_lines", ORDER_LINE_SCHEMA, max_files_per_trigger)
-    distinct = src.dropDuplicates(["order_id", "add_to_cart_order"])
-    run_available(distinct, checkpoint, lambda df, bid: write_batch(df, _p(out_dir, "lines"), bid))
+    run_available(src, checkpoint, lambda df, batch_id: _write_new(spark, df, LINE_KEY, _p(out_dir, "lines"), batch_id))
+
+
+def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What the batches before this one wrote to ``path``."""
+    found = read_if_exists(spark, path) if batch_id else None
+    return None if found is None else found.filter(F.col("batch_id") < batch_id).drop("batch_id")
+
+
+def _write_new(spark: SparkSession, df: DataFrame, key: tuple[str, ...], path: str, batch_id: int) -> None:
+    """Write the rows of a batch whose ``key``, of an order or its line, was not written before, each once."""
+    parts = row_parts(df)
+    new, earlier = by_order(df, parts).dropDuplicates(list(key)), _earlier(spark, path, batch_id)
+    if earlier is not None:
+        span = df.agg(F.min("order_id").alias("low"), F.max("order_id").alias("high")).first()  # files of other orders are skipped
+        same = earlier.filter(F.col("order_id").between(span["low"], span["high"])).select(*key)
+        new = new.join(same, list(key), "left_anti").select(df.columns)
+    write_batch(new, path, batch_id)
 
 
 def read_dedup_lines(spark: SparkSession, out_dir: str) -> DataFrame:

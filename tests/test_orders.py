@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_checks import assert_same, duck
+from contrail.operators import orders as O
 from contrail.plans import feedback, orders as P
 from contrail.plans import orders_sql as S
 
@@ -162,3 +163,9 @@ def test_lines_without_a_product_match_nothing(spark, tmp_path):
           "order_id long, shopper_id long, order_number int, placed_at timestamp, logged_at timestamp, days_since_prior double")
     found = {(r.order_id, r.product_id): r.reason for r in P.order_lines_validate(spark, str(tmp_path)).collect()}
     assert found == {(7, None): "null_product", (7, 7): None, (7, 8): "unknown_product", (9, 7): "no_header"}
+
+
+def test_partitions_of_lines_stay_small_however_well_they_compress(spark):
+    lines = spark.range(12_000_000).select(F.col("id").alias("order_id"), F.lit(1).alias("add_to_cart_order"))
+    sizes = O.distinct_lines(lines).groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count")).first()[0] < 1.2 * O.PART_ROWS
