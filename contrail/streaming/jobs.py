@@ -263,20 +263,28 @@ def order_facts_stream(spark: SparkSession, source_dir: str, out_dir: str, check
                        max_files_per_trigger: int | None = None) -> None:
     """Join order lines and headers, both arriving as streams, and add the catalogue's names.
 
-    Either side may come first and at any delay, so both are kept as the
-    join's state (on disk with the recommended settings). Repeats are dropped
-    by key before they meet.
+    Either side may come first and at any delay, so both are written to
+    tables of their own, without repeats. A batch joins its new lines with all
+    headers so far and its new headers with the lines of earlier batches.
     """
     lines = stream_table(spark, source_dir, "order_lines", ORDER_LINE_SCHEMA, max_files_per_trigger)
     heads = stream_table(spark, source_dir, "purchases", PURCHASE_SCHEMA, max_files_per_trigger)
-    heads = heads.select("order_id", "shopper_id", "placed_at").dropDuplicates(["order_id"])
-    joined = lines.dropDuplicates(["order_id", "add_to_cart_order"]).join(heads, "order_id")
+    both = lines.withColumn("is_line", F.lit(True)).unionByName(
+        heads.select("order_id", "shopper_id", "placed_at").withColumn("is_line", F.lit(False)), allowMissingColumns=True)
     catalogue = products(spark, source_dir).dropDuplicates(["product_id"])
+    lines_path, heads_path = _p(out_dir, "lines"), _p(out_dir, "headers")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(df.join(catalogue, "product_id", "left").select(*ORDER_FACT_COLUMNS), _p(out_dir, "facts"), batch_id)
-
-    run_available(joined, checkpoint, batch)
+        _write_new(spark, df.filter("is_line").select(*ORDER_LINE_SCHEMA.names), LINE_KEY, lines_path, batch_id)
+        _write_new(spark, df.filter("NOT is_line").select("order_id", "shopper_id", "placed_at"), ("order_id",), heads_path, batch_id)
+        new_lines, new_heads = (spark.read.parquet(batch_path(path, batch_id)) for path in (lines_path, heads_path))
+        old_lines, old_heads = (_earlier(spark, path, batch_id) for path in (lines_path, heads_path))
+        joined = new_lines.join(new_heads if old_heads is None else old_heads.unionByName(new_heads), "order_id")
+        if old_lines is not None:
+            joined = joined.unionByName(old_lines.join(new_heads, "order_id"))
+        write_batch(joined.join(catalogue, "product_id", "left").select(*ORDER_FACT_COLUMNS), _p(out_dir, "facts"), batch_id)
+
+    run_available(both, checkpoint, batch)
 
 
 def read_order_facts(spark: SparkSession, out_dir: str) -> DataFrame:
