@@ -141,3 +141,10 @@ def test_complaint_probabilities_rank_complaints_first(spark, sf001):
     found = P.complaint_probabilities(spark.read.parquet(f"{sf001}/tweets.parquet"))
     mean = {r.is_negative: r.c for r in found.groupBy("is_negative").agg(F.avg("calibrated").alias("c")).collect()}
     assert mean[True] > mean[False] + 0.1
+
+
+def test_rows_of_a_tree_fit_are_spread(spark):
+    rows = C._spread(spark.range(0, 1_000_000, 1, 1))
+    assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1.2 * C.TREE_PART_ROWS
+    few = spark.range(0, 1000, 1, 1)
+    assert C._spread(few) is few
