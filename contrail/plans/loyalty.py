@@ -59,8 +59,10 @@ def reorder_rows(headers: DataFrame, lines: DataFrame) -> DataFrame:
     newest = F.struct("order_number", "order_id")
     shoppers = headers.groupBy("shopper_id").agg(F.max(newest).alias("latest"), F.count(F.lit(1)).alias("orders"))
     shoppers = shoppers.filter("orders > 1")
-    bought = lines.filter("product_id IS NOT NULL").select("order_id", "product_id").distinct()
-    placed = bought.join(headers.select("order_id", "shopper_id", "order_number"), "order_id").join(shoppers, "shopper_id")
+    parts = O.row_parts(lines)
+    bought = O.by_order(lines.filter("product_id IS NOT NULL").select("order_id", "product_id"), parts).distinct()
+    placed = bought.join(headers.select("order_id", "shopper_id", "order_number"), "order_id")
+    placed = placed.repartition(parts, "shopper_id").join(shoppers, "shopper_id")
     is_latest = F.col("order_id") == F.col("latest.order_id")
     rows = placed.groupBy("shopper_id", "product_id").agg(
         F.count(F.when(~is_latest, 1)).alias("orders_before"), F.max(is_latest).alias("bought_again"),
