@@ -159,8 +159,10 @@ def shopper_reorder_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     Lines are rolled up per order first, so the per-shopper step only sums
     one row per order and is partial on the map side.
     """
-    h = O.distinct_headers(purchases(spark, tables_dir)).select("order_id", "shopper_id", "days_since_prior")
-    per_order = O.per_order_lines(order_lines(spark, tables_dir))
+    lines = order_lines(spark, tables_dir)
+    parts = O.row_parts(lines)
+    h = O.distinct_headers(purchases(spark, tables_dir), parts).select("order_id", "shopper_id", "days_since_prior")
+    per_order = O.per_order_lines(lines, parts)
     j = h.join(per_order, "order_id", "left")
     g = j.groupBy("shopper_id").agg(
         F.count(F.lit(1)).alias("orders"),
