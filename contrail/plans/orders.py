@@ -136,11 +136,13 @@ def department_daily_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product: distinct lines, orders, shoppers, reorder rate, name and department."""
-    lines = O.distinct_lines(order_lines(spark, tables_dir).filter(F.col("product_id").isNotNull()))
+    lines = order_lines(spark, tables_dir)
+    parts = O.row_parts(lines)
+    lines = O.distinct_lines(lines.filter(F.col("product_id").isNotNull()), parts)
     # One row per product of an order while the lines lie by order; shoppers are then the only distinct count.
     per_order = lines.groupBy("order_id", "product_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("reordered").alias("again"), F.count("reordered").alias("known"))
-    h = O.distinct_headers(purchases(spark, tables_dir)).select("order_id", "shopper_id")
+    h = O.distinct_headers(purchases(spark, tables_dir), parts).select("order_id", "shopper_id")
     g = per_order.join(h, "order_id", "left").groupBy("product_id").agg(
         F.sum("lines").alias("lines"),
         F.count("order_id").alias("orders"),
