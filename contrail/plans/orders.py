@@ -91,8 +91,10 @@ def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_order_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and lines per ISO weekday and UTC hour of placement."""
-    h = O.distinct_headers(purchases(spark, tables_dir)).select("order_id", "placed_at")
-    per_order = O.distinct_lines(order_lines(spark, tables_dir)).groupBy("order_id").agg(
+    lines = order_lines(spark, tables_dir)
+    parts = O.row_parts(lines)
+    h = O.distinct_headers(purchases(spark, tables_dir), parts).select("order_id", "placed_at")
+    per_order = O.distinct_lines(lines, parts).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines")
     )
     j = h.join(per_order, "order_id", "left").select(
