@@ -82,8 +82,10 @@ def load_order_lines(spark: SparkSession, tables_dir: str, out_path: str) -> Dat
 
 def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders per basket size (distinct non-null products), and how many of them have a header."""
-    sizes = order_lines(spark, tables_dir).groupBy("order_id").agg(F.count_distinct("product_id").alias("size"))
-    heads = purchases(spark, tables_dir).select("order_id").distinct().withColumn("_h", F.lit(1))
+    lines = order_lines(spark, tables_dir).select("order_id", "product_id")
+    parts = O.row_parts(lines)
+    sizes = O.by_order(lines, parts).groupBy("order_id").agg(F.count_distinct("product_id").alias("size"))
+    heads = O.by_order(purchases(spark, tables_dir).select("order_id"), parts).distinct().withColumn("_h", F.lit(1))
     j = sizes.join(heads, "order_id", "full_outer")
     j = j.select(F.coalesce("size", F.lit(0)).cast("int").alias("size"), F.coalesce("_h", F.lit(0)).alias("_h"))
     return j.groupBy("size").agg(F.count(F.lit(1)).alias("orders"), F.sum("_h").cast("long").alias("with_header"))
