@@ -53,11 +53,13 @@ def order_lines_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     'no_header' (no purchases row for the order).
     """
     # Partitioned by order once: the collapse of repeats and the header lookup share that placement.
-    lines = order_lines(spark, tables_dir).repartition("order_id").groupBy(
+    lines = order_lines(spark, tables_dir)
+    parts = O.row_parts(lines)
+    lines = O.by_order(lines, parts).groupBy(
         "order_id", "add_to_cart_order", "product_id", "reordered").agg(F.count(F.lit(1)).alias("dup_count"))
     # Written first, so that lines of a hot product can be split; lines without a product are spread by order and match nothing.
     known = checkpointed(products(spark, tables_dir).select(F.col("product_id").alias("_key")).dropna().distinct()).withColumn("_known", F.lit(True))
-    headed = purchases(spark, tables_dir).select("order_id").distinct().withColumn("_headed", F.lit(True))
+    headed = O.by_order(purchases(spark, tables_dir).select("order_id"), parts).distinct().withColumn("_headed", F.lit(True))
     same = (F.coalesce("product_id", "order_id") == F.col("_key")) & (F.col("product_id").isNotNull() == F.col("_known"))
     j = lines.join(headed, "order_id", "left").join(known, same, "left")
     reason = (
