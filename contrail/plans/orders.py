@@ -129,16 +129,16 @@ def department_daily_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, orders and reorder share per department and UTC day; unknown products apart."""
     lines = order_lines(spark, tables_dir)
     parts = O.row_parts(lines)
-    h = O.distinct_headers(purchases(spark, tables_dir), parts).select("order_id", utc_date("placed_at").alias("day"))
-    lines = O.distinct_lines(lines, parts).join(h, "order_id")
-    depts = products(spark, tables_dir).select("product_id", "department")
-    j = lines.join(depts, "product_id", "left").withColumn(
+    # Looked up in a hash table, so that lines of a hot product are never sorted.
+    depts = products(spark, tables_dir).select("product_id", "department").hint("shuffle_hash")
+    j = O.distinct_lines(lines, parts).join(depts, "product_id", "left").withColumn(
         "department", F.coalesce("department", F.lit("unknown"))
     )
-    # An order's lines lie together, so its departments are told apart there and orders need no distinct count.
-    per_order = j.groupBy("order_id", "day", "department").agg(
+    # An order's lines lie together again, so its departments are told apart there and orders need no distinct count.
+    per_order = O.by_order(j, parts).groupBy("order_id", "department").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("reordered").alias("again"), F.count("reordered").alias("known"))
-    return per_order.groupBy("day", "department").agg(
+    h = O.distinct_headers(purchases(spark, tables_dir), parts).select("order_id", utc_date("placed_at").alias("day"))
+    return per_order.join(h, "order_id").groupBy("day", "department").agg(
         F.sum("lines").alias("lines"), F.count("order_id").alias("orders"),
         F.try_divide(F.sum("again"), F.sum("known")).alias("reorder_share"),
     )

@@ -169,3 +169,13 @@ def test_partitions_of_lines_stay_small_however_well_they_compress(spark):
     lines = spark.range(12_000_000).select(F.col("id").alias("order_id"), F.lit(1).alias("add_to_cart_order"))
     sizes = O.distinct_lines(lines).groupBy(F.spark_partition_id()).count()
     assert sizes.agg(F.max("count")).first()[0] < 1.2 * O.PART_ROWS
+
+
+def test_departments_are_found_without_sorting_lines_by_product(spark, sf0001):
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large catalogue
+    try:
+        plan = P.department_daily_lines(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert "SortMergeJoin [order_id" in plan and "SortMergeJoin [product_id" not in plan
