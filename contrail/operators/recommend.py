@@ -33,8 +33,12 @@ def recommended(bought: DataFrame, k: int = 10, rank: int = 4, seed: int = 42) -
         some = known.filter(F.col("doublings") == doublings).join(
             F.broadcast(spark.createDataFrame([(doublings, most_bought[:length])], "doublings int, popular array<long>")), "doublings")
         ranked = model.recommendForUserSubset(some.select("shopper_id"), length).withColumn("shopper_id", F.col("shopper_id").cast("long"))
-        fresh = F.filter("recommendations", lambda r: ~F.array_contains("known", r["product_id"].cast("long")))
+        # Known products are taken out by hash: comparing each ranked product with each known one takes steps in their product.
+        fresh = F.slice(F.array_except(F.col("recommendations.product_id").cast("array<long>"), "known"), 1, k)
+        # As a lambda's argument, ``fresh`` is found once a shopper and not once a product.
+        best = F.transform(F.array(fresh), lambda new: F.filter(
+            "recommendations", lambda r: F.array_contains(new, r["product_id"].cast("long"))))[0]
         result = result.unionByName(some.join(ranked, "shopper_id").select(
-            "shopper_id", F.slice(fresh, 1, k).cast("array<struct<product_id: long, score: double>>").alias("best"),
+            "shopper_id", best.cast("array<struct<product_id: long, score: double>>").alias("best"),
             F.slice(F.array_except("popular", "known"), 1, k).alias("popular")))
     return result

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_checks import assert_same, duck
+from contrail.operators.recommend import recommended
 from contrail.operators.segments import with_segment
 from contrail.plans import loyalty as P
 from contrail.plans import loyalty_sql as S
@@ -114,3 +115,14 @@ def test_segments_of_few_or_equal_rows(spark):
     assert len(found) == 2 and {s for _, s in found} == {0, 1}
     assert {r.segment for r in with_segment(rows.filter("kind = 0"), features).collect()} == {0}
     assert with_segment(rows.limit(0), features).count() == 0
+
+
+def test_products_known_to_a_heavy_shopper_are_not_compared_one_by_one(spark):
+    # Made-up purchases: shopper 0 knows all products but three, the others ten each.
+    rows = spark.range(300).selectExpr("0L AS shopper_id", "id AS product_id").filter("product_id > 2").union(
+        spark.range(300).selectExpr("1 + id DIV 10 AS shopper_id", "id AS product_id")).withColumn("n_orders", F.lit(1))
+    found = recommended(rows)
+    assert "array_contains(known" not in found._jdf.queryExecution().optimizedPlan().toString()
+    lists = {r.shopper_id: r for r in found.collect()}
+    assert {r.product_id for r in lists[0].best} == {0, 1, 2} == set(lists[0].popular)
+    assert all(len(r.best) == len(r.popular) == 10 for s, r in lists.items() if s)
